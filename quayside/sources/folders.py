@@ -1,0 +1,39 @@
+"""The few file system calls that the jobs need, on whatever storage Spark is configured to reach."""
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file."""
+    file_system, located = _locate(spark, path)
+    return file_system.isFile(located)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to this folder ran to its end."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names within a folder; none if it does not exist."""
+    file_system, located = _locate(spark, path)
+    if not file_system.exists(located):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote earlier in this run."""
+    file_system, located = _locate(spark, path)
+    file_system.delete(located, True)

@@ -1,0 +1,63 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+_CHOOSING_FOLDER = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Where that is unset, a session on a single machine falls back to a temporary folder. A cluster has
+    no folder that could be guessed, so there it is an error.
+    """
+    context = spark.sparkContext
+    with _CHOOSING_FOLDER:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get("spark.checkpoint.dir", None)
+            context.setCheckpointDir(configured or _single_machine_folder(context.master))
+        return context.getCheckpointDir()
+
+
+def _single_machine_folder(master: str) -> str:
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return tempfile.mkdtemp(prefix="quayside-")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute a result now and only once, for use in several branches of a plan."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute a result now and keep it as Parquet.
+
+    Better than a checkpoint for large or wide results, since readers prune columns, and for lookup
+    tables, since the optimizer learns their true size.
+    """
+    path = new_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a result on the executors for the length of a block. Lost blocks are recomputed."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
