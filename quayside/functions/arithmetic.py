@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 THOUSAND = 1_000.0
 MILLION = 1_000_000.0
 
-_GUARD_DIGITS = 6
+# How far binary arithmetic may leave a value short of a half: relatively, and in units of the last place kept.
+_RELATIVE_NOISE = 2.0**-50
+_ABSOLUTE_NOISE = 1e-9
 
 
 def as_column(value: Column | str) -> Column:
@@ -71,9 +73,13 @@ def position_between(value: Column | str, low: Column, high: Column) -> Column:
 def round_decimal(value: Column, places: int) -> Column:
     """Round halves away from zero, as the formula would in decimal arithmetic.
 
-    Binary noise is shed first, so ``3 * 0.145`` gives 0.44 although the double lies just below 0.435.
+    A value that only binary noise keeps from a half counts as one: ``3 * 0.145`` gives 0.44 although the
+    double lies just below 0.435. Unlike ``round``, this creates no decimal object for each row.
     """
-    return F.round(F.round(value, places + _GUARD_DIGITS), places)
+    scale = 10.0**places
+    nudged = value * (scale * (1 + _RELATIVE_NOISE)) + F.signum(value) * _ABSOLUTE_NOISE
+    # Adding zero turns the negative zero of a small negative value into a plain one.
+    return F.rint(nudged) / scale + 0.0
 
 
 def in_millions(amount: Column | str) -> Column:

@@ -20,6 +20,12 @@ class Period:
         if self.end < self.start:
             raise ValueError(f"the period ends on {self.end}, before its start on {self.start}")
 
+    @classmethod
+    def parse(cls, interval: str) -> "Period":
+        """Read an ISO interval such as ``2023-01-01/2024-12-31``."""
+        start, end = interval.split("/")
+        return cls(date.fromisoformat(start), date.fromisoformat(end))
+
     @property
     def days(self) -> int:
         """The number of days in the period."""

@@ -1,4 +1,4 @@
-"""Statistical expressions that Spark lacks, or that fail on degenerate input."""
+"""Statistical expressions that Spark lacks."""
 
 import math
 
@@ -6,14 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def correlation(a: Column | str, b: Column | str) -> Column:
-    """Pearson's correlation over the rows where both are filled; null if a side is constant.
-
-    The built-in ``corr`` raises a division error on a constant side in ANSI mode.
-    """
-    return F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b)))
-
-
 def student_t_p_value(t: Column, degrees: Column) -> Column:
     """Two-sided p-value of Student's t for a whole number of degrees of freedom, one or more.
 

@@ -4,6 +4,7 @@
 Everything else is arithmetic on those totals and on a set of ``Assumptions``.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -61,6 +62,13 @@ class Assumptions:
         default_factory=lambda: {"Pessimistic": 0.60, "Base Case": 1.00, "Optimistic": 1.45}
     )
 
+    @classmethod
+    def from_json(cls, text: str) -> "Assumptions":
+        """The standard assumptions, except for the fields of a JSON object."""
+        given = json.loads(text)
+        remedies = {name: Remedy(**given[name]) for name in ("monitoring", "migration", "buffering") if name in given}
+        return cls(**(given | remedies))
+
 
 STANDARD_ASSUMPTIONS = Assumptions()
 

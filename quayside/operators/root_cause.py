@@ -1,7 +1,6 @@
 """Why shipments are late and stock runs out: causes, seasons, correlations and a significance test."""
 
 from datetime import date
-from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,10 +9,10 @@ from quayside.functions import dates, stock
 from quayside.functions import shipments as measure
 from quayside.functions.arithmetic import or_false, percent
 from quayside.functions.bands import label_above, look_up
-from quayside.functions.statistics import correlation, student_t_p_value
+from quayside.functions.statistics import student_t_p_value
 from quayside.operators.disruptions import events_by_start_month
 from quayside.operators.ordering import with_running_totals
-from quayside.operators.shaping import as_rows, full_grid
+from quayside.operators.shaping import full_grid
 
 # What each report calls a shipment without a recorded cause.
 NO_EXTERNAL_CAUSE = "No External Cause"
@@ -168,18 +167,6 @@ def shipment_traits(enriched: DataFrame) -> DataFrame:
     return enriched.select([trait.cast("double").alias(name) for name, trait in traits.items()])
 
 
-def correlation_matrix(numbers: DataFrame) -> DataFrame:
-    """Pearson's correlation of every ordered pair of columns, each over the rows where both are filled."""
-    pairs = list(combinations_with_replacement(numbers.columns, 2))
-    half = numbers.select(
-        as_rows({"first": a, "second": b, "correlation": correlation(a, b)} for a, b in pairs)
-    )
-    both_ways = F.array_distinct(F.array(F.array("first", "second"), F.array("second", "first")))
-    return half.withColumn("pair", F.explode(both_ways)).select(
-        F.col("pair")[0].alias("feature_a"), F.col("pair")[1].alias("feature_b"), "correlation"
-    )
-
-
 def with_driver_rank(matrix: DataFrame, outcome: str = "is_delayed") -> DataFrame:
     """Number the other features by the strength of their correlation with the outcome."""
     is_driver = (

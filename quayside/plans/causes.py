@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import disruptions, root_cause, transport
+from quayside.operators.correlation import correlation_matrix
 from quayside.plans.inputs import Inputs
 from quayside.sources.outputs import Output
 
@@ -44,7 +45,7 @@ def delay_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among nine shipment traits, with the drivers of delay ranked."""
     traits = root_cause.shipment_traits(Inputs(spark, data_dir).enriched_shipments())
-    return root_cause.with_driver_rank(root_cause.correlation_matrix(traits))
+    return root_cause.with_driver_rank(correlation_matrix(traits))
 
 
 def monthly_inventory_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.operators import suppliers
 from quayside.operators.shaping import apply_filters
 from quayside.plans.inputs import Inputs
+from quayside.sources.workspace import checkpointed
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +56,8 @@ def supplier_radar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier on five comparable axes."""
     inputs = Inputs(spark, data_dir)
     return suppliers.supplier_radar(inputs.routed_shipments(), inputs["suppliers"])
+
+
+def compare_suppliers(spark: SparkSession, data_dir: str, pairs: DataFrame) -> DataFrame:
+    """The portfolio figures of each requested ``supplier_a`` and ``supplier_b``, side by side."""
+    return suppliers.compare_suppliers(checkpointed(supplier_portfolio(spark, data_dir)), pairs)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quayside.concurrency import map_concurrently
+from quayside.sources import folders
 from quayside.sources.workspace import new_folder
 
 logger = logging.getLogger(__name__)
@@ -57,6 +58,14 @@ class Output:
         """Where a table or model of this job is stored."""
         return f"{self.folder}/{name}"
 
+    def has(self, name: str) -> bool:
+        """Whether a table has been published in full."""
+        return folders.is_complete(self.spark, self.path(name))
+
+    def read(self, name: str) -> DataFrame:
+        """A table that was published as Parquet."""
+        return self.spark.read.parquet(self.path(name))
+
     def write(self, name: str, df: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Publish one table and return it as stored."""
         return write_table(df, self.path(name), file_format)

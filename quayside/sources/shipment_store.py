@@ -6,21 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quayside.operators.shaping import newest_per_key
+from quayside.operators.shaping import newest_per_key, stack, without_copies
 from quayside.sources import folders
 from quayside.sources.schemas import SHIPMENT_UPDATES, SHIPMENTS
 
-_STORED = StructType([*SHIPMENT_UPDATES.fields, StructField("merge_action", StringType())])
-
 # What makes one version of a shipment newer than another. Rows that came from no update have nulls.
 VERSION_ORDER = ("updated_at", "update_id")
 
+# How a stored row differs from the shipments that the store began with.
+UNCHANGED = "unchanged"
+UPDATED = "updated"
+INSERTED = "inserted"
+
+_STORED = StructType([*SHIPMENT_UPDATES.fields, StructField("merge_action", StringType())])
+
 
 @dataclass(frozen=True)
 class ShipmentStore:
     """The shipments as first copied, in ``base``, and every later version, appended to ``changes``.
 
-    A write costs as much as its batch, not as much as the table. The newest version of each shipment is
+    A batch reads the stored ids but writes only its own rows. The newest version of each shipment is
     chosen on reading, so batches may come in any order, twice, or again after a write that stopped.
     """
 
@@ -29,59 +34,56 @@ class ShipmentStore:
 
     def initialise(self, shipments: DataFrame) -> "ShipmentStore":
         """Copy the shipments in, each once, unless an earlier run has completed that."""
-        if not folders.is_complete(self.spark, self._base):
-            shipments.select(SHIPMENTS.names).distinct().write.mode("overwrite").parquet(self._base)
-        return self
+        return self._with_base(_unversioned(without_copies(shipments, "shipment_id"), UNCHANGED))
+
+    def compact_into(self, folder: str) -> "ShipmentStore":
+        """A new store with the same rows and versions, all in its base. Worth it once the changes are many."""
+        return ShipmentStore(self.spark, folder)._with_base(self._current())
 
     def upsert(self, updates: DataFrame) -> None:
         """Store the versions in a batch of shipment updates that are newer than what is stored."""
-        newest = _newest(updates)
-        if (changes := self._read_changes()) is not None:
-            stored = changes.select(F.col("shipment_id").alias("id"), F.struct(*VERSION_ORDER).alias("version"))
-            superseded = (F.col("shipment_id") == F.col("id")) & (F.struct(*VERSION_ORDER) <= F.col("version"))
-            newest = newest.join(stored, superseded, "left_anti")
-        # Narrowing to the batch's ids first keeps a small batch from shuffling the ids of all shipments.
-        in_base = self._read_base().select("shipment_id").join(newest, "shipment_id", "left_semi")
-        marked = newest.join(in_base.withColumn("merge_action", F.lit("updated")), "shipment_id", "left")
-        self._append(marked.fillna("inserted", subset="merge_action"))
+        offered = newest_per_key(updates, ["shipment_id"], VERSION_ORDER)
+        compared = offered.join(self._stored_versions(updates), "shipment_id", "left")
+        is_newer = F.col("stored_version").isNull() | (F.struct(*VERSION_ORDER) > F.col("stored_version"))
+        action = F.when(F.col("was_original"), UPDATED).otherwise(INSERTED)
+        self._append(compared.where(is_newer).withColumn("merge_action", action))
 
     def insert(self, shipments: DataFrame) -> None:
-        """Store those of these shipments, one row each, whose ids are not stored yet."""
-        known_ids = self._read_base().select("shipment_id")
-        if (changes := self._read_changes()) is not None:
-            known_ids = known_ids.union(changes.select("shipment_id"))
-        taken = known_ids.join(shipments, "shipment_id", "left_semi")
-        self._append(_unversioned(shipments.join(taken, "shipment_id", "left_anti"), "inserted"))
+        """Store those of these shipments, given once each, whose ids are not stored yet."""
+        unknown = shipments.join(self._stored_versions(shipments), "shipment_id", "left_anti")
+        self._append(_unversioned(unknown, INSERTED))
 
     def read(self) -> DataFrame:
         """One row per shipment, with ``merge_action`` and the ``update_id`` of the version in force."""
-        rows = _unversioned(self._read_base(), "unchanged")
-        if (changes := self._read_changes()) is not None:
-            rows = rows.join(changes, "shipment_id", "left_anti").unionByName(changes)
-        return rows.select(*SHIPMENTS.names, "merge_action", "update_id")
-
-    @property
-    def _base(self) -> str:
-        return f"{self.folder}/base"
-
-    @property
-    def _changes(self) -> str:
-        return f"{self.folder}/changes"
-
-    def _read_base(self) -> DataFrame:
-        return self.spark.read.schema(SHIPMENTS).parquet(self._base)
-
-    def _read_changes(self) -> DataFrame | None:
-        if not folders.exists(self.spark, self._changes):
-            return None
-        return _newest(self.spark.read.schema(_STORED).parquet(self._changes))
-
-    def _append(self, versions: DataFrame) -> None:
-        versions.select(_STORED.names).write.mode("append").parquet(self._changes)
+        return self._current().select(*SHIPMENTS.names, "merge_action", "update_id")
 
+    def _with_base(self, rows: DataFrame) -> "ShipmentStore":
+        if not folders.is_complete(self.spark, f"{self.folder}/base"):
+            rows.select(_STORED.names).write.mode("overwrite").parquet(f"{self.folder}/base")
+        return self
 
-def _newest(versions: DataFrame) -> DataFrame:
-    return newest_per_key(versions, ["shipment_id"], VERSION_ORDER)
+    def _append(self, rows: DataFrame) -> None:
+        rows.select(_STORED.names).write.mode("append").parquet(f"{self.folder}/changes")
+
+    def _parts(self) -> list[DataFrame]:
+        """The base and, if there are any, the changes."""
+        names = ["base", "changes"] if folders.exists(self.spark, f"{self.folder}/changes") else ["base"]
+        return [self.spark.read.schema(_STORED).parquet(f"{self.folder}/{name}") for name in names]
+
+    def _current(self) -> DataFrame:
+        rows, *appended = self._parts()
+        for changes in appended:
+            newest = newest_per_key(changes, ["shipment_id"], VERSION_ORDER)
+            rows = rows.join(changes, "shipment_id", "left_anti").unionByName(newest)
+        return rows
+
+    def _stored_versions(self, batch: DataFrame) -> DataFrame:
+        """For the batch's ids that are stored: the version in force, and whether the store began with them."""
+        matching = stack(self._parts()).join(batch.select("shipment_id").distinct(), "shipment_id", "left_semi")
+        return matching.groupBy("shipment_id").agg(
+            F.max(F.struct(*VERSION_ORDER)).alias("stored_version"),
+            F.bool_or(F.col("merge_action") != INSERTED).alias("was_original"),
+        )
 
 
 def _unversioned(shipments: DataFrame, action: str) -> DataFrame:
