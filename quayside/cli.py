@@ -64,7 +64,7 @@ _PERIOD = {"type": Period.parse, "metavar": "START/END"}
 _TABLE = {"help": "path of a Parquet table"}
 
 # How to read the job parameters that are not plain text.
-_ARGUMENTS: dict[str, dict[str, Any]] = {
+ARGUMENTS: dict[str, dict[str, Any]] = {
     "analysis_date": {"type": date.fromisoformat},
     "assumed": {"type": Assumptions.from_json, "metavar": "JSON"},
     "categories": _LIST,
@@ -97,7 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master; leave out under spark-submit")
     common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark property")
-    common.add_argument("--save", metavar="FOLDER", help="write the result to FOLDER/<job>.<format> instead of showing it")
+    common.add_argument("--save", metavar="FOLDER", help="write the result to FOLDER/<job>.<format>")
     common.add_argument("--format", choices=FORMATS, default="parquet", help="the format for --save")
     common.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
@@ -107,7 +107,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, parents=[common], help=about.splitlines()[0], description=about)
         for parameter in _parameters(name):
-            reading = _ARGUMENTS.get(parameter.name, {})
+            reading = ARGUMENTS.get(parameter.name, {})
             if parameter.default is inspect.Parameter.empty:
                 command.add_argument(parameter.name, **reading)
             else:

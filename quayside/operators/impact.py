@@ -130,7 +130,8 @@ def _current_costs(assumed: Assumptions) -> dict[str, Column]:
         "expedite_cost": delayed * assumed.expedited_share * surcharge,
         "stockout_cost": F.col("stockout_events") * assumed.cost_per_stockout,
     }
-    return {"delayed_shipments": delayed, "cost_per_delayed": per_delayed, **parts, "total_cost": add_up(parts.values())}
+    total = add_up(parts.values())
+    return {"delayed_shipments": delayed, "cost_per_delayed": per_delayed, **parts, "total_cost": total}
 
 
 def cost_of_delay(

@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.sources.workspace import checkpointed
 
@@ -60,6 +61,11 @@ def constant_rows(spark: SparkSession, records: Iterable[Mapping[str, Any]]) ->
     return spark.range(1, numPartitions=1).select(as_rows(records))
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).where(F.lit(False))
+
+
 def with_all_labels(df: DataFrame, column: str, labels: Iterable[str], counts: Sequence[str]) -> DataFrame:
     """One row for each label. Where ``df`` has none, ``counts`` are 0 and the other columns null."""
     expected = constant_rows(df.sparkSession, ({column: label} for label in labels))

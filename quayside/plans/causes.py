@@ -43,7 +43,7 @@ def delay_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlations among nine shipment traits, with the drivers of delay ranked."""
+    """Correlations among nine shipment traits, ranked by how closely each goes with delay."""
     traits = root_cause.shipment_traits(Inputs(spark, data_dir).enriched_shipments())
     return root_cause.with_driver_rank(correlation_matrix(traits))
 

@@ -124,7 +124,8 @@ SELECT count(*) AS row_count, min(x) AS minimum, max(x) AS maximum, avg(x) AS me
        min(x) FILTER (x >= low - 1.5 * (high - low)) AS whisker_low,
        max(x) FILTER (x <= high + 1.5 * (high - low)) AS whisker_high
 FROM (
-    SELECT delay_days AS x, quantile_cont(x::DOUBLE, 0.25) OVER () AS low, quantile_cont(x::DOUBLE, 0.75) OVER () AS high
+    SELECT delay_days AS x, quantile_cont(x::DOUBLE, 0.25) OVER () AS low,
+           quantile_cont(x::DOUBLE, 0.75) OVER () AS high
     FROM shipments WHERE is_delayed AND delay_days IS NOT NULL
 )
 """

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
+from quayside.operators.shaping import no_rows
 from quayside.sources import folders
 from quayside.sources.workspace import staged
 
@@ -78,7 +79,7 @@ def read_export(spark: SparkSession, paths: list[str], schema: StructType) -> Pa
 def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Every line with its file, the offset of its block and a number that rises within the block."""
     if not paths:
-        return spark.createDataFrame([], _LINE_SCHEMA)
+        return no_rows(spark, _LINE_SCHEMA)
     return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),

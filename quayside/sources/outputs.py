@@ -21,7 +21,8 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT, "json": {"ignoreNullFields": False}}
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": True}, "json": {}}
+# With a null marker that no text equals, an empty field still reads as null but a quoted one as empty text.
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "\0"}, "json": {}}
 
 FORMATS = tuple(_WRITE_OPTIONS)
 

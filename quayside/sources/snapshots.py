@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.operators.shaping import newest_per_key
+from quayside.operators.shaping import newest_per_key, no_rows
 from quayside.sources import folders
 
 _PREFIX = "version-"
@@ -15,6 +15,22 @@ _PREFIX = "version-"
 _VERSIONS_KEPT = 2
 
 
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    return [int(name.removeprefix(_PREFIX)) for name in folders.children(spark, folder) if name.startswith(_PREFIX)]
+
+
+def _path(folder: str, version: int) -> str:
+    return f"{folder}/{_PREFIX}{version:010d}"
+
+
+def read_snapshot(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The current rows of the snapshot table in a folder, or None before its first write."""
+    for version in reversed(_versions(spark, folder)):
+        if folders.is_complete(spark, _path(folder, version)):
+            return spark.read.parquet(_path(folder, version))
+    return None
+
+
 class SnapshotTable:
     """For result tables that are small beside their input, such as open alerts. One writer at a time.
 
@@ -31,10 +47,8 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
-        for version in reversed(self._versions()):
-            if folders.is_complete(self._spark, self._path(version)):
-                return self._spark.read.schema(self._schema).parquet(self._path(version))
-        return self._spark.createDataFrame([], self._schema).limit(0)
+        current = read_snapshot(self._spark, self._folder)
+        return no_rows(self._spark, self._schema) if current is None else current
 
     def apply_changes(self, changes: DataFrame, keep: Column | bool = True) -> None:
         """Take one changed row per key: store it where ``keep`` holds, else remove the key. Safe to repeat."""
@@ -43,15 +57,8 @@ class SnapshotTable:
         old = self.read().withColumns({"_keep": F.lit(True), "_is_new": F.lit(False)})
         merged = newest_per_key(new.unionByName(old), self._keys, ["_is_new"]).where("_keep").select(columns)
 
-        path = self._path(max(self._versions(), default=0) + 1)
+        path = _path(self._folder, max(_versions(self._spark, self._folder), default=0) + 1)
         merged.write.parquet(path)
         self._written.append(path)
         while len(self._written) > _VERSIONS_KEPT:
             folders.remove(self._spark, self._written.pop(0))
-
-    def _versions(self) -> list[int]:
-        names = folders.children(self._spark, self._folder)
-        return [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
-
-    def _path(self, version: int) -> str:
-        return f"{self._folder}/{_PREFIX}{version:010d}"

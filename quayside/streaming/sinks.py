@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.operators.shaping import no_rows
 from quayside.sources import folders
 from quayside.sources.snapshots import SnapshotTable
 from quayside.sources.workspace import cached
@@ -72,7 +73,7 @@ def append_rows(
 
     def read() -> DataFrame:
         if not folders.exists(spark, table):
-            return spark.createDataFrame([], rows.schema)
+            return no_rows(spark, rows.schema)
         return spark.read.schema(rows.schema).parquet(table).drop("batch")
 
     return LiveTable(_start(rows, "append", write, folder, interval), read)
