@@ -58,6 +58,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and next(iter(inspect.signature(function).parameters)) == "spark"
 }
 
+_JSON = {"type": json.loads, "metavar": "JSON"}
 _LIST = {"nargs": "*"}
 _NUMBER = {"type": int}
 _PERIOD = {"type": Period.parse, "metavar": "START/END"}
@@ -69,10 +70,11 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "assumed": {"type": Assumptions.from_json, "metavar": "JSON"},
     "categories": _LIST,
     "files_per_batch": _NUMBER,
+    "headings": _JSON,
     "levels": _LIST,
     "modes": _LIST,
     "pairs": _TABLE,
-    "parameters": {"type": json.loads, "metavar": "JSON"},
+    "parameters": _JSON,
     "period": _PERIOD,
     "predictions": _TABLE,
     "regions": _LIST,

@@ -32,8 +32,8 @@ def derive_shipment_fields(dispatches: DataFrame, products: DataFrame) -> DataFr
 
 def with_outcome(derived: DataFrame, shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Add ``outcome``: the name of the first check that a derived record fails, or ``LOADED``."""
-    # Narrowing to the offered ids first keeps a small batch from shuffling the ids of all shipments.
-    taken = shipments.select("shipment_id").join(derived, "shipment_id", "left_semi").distinct()
+    # Where the batch is small enough to broadcast, Spark applies this semi join before it shuffles the ids.
+    taken = shipments.select("shipment_id").distinct().join(derived, "shipment_id", "left_semi")
     checked = derived.join(taken.withColumn("id_taken", F.lit(True)), "shipment_id", "left").join(
         suppliers.select("supplier_id", F.lit(True).alias("known_supplier")), "supplier_id", "left"
     )

@@ -22,7 +22,7 @@ from quayside.functions.arithmetic import (
 )
 from quayside.functions.bands import first_match, label_from
 from quayside.operators.shaping import with_overall
-from quayside.sources.workspace import checkpointed
+from quayside.workspace import checkpointed, staged
 
 # The delay multiplier that earns the top severity score of 10.
 WORST_MULTIPLIER = 4.1
@@ -98,10 +98,11 @@ def tag_disruptions(shipments: DataFrame, warehouses: DataFrame, events: DataFra
         .groupBy("warehouse_id", "ship_date")
         .agg(F.min(F.struct("event_id", "event_name", "delay_multiplier")).alias("event"))
     )
+    # Staged so that the optimizer sees how small the lookup is, and need not shuffle the shipments for it.
+    lookup = staged(first_events, "first-events")
     tagged = shipments
     for end in ("origin", "destination"):
-        # At most one row per hub and calendar day, whatever the number of shipments.
-        at_hub = F.broadcast(first_events.toDF(f"{end}_warehouse_id", "ship_date", f"{end}_event"))
+        at_hub = lookup.toDF(f"{end}_warehouse_id", "ship_date", f"{end}_event")
         tagged = tagged.join(at_hub, [f"{end}_warehouse_id", "ship_date"], "left")
 
     event = F.least("origin_event", "destination_event")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.ordering import with_positions
 from quayside.operators.shaping import as_rows, stack
-from quayside.sources.workspace import checkpointed
+from quayside.workspace import checkpointed
 
 
 def _as_facets(df: DataFrame) -> DataFrame:

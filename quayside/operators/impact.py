@@ -106,18 +106,32 @@ def _shipment_totals(shipments: DataFrame) -> DataFrame:
 
 
 def _stock_totals(readings: DataFrame, products: DataFrame) -> DataFrame:
-    """Stockouts that began in each year, and the mean value of stock on its days with readings."""
+    """Stockouts that began in each year, and the mean value of stock on its days with readings.
+
+    Series are reduced to months before they are joined. A month's days with readings travel as the bits
+    of a number, so that the distinct days of a category can still be counted.
+    """
     was_out = F.lag(stock.is_stockout()).over(Window.partitionBy(stock.SERIES).orderBy("snapshot_date"))
-    return (
+    series_months = (
         readings.withColumn("ran_out", stock.is_stockout() & ~or_false(was_out))
-        .join(products.select("product_id", "category", "unit_cost_usd"), "product_id")
-        .groupBy("category", "snapshot_date")
+        .groupBy(*stock.SERIES, F.trunc("snapshot_date", "month").alias("month"))
         .agg(
             F.count_if("ran_out").alias("events"),
-            money_sum(F.col("stock_level") * F.col("unit_cost_usd")).alias("value"),
+            F.sum("stock_level").alias("units"),
+            F.bit_or(F.expr("1L << day(snapshot_date)")).alias("days"),
+        )
+    )
+    category_months = (
+        series_months.join(products, "product_id")
+        .groupBy("category", "month")
+        .agg(
+            F.sum("events").alias("events"),
+            money_sum(F.col("units") * F.col("unit_cost_usd")).alias("value"),
+            F.bit_count(F.bit_or("days")).alias("days"),
         )
-        .groupBy("category", F.year("snapshot_date").alias("year"))
-        .agg(F.sum("events").alias("stockout_events"), (money_sum("value") / F.count("*")).alias("avg_stock_value"))
+    )
+    return category_months.groupBy("category", F.year("month").alias("year")).agg(
+        F.sum("events").alias("stockout_events"), (money_sum("value") / F.sum("days")).alias("avg_stock_value")
     )
 
 

@@ -11,7 +11,7 @@ from quayside.functions.dates import Period
 from quayside.functions.shipments import DELAYED, DELIVERED, IN_TRANSIT
 from quayside.operators.distributions import histogram
 from quayside.operators.shaping import apply_filters, as_rows, with_overall
-from quayside.sources.workspace import checkpointed
+from quayside.workspace import checkpointed
 
 # The statuses that the desk watches unless told otherwise.
 MONITORED_STATUSES = (DELIVERED, DELAYED, IN_TRANSIT)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.arithmetic import or_zero
-from quayside.sources.workspace import checkpointed
+from quayside.workspace import checkpointed
 
 
 def with_running_totals(
@@ -53,9 +53,9 @@ def with_rank(
 ) -> DataFrame:
     """Add a rank that is 1 for the least value. Nulls come last; ties share a rank and leave gaps.
 
-    Only the distinct values are ordered and broadcast, so ``value`` and ``by`` must come from small
-    fixed domains, such as a rounded percentage or a number of days. They are counted in a second read
-    of ``df``, or of ``among`` if the same rows are cheaper to get there.
+    Only the distinct values meet in one task, so ``value`` must come from a small fixed domain, such as
+    a rounded percentage or a number of days. They are counted in a second read of ``df``, or of
+    ``among`` if the same rows are cheaper to get there.
     """
     level = F.struct(*by, value.alias("value"))
     lesser = (
@@ -65,7 +65,7 @@ def with_rank(
     )
     levels = (df if among is None else among).groupBy(level.alias("_level")).count()
     ranks = levels.select("_level", (or_zero(F.sum("count").over(lesser)) + 1).alias(name))
-    return df.withColumn("_level", level).join(F.broadcast(ranks), "_level").drop("_level")
+    return df.withColumn("_level", level).join(ranks, "_level").drop("_level")
 
 
 def tile(position: Column, group_size: Column, tiles: int) -> Column:

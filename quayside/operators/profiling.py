@@ -10,9 +10,7 @@ from quayside.concurrency import map_concurrently
 from quayside.functions.arithmetic import or_zero, percent
 from quayside.functions.stock import SERIES
 from quayside.operators.shaping import as_rows, constant_rows, stack
-
-# The column that dates the rows of each fact table.
-DATE_COLUMNS = {"shipments": "ship_date", "inventory": "snapshot_date"}
+from quayside.schemas import DATE_COLUMNS
 
 
 def table_census(tables: Mapping[str, DataFrame]) -> DataFrame:

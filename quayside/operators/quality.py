@@ -13,8 +13,8 @@ from quayside.functions.arithmetic import or_false, or_zero, round_decimal
 from quayside.functions.dates import REPORTING_PERIOD, Period
 from quayside.functions.shipments import DELIVERED, STATUSES, TIER_NUMBERS, has_status
 from quayside.operators.distributions import histogram, value_counts
-from quayside.operators.profiling import DATE_COLUMNS
 from quayside.operators.shaping import as_rows, stack
+from quayside.schemas import DATE_COLUMNS
 
 # Columns, besides its key, that each table must fill.
 REQUIRED_COLUMNS = {

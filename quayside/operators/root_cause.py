@@ -10,6 +10,7 @@ from quayside.functions import shipments as measure
 from quayside.functions.arithmetic import or_false, percent
 from quayside.functions.bands import label_above, look_up
 from quayside.functions.statistics import student_t_p_value
+from quayside.operators.correlation import correlation_matrix
 from quayside.operators.disruptions import events_by_start_month
 from quayside.operators.ordering import with_running_totals
 from quayside.operators.shaping import full_grid
@@ -107,17 +108,32 @@ def analysis_summary(shipments: DataFrame, pareto: DataFrame, analysis_date: dat
     ).withColumn("top_cause", top_cause.scalar())
 
 
-def monthly_inventory_health(inventory: DataFrame, events: DataFrame) -> DataFrame:
-    """Stockout and overstock rates per month over all inventory rows, marked where an event began."""
+def monthly_stock_totals(inventory: DataFrame) -> DataFrame:
+    """Additive totals per series and month over all dated stock levels, repeats and recounts included."""
+    fill_pct = percent("stock_level", "optimal_stock_level")
+    return (
+        inventory.where(F.col("snapshot_date").isNotNull() & F.col("stock_level").isNotNull())
+        .groupBy(*stock.SERIES, F.trunc("snapshot_date", "month").alias("month"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(stock.is_stockout()).alias("stockouts"),
+            F.count_if(stock.is_overstock()).alias("overstocks"),
+            F.sum(fill_pct).alias("fill_pct_sum"),
+            F.count(fill_pct).alias("fill_pct_rows"),
+        )
+    )
+
+
+def monthly_inventory_health(totals: DataFrame, events: DataFrame) -> DataFrame:
+    """Stockout and overstock rates per month from ``monthly_stock_totals``, marked where an event began."""
     figures = {
-        "row_count": F.count("*"),
-        "stockout_rate_pct": percent(F.count_if(stock.is_stockout()), F.count("*")),
-        "overstock_rate_pct": percent(F.count_if(stock.is_overstock()), F.count("*")),
-        "avg_stock_pct": F.avg(percent("stock_level", "optimal_stock_level")),
+        "row_count": F.sum("rows"),
+        "stockout_rate_pct": percent(F.sum("stockouts"), F.sum("rows")),
+        "overstock_rate_pct": percent(F.sum("overstocks"), F.sum("rows")),
+        "avg_stock_pct": F.try_divide(F.sum("fill_pct_sum"), F.sum("fill_pct_rows")),
     }
     return (
-        inventory.where(F.col("snapshot_date").isNotNull() & F.col("stock_level").isNotNull())
-        .groupBy(F.trunc("snapshot_date", "month").alias("month"))
+        totals.groupBy("month")
         .agg(*[figure.alias(name) for name, figure in figures.items()])
         .join(events_by_start_month(events), "month", "left")
         .select(
@@ -151,8 +167,8 @@ def disruption_stockout_ttest(monthly_health: DataFrame, significance: float = 0
     )
 
 
-def shipment_traits(enriched: DataFrame) -> DataFrame:
-    """The nine numeric traits of a shipment that are searched for drivers of delay."""
+def delay_correlations(enriched: DataFrame) -> DataFrame:
+    """Correlations among nine numeric traits of a shipment. ``driver_rank`` orders those with ``is_delayed``."""
     traits = {
         "is_delayed": F.col("is_delayed"),
         "delay_days": F.col("delay_days"),
@@ -164,21 +180,17 @@ def shipment_traits(enriched: DataFrame) -> DataFrame:
         "is_disruption": measure.has_cause(),
         "is_critical": F.col("is_critical"),
     }
-    return enriched.select([trait.cast("double").alias(name) for name, trait in traits.items()])
-
-
-def with_driver_rank(matrix: DataFrame, outcome: str = "is_delayed") -> DataFrame:
-    """Number the other features by the strength of their correlation with the outcome."""
+    matrix = correlation_matrix(enriched.select([trait.cast("double").alias(name) for name, trait in traits.items()]))
     is_driver = (
-        (F.col("feature_a") == outcome) & (F.col("feature_b") != outcome) & F.col("correlation").isNotNull()
+        (F.col("feature_a") == "is_delayed") & (F.col("feature_b") != "is_delayed") & F.col("correlation").isNotNull()
     )
     strongest_first = Window.partitionBy(is_driver).orderBy(F.abs("correlation").desc(), "feature_b")
     return matrix.withColumn("driver_rank", F.when(is_driver, F.row_number().over(strongest_first)))
 
 
-def delay_drivers(ranked_matrix: DataFrame) -> DataFrame:
-    """The ranked features alone, each with the direction in which it moves the outcome."""
-    return ranked_matrix.where(F.col("driver_rank").isNotNull()).select(
+def delay_drivers(correlations: DataFrame) -> DataFrame:
+    """The ranked traits of ``delay_correlations``, each with the direction in which it moves delay."""
+    return correlations.where(F.col("driver_rank").isNotNull()).select(
         "driver_rank",
         F.col("feature_b").alias("feature"),
         "correlation",

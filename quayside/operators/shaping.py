@@ -1,14 +1,16 @@
 """General reshaping steps that the reports share."""
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.sources.workspace import checkpointed
+from quayside.workspace import checkpointed
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -23,7 +25,16 @@ def without_copies(df: DataFrame, key: str) -> DataFrame:
     ``dropDuplicates`` would sort and lets later filters through to the scan. A stream keeps only the
     keys as state, with no watermark, since a copy may arrive at any time.
     """
-    return df.dropDuplicates([key]) if df.isStreaming else df.distinct()
+    if not df.isStreaming:
+        return df.distinct()
+
+    # A stream's dropDuplicates shuffles every row, so all copies of a much repeated record would land in
+    # one task. Dropping the copies within each Arrow batch first leaves it only a few.
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), value_set=batch[key]))
+
+    return df.mapInArrow(thin, df.schema).dropDuplicates([key])
 
 
 def newest_per_key(df: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from quayside.functions.stock import SERIES
 from quayside.operators.ordering import with_rank
 from quayside.operators.shaping import newest_per_key
 from quayside.operators.views import with_series_context
-from quayside.sources.workspace import checkpointed
+from quayside.workspace import checkpointed
 
 # A series with more rows than this is mostly repeats and recounts. The list of such series is
 # broadcast, so it is kept to the largest ones; any beyond it are small beside the whole table.

@@ -21,7 +21,7 @@ from quayside.functions.bands import label_from, label_up_to, look_up
 from quayside.functions.shipments import CANCELLED, DELIVERED, has_status
 from quayside.operators.ordering import tile, with_positions, with_rank
 from quayside.operators.shaping import with_overall
-from quayside.sources.workspace import checkpointed
+from quayside.workspace import checkpointed
 
 # Weights of observed punctuality and of contract reliability in the composite score.
 PUNCTUALITY_WEIGHT = 0.6

@@ -8,7 +8,7 @@ from quayside.functions.arithmetic import THOUSAND, money_mean, money_sum, or_ze
 from quayside.functions.bands import label_from
 from quayside.operators.shaping import full_grid, with_overall
 from quayside.operators.views import with_hubs
-from quayside.sources.workspace import checkpointed
+from quayside.workspace import checkpointed
 
 # A lane needs this many shipments before its delay rate is reported.
 MIN_LANE_SHIPMENTS = 10

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.functions.dates import Period
 from quayside.operators import calendar, views
 from quayside.plans.inputs import Inputs
-from quayside.sources.schemas import STAR_SCHEMAS
+from quayside.schemas import SCHEMAS
 
 SHIPMENT_VIEW = "shipment_view"
 CALENDAR = "calendar"
@@ -82,7 +82,7 @@ def adhoc_sql_query(
     ``parameters`` gives the values of markers such as ``:region`` in the statement.
     """
     inputs = Inputs(spark, data_dir)
-    stored = {name for name in STAR_SCHEMAS if name in inputs}
+    stored = {name for name in SCHEMAS if name in inputs}
     for name in stored:
         inputs[name].createOrReplaceTempView(name)
     calendar.reporting_calendar(spark, inputs.settings.period).createOrReplaceTempView(CALENDAR)

@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import disruptions, root_cause, transport
-from quayside.operators.correlation import correlation_matrix
 from quayside.plans.inputs import Inputs
 from quayside.sources.outputs import Output
 
@@ -44,14 +43,14 @@ def delay_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among nine shipment traits, ranked by how closely each goes with delay."""
-    traits = root_cause.shipment_traits(Inputs(spark, data_dir).enriched_shipments())
-    return root_cause.with_driver_rank(correlation_matrix(traits))
+    return root_cause.delay_correlations(Inputs(spark, data_dir).enriched_shipments())
 
 
 def monthly_inventory_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly stockout and overstock rates, marked where a disruption began."""
     inputs = Inputs(spark, data_dir)
-    return root_cause.monthly_inventory_health(inputs.known_series(inputs["inventory"]), inputs["disruption_events"])
+    totals = inputs.known_series(root_cause.monthly_stock_totals(inputs["inventory"]))
+    return root_cause.monthly_inventory_health(totals, inputs["disruption_events"])
 
 
 def disruption_stockout_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,15 +60,15 @@ def disruption_stockout_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_exploration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publishes delays by month, mode, tier and cause, and returns the monthly table."""
-    inputs = Inputs(spark, data_dir)
-    shipments = inputs.enriched_shipments()
-    reports = {
-        "monthly_delays": lambda: root_cause.monthly_volume_delay(shipments, inputs["disruption_events"]),
-        "mode_cost_tradeoff": lambda: transport.mode_cost_tradeoff(shipments),
-        "tier_region_heatmap": lambda: root_cause.tier_region_heatmap(shipments),
-        "delay_severity_by_cause": lambda: root_cause.delay_severity_by_cause(shipments),
-    }
-    return Output.of(spark, output_dir, "delay_exploration").write_all(reports)["monthly_delays"]
+    inputs, output = Inputs(spark, data_dir), Output.of(spark, output_dir, "delay_exploration")
+    with inputs.shared_shipments("transport_mode", "freight_cost_usd", "supplier_tier", "origin_region") as shipments:
+        reports = {
+            "monthly_delays": lambda: root_cause.monthly_volume_delay(shipments, inputs["disruption_events"]),
+            "mode_cost_tradeoff": lambda: transport.mode_cost_tradeoff(shipments),
+            "tier_region_heatmap": lambda: root_cause.tier_region_heatmap(shipments),
+            "delay_severity_by_cause": lambda: root_cause.delay_severity_by_cause(shipments),
+        }
+        return output.write_all(reports)["monthly_delays"]
 
 
 def root_cause_summary(
@@ -81,18 +80,17 @@ def root_cause_summary(
     """
     inputs, output = Inputs(spark, data_dir), Output.of(spark, output_dir, "root_cause_summary")
     dated = analysis_date or inputs.settings.period.end + timedelta(days=1)
-    measured = output.write_all(
-        {
-            "delay_pareto": lambda: delay_pareto(spark, data_dir),
+    traits = ("transport_mode", "freight_cost_usd", "quantity_units", "supplier_tier", "is_critical")
+    with inputs.shared_shipments(*traits) as shipments:
+        measurements = {
+            "delay_pareto": lambda: root_cause.delay_pareto(shipments),
             "monthly_inventory_health": lambda: monthly_inventory_health(spark, data_dir),
-            "correlations": lambda: delay_correlations(spark, data_dir),
+            "correlations": lambda: root_cause.delay_correlations(shipments),
         }
-    )
-    output.write_all(
-        {
-            "stockout_ttest": lambda: root_cause.disruption_stockout_ttest(measured["monthly_inventory_health"]),
-            "delay_drivers": lambda: root_cause.delay_drivers(measured["correlations"]),
+        pareto, stock_health, correlations = output.write_all(measurements).values()
+        findings = {
+            "stockout_ttest": lambda: root_cause.disruption_stockout_ttest(stock_health),
+            "delay_drivers": lambda: root_cause.delay_drivers(correlations),
         }
-    )
-    summary = root_cause.analysis_summary(inputs.enriched_shipments(), measured["delay_pareto"], dated)
-    return output.write("summary.json", summary, "json")
+        output.write_all(findings)
+        return output.write("summary.json", root_cause.analysis_summary(shipments, pareto, dated), "json")

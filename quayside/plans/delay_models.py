@@ -10,7 +10,7 @@ from quayside.ml.shipment_features import SOURCE_COLUMNS
 from quayside.ml.splits import TEST, TRAIN, in_split
 from quayside.plans.inputs import Inputs
 from quayside.sources.outputs import MODEL, Output
-from quayside.sources.workspace import checkpointed, staged
+from quayside.workspace import checkpointed, staged
 
 
 def _delay_table(inputs: Inputs) -> DataFrame:

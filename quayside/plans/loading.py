@@ -1,5 +1,7 @@
 """Jobs that bring data in: the full load from CSV exports, shipment updates and new dispatches."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,29 +12,34 @@ from quayside.operators.calendar import reporting_calendar
 from quayside.operators.profiling import column_profile
 from quayside.operators.shaping import stack, without_copies
 from quayside.plans.inputs import Inputs
+from quayside.schemas import DATE_COLUMNS, SHIPMENTS, STAR_SCHEMAS
 from quayside.sources.csv_exports import find_export, read_export
 from quayside.sources.outputs import Output, write_table
-from quayside.sources.schemas import SHIPMENTS, STAR_SCHEMAS
 from quayside.sources.shipment_store import ShipmentStore
 from quayside.sources.snapshots import SnapshotTable
-from quayside.sources.workspace import checkpointed, staged
+from quayside.workspace import staged
 
 # Updates and new dispatches go into the same stored copy of the shipments, under this name.
 STORE = "shipment_store"
 
 
-def load_star_schema(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
+def load_star_schema(
+    spark: SparkSession, source_dir: str, target_dir: str, headings: Mapping[str, str] | None = None
+) -> DataFrame:
     """Replaces the six tables and the calendar in ``target_dir`` from CSV exports, and reports on each column.
 
     A table's export is the folder ``<source_dir>/<table>`` or the file ``<source_dir>/<table>.csv``. Lines
     that cannot be read are kept in ``<target_dir>/rejected/<table>``. Every table is written whole, so
-    running the load again mends one that stopped.
+    running the load again mends one that stopped. ``headings`` is for exports that name some columns
+    differently, as in ``{"snapshot_date": "date"}``.
     """
     target = Inputs(spark, target_dir)
 
     def load(name: str) -> DataFrame:
-        export = read_export(spark, find_export(spark, source_dir, name), STAR_SCHEMAS[name])
-        write_table(export.rows.drop("file_name"), target.path(name))
+        export = read_export(spark, find_export(spark, source_dir, name), STAR_SCHEMAS[name], headings)
+        rows = export.rows.drop("file_name")
+        # With facts in date order, a scan for a period skips row groups by their statistics.
+        write_table(rows.sortWithinPartitions(DATE_COLUMNS[name]) if name in DATE_COLUMNS else rows, target.path(name))
         rejected = write_table(export.rejected, f"{target_dir}/rejected/{name}")
         return rejected.select(F.lit(name).alias("table_name"))
 
@@ -93,9 +100,9 @@ def ingest_dispatches(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     inputs, output = Inputs(spark, data_dir), Output.of(spark, output_dir, STORE)
     tagged = disruptions.tag_disruptions(inputs["dispatches"], inputs["warehouses"], inputs["disruption_events"])
-    derived = checkpointed(dispatches.derive_shipment_fields(without_copies(tagged, "shipment_id"), inputs["products"]))
-    checked = dispatches.with_outcome(derived, inputs["shipments"], inputs["suppliers"])
-    checked = staged(checked.select(*SHIPMENTS.names, "outcome"), "dispatches")
+    derived = dispatches.derive_shipment_fields(without_copies(tagged, "shipment_id"), inputs["products"])
+    checked = dispatches.with_outcome(staged(derived, "dispatches"), inputs["shipments"], inputs["suppliers"])
+    checked = staged(checked.select(*SHIPMENTS.names, "outcome"), "checked-dispatches")
 
     passed = F.col("outcome") == dispatches.LOADED
     ShipmentStore(spark, output.folder).initialise(inputs["shipments"]).insert(checked.where(passed))

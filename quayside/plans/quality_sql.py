@@ -1,7 +1,7 @@
 """What the data quality jobs return, in DuckDB SQL."""
 
 from quayside.plans.shared_sql import IN_PERIOD, STATUSES
-from quayside.sources.schemas import STAR_SCHEMAS
+from quayside.schemas import STAR_SCHEMAS
 
 TABLE_CENSUS = """
 SELECT 'inventory' AS table_name, count(*) AS row_count, 9 AS column_count, min(snapshot_date) AS first_date,

@@ -16,6 +16,7 @@ from quayside.operators.shaping import without_copies
 from quayside.plans.delay_models import saved_classifier
 from quayside.plans.inputs import SHIPMENT_KEYS, Inputs
 from quayside.sources.outputs import Output
+from quayside.sources.tables import FILES_PER_BATCH
 from quayside.streaming import alerts
 from quayside.streaming.sinks import append_rows, keep_current
 
@@ -24,7 +25,7 @@ def stream_monthly_otd(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Monthly on-time delivery and value at risk, kept current as shipments arrive."""
@@ -40,7 +41,7 @@ def stream_daily_stock_flow(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Daily demand and receipts per warehouse, kept current as bookings arrive."""
@@ -53,7 +54,7 @@ def stream_active_alerts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """The shipments that are under way and delayed right now, kept current from the update feed."""
@@ -66,7 +67,7 @@ def stream_reorder_alerts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """The series that need reordering, kept current as stock readings arrive."""
@@ -79,7 +80,7 @@ def stream_delay_scoring(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Scores each version in the update feed with the saved classifier; critical ones also go to ``alerts``."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.operators import suppliers
 from quayside.operators.shaping import apply_filters
 from quayside.plans.inputs import Inputs
-from quayside.sources.workspace import checkpointed
+from quayside.workspace import checkpointed
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

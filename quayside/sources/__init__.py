@@ -1 +1 @@
-"""Reading and writing: table schemas, CSV exports, published reports and tables that change."""
+"""Reading and writing: input tables, CSV exports, published reports and tables that change."""

@@ -5,6 +5,7 @@ read as lines, which splits a large file over many tasks, and each line is joine
 A record is one line: a quoted field may hold commas and doubled quotes, but no line break.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.types import DataType, StringType, StructType
 
 from quayside.operators.shaping import no_rows
 from quayside.sources import folders
-from quayside.sources.workspace import staged
+from quayside.workspace import staged
 
 # One field and the comma after it. Possessive repeats keep long fields off the matcher's stack.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
@@ -46,18 +47,21 @@ def find_export(spark: SparkSession, source_dir: str, feed: str) -> list[str]:
     return [path for path in candidates if folders.exists(spark, path)]
 
 
-def read_export(spark: SparkSession, paths: list[str], schema: StructType) -> ParsedExport:
+def read_export(
+    spark: SparkSession, paths: list[str], schema: StructType, headings: Mapping[str, str] | None = None
+) -> ParsedExport:
     """Read CSV files into the declared columns, bound by the names in each file's first line.
 
     Absent columns are null and extra ones are ignored. Empty or unparsable values become null, and
     text is not trimmed. Empty lines are skipped. A line is rejected if it has more or fewer fields
-    than its header.
+    than its header. ``headings`` gives the name in the files of each column that goes by another there.
     """
+    headings = {name: (headings or {}).get(name, name) for name in schema.names}
     # Staging reads the files once and fixes the numbering by which a header is told from a record.
     lines = staged(_numbered_lines(spark, paths), "csv-lines")
     records = (
         lines.where(F.col("line") != "")
-        .join(_headers(lines, schema), "file_path")
+        .join(_headers(lines, headings), "file_path")
         .where((F.col("block") > 0) | (F.col("arrival") != F.col("header_arrival")))
         .withColumn("fields", _split(F.col("line")))
     )
@@ -88,7 +92,7 @@ def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
-def _headers(lines: DataFrame, schema: StructType) -> DataFrame:
+def _headers(lines: DataFrame, headings: Mapping[str, str]) -> DataFrame:
     """Per file: its name, its number of fields and the slot of each declared column, -1 if absent."""
     first_lines = (
         lines.where(F.col("block") == 0)
@@ -98,7 +102,7 @@ def _headers(lines: DataFrame, schema: StructType) -> DataFrame:
     )
     # A path is percent-encoded, but a plus sign in it stands for itself.
     encoded_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
-    slots = [(F.array_position("names", name) - 1).cast("int").alias(name) for name in schema.names]
+    slots = [(F.array_position("names", heading) - 1).cast("int").alias(name) for name, heading in headings.items()]
     return first_lines.select(
         "file_path",
         "header_arrival",

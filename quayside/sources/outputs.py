@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from quayside.concurrency import map_concurrently
 from quayside.sources import folders
-from quayside.sources.workspace import new_folder
+from quayside.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 

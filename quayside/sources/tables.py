@@ -4,8 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.schemas import SCHEMAS, STAR_SCHEMAS
 from quayside.sources import folders
-from quayside.sources.schemas import SCHEMAS, STAR_SCHEMAS
+
+# A stream catches up in batches of this many files, so that a failure loses little work.
+FILES_PER_BATCH = 5_000
 
 
 @dataclass(frozen=True)
@@ -20,7 +23,8 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        # Spark puts the columns that a table is partitioned by last; the select restores the declared order.
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)).select(SCHEMAS[name].names)
 
     def __contains__(self, name: str) -> bool:
         return folders.exists(self.spark, self.path(name))
@@ -29,13 +33,11 @@ class Tables:
         """The six tables of the star schema, by name."""
         return {name: self[name] for name in STAR_SCHEMAS}
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A table as a stream that picks up the files added to it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
         # A file copied in with an old modification time is late data too, and must not be skipped.
         reader = reader.option("maxFileAge", "36500d")
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if folders.is_file(self.spark, self.path(name)):
             # The file source takes a folder or a pattern, so a single file is given as a pattern.
             return reader.parquet(self.path("{" + name + "}"))

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.operators.shaping import no_rows
 from quayside.sources import folders
 from quayside.sources.snapshots import SnapshotTable
-from quayside.sources.workspace import cached
+from quayside.workspace import cached
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ import random
 from datetime import datetime, timedelta
 from typing import Any
 
-from quayside.sources.schemas import SCHEMAS
+from quayside.schemas import SCHEMAS
 from tests.building import Record, day
 
 REGIONS = ["Asia-Pacific", "Europe", "Middle East", "North America", "europe"]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quayside.sources.schemas import SCHEMAS
+from quayside.schemas import SCHEMAS
 
 Record = dict[str, Any]
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quayside.sources.schemas import SCHEMAS
+from quayside.schemas import SCHEMAS
 
 TOLERANCE = 1e-9
 

@@ -6,8 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from quayside.schemas import SCHEMAS
 from quayside.session import build_session
-from quayside.sources.schemas import SCHEMAS
 from tests.awkward import awkward_tables
 from tests.building import session_settings, write_tables
 

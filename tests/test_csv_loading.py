@@ -100,3 +100,9 @@ def test_a_mistyped_source_does_not_empty_the_tables(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         loading.load_star_schema(spark, str(tmp_path / "nowhere"), str(tmp_path / "star"))
     assert not (tmp_path / "star").exists()
+
+
+def test_a_column_can_go_by_another_heading(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("name,n\nx,1\n")
+    export = read_export(spark, [str(tmp_path)], StructType.fromDDL("hub string, n int"), headings={"hub": "name"})
+    assert values(export.rows, "hub", "n") == [("x", 1)]

@@ -11,7 +11,7 @@ from quayside.cli import JOBS
 from quayside.plans.causes import root_cause_summary
 from quayside.sources.outputs import FORMATS, Output, write_table
 from quayside.sources.snapshots import SnapshotTable
-from quayside.sources.workspace import shared_folder, staged
+from quayside.workspace import shared_folder, staged
 from tests.building import frame, values
 from tests.comparing import assert_same_table
 

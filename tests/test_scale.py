@@ -9,7 +9,8 @@ from quayside.ml.stock_features import with_stock_features
 from quayside.operators import stock_history, views
 from quayside.plans import delivery, inventory, suppliers
 from quayside.sources.tables import Tables
-from tests.building import session_settings
+from tests.building import day, session_settings, shipment, table
+from tests.comparing import assert_same_table
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -60,3 +61,11 @@ def test_the_join_with_a_hot_supplier_is_split(spark, plan_of):
         joined = views.with_supplier(shipments, known)
         assert joined.toArrow().num_rows == 300_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_a_table_partitioned_by_date_is_pruned_and_reads_the_same(spark, tmp_path, plan_of):
+    rows = table(spark, "shipments", [shipment(ship_date=day(offset)) for offset in (-1, 0, 400)])
+    rows.write.partitionBy("ship_date").parquet(str(tmp_path / "shipments.parquet"))
+    assert_same_table(Tables(spark, str(tmp_path))["shipments"], rows)
+    plan = plan_of(delivery.quarterly_otd(spark, str(tmp_path)))
+    assert re.search(r"PartitionFilters: .*ship_date#\d+ >= 2023", plan)

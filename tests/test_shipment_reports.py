@@ -3,7 +3,8 @@
 import pytest
 
 from quayside.operators import delivery, root_cause, transport, views
-from tests.building import by_key, day, frame, late, product, shipment, supplier, table, values, warehouse
+from quayside.plans.delivery import worst_delays
+from tests.building import by_key, day, frame, late, product, shipment, supplier, table, values, warehouse, write_tables
 
 HUBS = [warehouse("W1"), warehouse("W2", region="Middle East")]
 
@@ -88,6 +89,12 @@ def test_worst_delays_share_ranks_and_cut_ties_by_id(spark):
     ]
 
 
+def test_the_worst_delays_are_found_behind_many_longer_ones_of_unknown_suppliers(spark, tmp_path):
+    rows = [late(days, supplier_id="unknown") for days in range(50, 90)] + [late(3), late(2), late(1)] * 2
+    data_dir = write_tables(tmp_path, shipments=rows, suppliers=[supplier()], products=[product()], warehouses=HUBS)
+    assert values(worst_delays(spark, data_dir, top=2), "delay_days") == [2, 3]
+
+
 def test_the_vital_causes_end_at_eighty_percent(spark):
     rows = [late(50, disruption_cause="Strike"), late(30), late(20, disruption_cause=""), late(0, disruption_cause="x")]
     assert values(root_cause.delay_pareto(shipments(spark, rows)), "cumulative_pct", "cause_label", "is_vital") == [
