@@ -1,7 +1,7 @@
 """What poor punctuality costs in a year, and what three remedies would return.
 
-``impact_inputs`` measures yearly totals per product category from the shipments and the stock readings.
-Everything else is arithmetic on those totals and on a set of ``Assumptions``.
+``impact_inputs`` measures yearly totals from the shipments and the stock readings. Everything else is
+arithmetic on those totals and on a set of ``Assumptions``, and keeps the identifying columns ``by``.
 """
 
 import json
@@ -16,8 +16,6 @@ from quayside.functions import stock
 from quayside.functions.arithmetic import add_up, money_mean, money_sum, or_false, percent
 from quayside.operators.shaping import as_rows
 
-SEGMENT = ("category", "year")
-
 
 @dataclass(frozen=True)
 class Remedy:
@@ -73,16 +71,33 @@ class Assumptions:
 STANDARD_ASSUMPTIONS = Assumptions()
 
 
-def impact_inputs(shipments: DataFrame, readings: DataFrame, products: DataFrame) -> DataFrame:
-    """The yearly totals of each product category. ``shipments`` carry their product and supplier.
+def stock_months(readings: DataFrame) -> DataFrame:
+    """Per series and month: the stockouts that began, the summed stock and the days with a reading.
+
+    The days are the bits of a number, so that a segment's distinct days can still be counted.
+    """
+    was_out = F.lag(stock.is_stockout()).over(Window.partitionBy(stock.SERIES).orderBy("snapshot_date"))
+    return (
+        readings.withColumn("ran_out", stock.is_stockout() & ~or_false(was_out))
+        .groupBy(*stock.SERIES, F.trunc("snapshot_date", "month").alias("month"))
+        .agg(
+            F.count_if("ran_out").alias("events"),
+            F.sum("stock_level").alias("units"),
+            F.bit_or(F.expr("1L << day(snapshot_date)")).alias("days"),
+        )
+    )
+
+
+def impact_inputs(shipments: DataFrame, months: DataFrame, segment: str) -> DataFrame:
+    """The yearly totals for each value of the column ``segment``. A rate or mean that has no rows is 0.
 
-    A rate or mean that has no rows is 0.
+    ``shipments`` carry their product and supplier; ``months`` are the ``stock_months`` with their product.
     """
-    totals = _shipment_totals(shipments).join(_stock_totals(readings, products), list(SEGMENT), "left")
-    return totals.fillna(0)
+    stocked = _stock_totals(months, segment)
+    return _shipment_totals(shipments, segment).join(stocked, [segment, "year"], "left").fillna(0)
 
 
-def _shipment_totals(shipments: DataFrame) -> DataFrame:
+def _shipment_totals(shipments: DataFrame, segment: str) -> DataFrame:
     def in_tier(tier: str) -> Column:
         return F.col("supplier_tier") == tier
 
@@ -91,7 +106,7 @@ def _shipment_totals(shipments: DataFrame) -> DataFrame:
 
     critical_value = F.when(F.col("is_critical"), F.col("shipment_value_usd"))
     tier3_share = F.try_divide(money_sum(F.when(in_tier("Tier 3"), critical_value)), money_sum(critical_value))
-    return shipments.groupBy("category", F.year("ship_date").alias("year")).agg(
+    return shipments.groupBy(segment, F.year("ship_date").alias("year")).agg(
         F.count("*").alias("shipments"),
         measure.total_value().alias("total_value"),
         money_mean("shipment_value_usd").alias("avg_value"),
@@ -105,32 +120,13 @@ def _shipment_totals(shipments: DataFrame) -> DataFrame:
     )
 
 
-def _stock_totals(readings: DataFrame, products: DataFrame) -> DataFrame:
-    """Stockouts that began in each year, and the mean value of stock on its days with readings.
-
-    Series are reduced to months before they are joined. A month's days with readings travel as the bits
-    of a number, so that the distinct days of a category can still be counted.
-    """
-    was_out = F.lag(stock.is_stockout()).over(Window.partitionBy(stock.SERIES).orderBy("snapshot_date"))
-    series_months = (
-        readings.withColumn("ran_out", stock.is_stockout() & ~or_false(was_out))
-        .groupBy(*stock.SERIES, F.trunc("snapshot_date", "month").alias("month"))
-        .agg(
-            F.count_if("ran_out").alias("events"),
-            F.sum("stock_level").alias("units"),
-            F.bit_or(F.expr("1L << day(snapshot_date)")).alias("days"),
-        )
-    )
-    category_months = (
-        series_months.join(products, "product_id")
-        .groupBy("category", "month")
-        .agg(
-            F.sum("events").alias("events"),
-            money_sum(F.col("units") * F.col("unit_cost_usd")).alias("value"),
-            F.bit_count(F.bit_or("days")).alias("days"),
-        )
+def _stock_totals(months: DataFrame, segment: str) -> DataFrame:
+    segment_months = months.groupBy(segment, "month").agg(
+        F.sum("events").alias("events"),
+        money_sum(F.col("units") * F.col("unit_cost_usd")).alias("value"),
+        F.bit_count(F.bit_or("days")).alias("days"),
     )
-    return category_months.groupBy("category", F.year("month").alias("year")).agg(
+    return segment_months.groupBy(segment, F.year("month").alias("year")).agg(
         F.sum("events").alias("stockout_events"), (money_sum("value") / F.sum("days")).alias("avg_stock_value")
     )
 
@@ -148,9 +144,7 @@ def _current_costs(assumed: Assumptions) -> dict[str, Column]:
     return {"delayed_shipments": delayed, "cost_per_delayed": per_delayed, **parts, "total_cost": total}
 
 
-def cost_of_delay(
-    inputs: DataFrame, assumed: Assumptions = STANDARD_ASSUMPTIONS, by: Sequence[str] = SEGMENT
-) -> DataFrame:
+def cost_of_delay(inputs: DataFrame, by: Sequence[str], assumed: Assumptions = STANDARD_ASSUMPTIONS) -> DataFrame:
     """The yearly cost of late goods, of expedited freight and of stockouts, against the value shipped."""
     costs = _current_costs(assumed)
     return inputs.select(
@@ -195,9 +189,7 @@ def _priced(net_benefit: Column, remedy: Remedy) -> dict[str, Column]:
     }
 
 
-def remedy_returns(
-    inputs: DataFrame, assumed: Assumptions = STANDARD_ASSUMPTIONS, by: Sequence[str] = SEGMENT
-) -> DataFrame:
+def remedy_returns(inputs: DataFrame, by: Sequence[str], assumed: Assumptions = STANDARD_ASSUMPTIONS) -> DataFrame:
     """Benefit, return and payback of each remedy and of all together. A remedy can lose money."""
     benefit, investment = F.col("net_benefit"), F.col("investment")
     actions = as_rows({"action": action, **figures} for action, figures in _actions(assumed).items())
@@ -209,9 +201,7 @@ def remedy_returns(
     )
 
 
-def impact_scenarios(
-    inputs: DataFrame, assumed: Assumptions = STANDARD_ASSUMPTIONS, by: Sequence[str] = SEGMENT
-) -> DataFrame:
+def impact_scenarios(inputs: DataFrame, by: Sequence[str], assumed: Assumptions = STANDARD_ASSUMPTIONS) -> DataFrame:
     """The combined benefit in each scenario, and how much of today's cost it would remove."""
     total, benefit = _actions(assumed)["total"], F.col("annual_benefit")
     scenarios = as_rows(

@@ -181,11 +181,11 @@ def delay_correlations(enriched: DataFrame) -> DataFrame:
         "is_critical": F.col("is_critical"),
     }
     matrix = correlation_matrix(enriched.select([trait.cast("double").alias(name) for name, trait in traits.items()]))
-    is_driver = (
+    is_ranked = (
         (F.col("feature_a") == "is_delayed") & (F.col("feature_b") != "is_delayed") & F.col("correlation").isNotNull()
     )
-    strongest_first = Window.partitionBy(is_driver).orderBy(F.abs("correlation").desc(), "feature_b")
-    return matrix.withColumn("driver_rank", F.when(is_driver, F.row_number().over(strongest_first)))
+    strongest_first = Window.partitionBy(is_ranked).orderBy(F.abs("correlation").desc(), "feature_b")
+    return matrix.withColumn("driver_rank", F.when(is_ranked, F.row_number().over(strongest_first)))
 
 
 def delay_drivers(correlations: DataFrame) -> DataFrame:

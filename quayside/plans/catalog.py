@@ -19,7 +19,7 @@ CALENDAR = "calendar"
 SUPPLIER_RANKING = """
 WITH rates AS (
     SELECT supplier_id, supplier_name, tier, delay_rate,
-           left(supplier_id, (SELECT max(length(supplier_id)) - 3 FROM suppliers)) AS block
+           coalesce(left(supplier_id, (SELECT max(length(supplier_id)) - 3 FROM suppliers)), '') AS block
     FROM (
         SELECT supplier_id, round(100e0 * count_if(is_delayed) / count(*), 2) AS delay_rate
         FROM shipments

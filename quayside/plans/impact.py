@@ -1,4 +1,8 @@
-"""Jobs that put a price on delays and on their remedies, per product category and year."""
+"""Jobs that put a price on delays and on their remedies, per year and ``segment``.
+
+The segment is ``category``, ``supplier_id`` or ``region``. Stock belongs to its product's primary supplier,
+and a shipment to the region that it goes to.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,36 +12,49 @@ from quayside.plans.inputs import Inputs
 from quayside.sources.outputs import Output
 
 
-def impact_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def impact_inputs(spark: SparkSession, data_dir: str, segment: str = "category") -> DataFrame:
     """The yearly totals that the cost model starts from."""
     inputs = Inputs(spark, data_dir)
     products = inputs["products"]
     shipments = views.with_supplier(views.with_product(inputs.shipments_in_period(), products), inputs["suppliers"])
-    return impact.impact_inputs(shipments, inputs.readings(), products)
-
-
-def cost_of_delay(spark: SparkSession, data_dir: str, assumed: Assumptions = STANDARD_ASSUMPTIONS) -> DataFrame:
+    months = views.with_product(impact.stock_months(inputs.readings()), products)
+    if segment == "supplier_id":
+        months = months.withColumnRenamed("primary_supplier_id", segment)
+    elif segment == "region":
+        shipments = views.with_hubs(shipments, inputs["warehouses"]).withColumnRenamed("destination_region", segment)
+        months = months.join(inputs["warehouses"], "warehouse_id")
+    elif segment != "category":
+        raise ValueError(f"costs can be split by category, supplier_id or region, not by {segment}")
+    return impact.impact_inputs(shipments, months, segment)
+
+
+def cost_of_delay(
+    spark: SparkSession, data_dir: str, segment: str = "category", assumed: Assumptions = STANDARD_ASSUMPTIONS
+) -> DataFrame:
     """What late goods, expedited freight and stockouts cost in a year."""
-    return impact.cost_of_delay(impact_inputs(spark, data_dir), assumed)
+    return impact.cost_of_delay(impact_inputs(spark, data_dir, segment), [segment, "year"], assumed)
 
 
-def impact_scenarios(spark: SparkSession, data_dir: str, assumed: Assumptions = STANDARD_ASSUMPTIONS) -> DataFrame:
+def impact_scenarios(
+    spark: SparkSession, data_dir: str, segment: str = "category", assumed: Assumptions = STANDARD_ASSUMPTIONS
+) -> DataFrame:
     """The combined benefit of the remedies in a bad, a likely and a good case."""
-    return impact.impact_scenarios(impact_inputs(spark, data_dir), assumed)
+    return impact.impact_scenarios(impact_inputs(spark, data_dir, segment), [segment, "year"], assumed)
 
 
 def business_impact_report(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    segment: str = "category",
     assumed: Assumptions = STANDARD_ASSUMPTIONS,
 ) -> DataFrame:
     """Publishes the measured totals, today's cost, the scenarios and the remedies, and returns the remedies."""
     output = Output.of(spark, output_dir, "business_impact_report")
-    measured = output.write("inputs", impact_inputs(spark, data_dir))
+    measured, by = output.write("inputs", impact_inputs(spark, data_dir, segment)), [segment, "year"]
     reports = {
-        "remedies": lambda: impact.remedy_returns(measured, assumed),
-        "current_cost": lambda: impact.cost_of_delay(measured, assumed),
-        "scenarios": lambda: impact.impact_scenarios(measured, assumed),
+        "remedies": lambda: impact.remedy_returns(measured, by, assumed),
+        "current_cost": lambda: impact.cost_of_delay(measured, by, assumed),
+        "scenarios": lambda: impact.impact_scenarios(measured, by, assumed),
     }
     return output.write_all(reports)["remedies"]

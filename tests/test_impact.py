@@ -1,10 +1,11 @@
-"""The cost model on a worked example of a year with 5,000 shipments."""
+"""The cost model on a worked example of a year with 5,000 shipments, and the measuring of its inputs."""
 
 import pytest
 
 from quayside.operators import impact
 from quayside.operators.shaping import constant_rows
-from tests.building import by_key
+from quayside.plans.impact import impact_inputs
+from tests.building import by_key, day, product, reading, shipment, supplier, values, warehouse, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -53,5 +54,30 @@ def test_assumptions_can_be_replaced(example):
     assumed = impact.Assumptions.from_json(
         '{"cost_per_stockout": 0, "buffering": {"investment": 100, "low_factor": 1, "high_factor": 2}}'
     )
-    buffering = by_key(impact.remedy_returns(example, assumed, by=[]), "action")["buffering"]
+    buffering = by_key(impact.remedy_returns(example, [], assumed), "action")["buffering"]
     assert (buffering.net_benefit, buffering.investment) == pytest.approx((-115_200, 100))
+
+
+@pytest.mark.parametrize(
+    ("segment", "expected"),
+    [
+        ("category", [("Tools", 2023, 2, 1, 30), ("Tools", 2024, 1, 0, 0)]),
+        ("supplier_id", [("S1", 2023, 1, 0, 0), ("S2", 2023, 1, 1, 30), ("S2", 2024, 1, 0, 0)]),
+        ("region", [("Europe", 2023, 1, 1, 20), ("Middle East", 2023, 1, 0, 20), ("Middle East", 2024, 1, 0, 0)]),
+    ],
+)
+def test_totals_by_segment_count_a_stockout_in_the_year_it_began(spark, tmp_path, segment, expected):
+    data_dir = write_tables(
+        tmp_path,
+        suppliers=[supplier("S1"), supplier("S2")],
+        products=[product(primary_supplier_id="S2")],
+        warehouses=[warehouse("W1"), warehouse("W2", region="Middle East")],
+        shipments=[
+            shipment(destination_warehouse_id="W1"),
+            shipment(supplier_id="S2"),
+            shipment(supplier_id="S2", ship_date=day(365)),
+        ],
+        inventory=[reading(363, 4), reading(364, 0), reading(365, 0), reading(364, 2, warehouse_id="W2")],
+    )
+    totals = impact_inputs(spark, data_dir, segment)
+    assert values(totals, segment, "year", "shipments", "stockout_events", "avg_stock_value") == expected

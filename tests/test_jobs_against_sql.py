@@ -16,6 +16,10 @@ STATEMENTS = {
 }
 
 
+def test_no_job_has_lost_its_statement():
+    assert len(STATEMENTS) >= 74
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_on_sample_tables(spark, small_dir, job):
     assert_same_table(JOBS[job](spark, small_dir), run_sql(STATEMENTS[job], small_dir))
