@@ -184,7 +184,8 @@ def delay_correlations(enriched: DataFrame) -> DataFrame:
     is_ranked = (
         (F.col("feature_a") == "is_delayed") & (F.col("feature_b") != "is_delayed") & F.col("correlation").isNotNull()
     )
-    strongest_first = Window.partitionBy(is_ranked).orderBy(F.abs("correlation").desc(), "feature_b")
+    # Rounded, so that equal correlations are ordered by name and not by the noise in their last digits.
+    strongest_first = Window.partitionBy(is_ranked).orderBy(F.round(F.abs("correlation"), 12).desc(), "feature_b")
     return matrix.withColumn("driver_rank", F.when(is_ranked, F.row_number().over(strongest_first)))
 
 

@@ -108,15 +108,15 @@ measured AS (
 ),
 matrix AS (
     SELECT name[pair // 9 + 1] AS feature_a, name[pair % 9 + 1] AS feature_b, correlation,
-           pair BETWEEN 1 AND 8 AND correlation IS NOT NULL AS ranked
+           pair BETWEEN 1 AND 8 AND correlation IS NOT NULL AS ranked, round(abs(correlation), 12) AS strength
     FROM (
         SELECT ['is_delayed', 'delay_days', 'shipment_value_usd', 'freight_cost_usd', 'quantity_units',
                 'mode_encoded', 'tier_encoded', 'is_disruption', 'is_critical'] AS name, unnest(range(81)) AS pair
     ) LEFT JOIN measured USING (pair)
 )
 SELECT feature_a, feature_b, correlation,
-       CASE WHEN ranked THEN (row_number() OVER (PARTITION BY ranked ORDER BY abs(correlation) DESC, feature_b))::INT
-       END AS driver_rank
+       CASE WHEN ranked THEN (row_number() OVER (PARTITION BY ranked ORDER BY strength DESC, feature_b))::INT END
+           AS driver_rank
 FROM matrix
 """
 

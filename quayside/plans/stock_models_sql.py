@@ -19,7 +19,7 @@ SELECT product_id, warehouse_id, snapshot_date, stock_level,
        day(snapshot_date)::INT AS day_of_month, month(snapshot_date)::INT AS month, day_of_month >= 25 AS is_month_end,
        is_critical, category, region, lead(stock_level, 30) OVER series AS target_stock_30d, age
 FROM (
-    SELECT *, (stock_level - reorder_point) / if(daily_demand_units = 0, 1, daily_demand_units) AS headroom
+    SELECT *, (stock_level::DOUBLE - reorder_point) / if(daily_demand_units = 0, 1, daily_demand_units) AS headroom
     FROM {AGED_READINGS}
 ) r JOIN products USING (product_id) JOIN warehouses USING (warehouse_id)
 WINDOW series AS (PARTITION BY product_id, warehouse_id ORDER BY snapshot_date),

@@ -16,7 +16,7 @@ FROM (
            coalesce(avg(delay_days), 0) AS avg_delay_days, coalesce(max(delay_days), 0)::DOUBLE AS max_delay_days,
            count(disruption_cause) / count(*) AS disruption_rate,
            count(*) FILTER (status = 'Cancelled') / count(*) AS cancellation_rate,
-           coalesce(max(delay_days) - min(delay_days), 0)::DOUBLE AS delay_range,
+           coalesce(max(delay_days)::DOUBLE - min(delay_days), 0) AS delay_range,
            coalesce(max(avg_lead_time_days), 0)::DOUBLE AS avg_lead_time_days,
            coalesce(1 - max(reliability_score), 0) AS unreliability
     FROM shipments JOIN suppliers USING (supplier_id)
