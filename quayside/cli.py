@@ -30,6 +30,7 @@ from quayside.plans import (
 )
 from quayside.session import build_session
 from quayside.sources.outputs import FORMATS, write_table
+from quayside.workspace import discarding_staged
 
 _JOB_MODULES = (
     loading,
@@ -123,11 +124,12 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     for parameter in _parameters(arguments.job):
         value = getattr(arguments, parameter.name)
         values[parameter.name] = spark.read.parquet(value) if parameter.annotation is DataFrame else value
-    result = JOBS[arguments.job](spark, **values)
-    if arguments.save:
-        write_table(result, f"{arguments.save}/{arguments.job}.{arguments.format}", arguments.format)
-    else:
-        result.show(arguments.rows, truncate=40)
+    with discarding_staged(spark):
+        result = JOBS[arguments.job](spark, **values)
+        if arguments.save:
+            write_table(result, f"{arguments.save}/{arguments.job}.{arguments.format}", arguments.format)
+        else:
+            result.show(arguments.rows, truncate=40)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -99,7 +99,8 @@ def exact_quantiles(df: DataFrame, fractions: Mapping[str, float]) -> dict[str,
     tallies = df.select(cells).where(F.col("value").isNotNull()).groupBy("name", "fraction", "value").count()
     counted = with_running_totals(tallies, ["value"], {"rows": F.col("count")}, by=["name"])
 
-    place = F.col("fraction") * (F.col("overall_rows") - 1)
+    # Rounded, so that a quantile that falls on a row is that row's value and not a hair beside it.
+    place = F.round(F.col("fraction") * (F.col("overall_rows") - 1), 9)
     below = F.min(F.when(F.col("running_rows") > F.floor(place), F.col("value")))
     above = F.min(F.when(F.col("running_rows") > F.ceil(place), F.col("value")))
     quantiles = counted.groupBy("name").agg(below + (above - below) * F.first(place - F.floor(place)))

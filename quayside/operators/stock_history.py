@@ -16,7 +16,7 @@ from quayside.operators.views import with_series_context
 from quayside.workspace import checkpointed
 
 # A series with more rows than this is mostly repeats and recounts. The list of such series is
-# broadcast, so it is kept to the largest ones; any beyond it are small beside the whole table.
+# broadcast, so it holds only the largest. Any others are small beside the table and go the ordinary way.
 CROWDED_SERIES_ROWS = 5_000
 MAX_CROWDED_SERIES = 10_000
 
@@ -33,6 +33,7 @@ SLOWEST_DEMAND_DAYS = 10
 
 def usable_rows(inventory: DataFrame) -> DataFrame:
     """The inventory rows that name their series, their day and a stock level."""
+    # One test per column, unlike dropna, is pushed into the scan.
     for column in (*SERIES, "snapshot_date", "stock_level"):
         inventory = inventory.where(F.col(column).isNotNull())
     return inventory

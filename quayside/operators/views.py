@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import dates, stock
+from quayside.functions.arithmetic import round_decimal
 from quayside.functions.bands import label_from
 from quayside.functions.shipments import route
 
@@ -66,8 +67,8 @@ def shipment_view(enriched: DataFrame) -> DataFrame:
         "delay_days",
         "is_delayed",
         "disruption_cause",
-        F.round("shipment_value_usd", 2).alias("shipment_value_usd"),
-        F.round("freight_cost_usd", 2).alias("freight_cost_usd"),
+        round_decimal(F.col("shipment_value_usd"), 2).alias("shipment_value_usd"),
+        round_decimal(F.col("freight_cost_usd"), 2).alias("freight_cost_usd"),
         "quantity_units",
         "supplier_name",
         "supplier_tier",

@@ -137,4 +137,4 @@ def open_shipment_response_plan(spark: SparkSession, data_dir: str, output_dir:
         spark, lambda saved: saved(inputs, output_dir), (saved_classifier, saved_regressor)
     )
     under_way = inputs.unique_shipments(*SOURCE_COLUMNS, "status").where(has_status(IN_TRANSIT))
-    return delay_severity.response_plan(classifier, regressor, shipment_features.with_shipment_features(under_way))
+    return delay_severity.response_plan(classifier, regressor, under_way)

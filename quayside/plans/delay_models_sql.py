@@ -21,7 +21,7 @@ SELECT shipment_id, split, is_delayed, transport_mode, category AS product_categ
        (origin_region <> destination_region)::INT AS is_cross_region, if(density > cap, cap, density) AS value_per_kg,
        if(ratio > 5, 5, ratio) AS freight_cost_ratio, (ship_quarter IN (1, 4))::INT AS is_high_season,
        {TIER_NUMBER} AS supplier_tier_num, (disruption_cause IS NOT NULL)::INT AS in_disruption_window,
-       (is_critical IS TRUE)::INT AS product_is_critical, (ship_dow > 4)::INT AS ship_is_weekend
+       is_critical::INT AS product_is_critical, (ship_dow > 4)::INT AS ship_is_weekend
 FROM (
     SELECT *, (SELECT quantile_cont(shipment_value_usd, 0.99) FROM shipped WHERE split <> 'score') AS cap FROM shipped
 )

@@ -35,6 +35,11 @@ def cost_of_delay(
     return impact.cost_of_delay(impact_inputs(spark, data_dir, segment), [segment, "year"], assumed)
 
 
+def cost_of_delay_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each supplier's delays and stockouts cost in a year, to bring to a contract review."""
+    return cost_of_delay(spark, data_dir, "supplier_id")
+
+
 def impact_scenarios(
     spark: SparkSession, data_dir: str, segment: str = "category", assumed: Assumptions = STANDARD_ASSUMPTIONS
 ) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from quayside.plans.shared_sql import DELAYED, IN_PERIOD, READINGS, VALUE
 
-IMPACT_INPUTS = f"""
+
+def _inputs(segment: str, of_product: str) -> str:
+    return f"""
 WITH shipped AS (
-    SELECT category, year(ship_date)::INT AS year, count(*) AS shipments, {VALUE}::DOUBLE AS total_value,
+    SELECT {segment}, year(ship_date)::INT AS year, count(*) AS shipments, {VALUE}::DOUBLE AS total_value,
            avg(shipment_value_usd) AS avg_value, avg(freight_cost_usd) AS avg_freight,
            {DELAYED} / count(*) AS delay_rate,
            avg((is_delayed IS TRUE)::INT) FILTER (tier = 'Tier 1') AS tier1_delay_rate,
@@ -17,7 +19,7 @@ WITH shipped AS (
     WHERE ship_date {IN_PERIOD} GROUP BY 1, 2
 ),
 stocked AS (
-    SELECT category, year(snapshot_date)::INT AS year,
+    SELECT {of_product} AS {segment}, year(snapshot_date)::INT AS year,
            count(*) FILTER (stock_level = 0 AND previous IS DISTINCT FROM 0) AS stockout_events,
            sum(stock_level * unit_cost_usd) / count(DISTINCT snapshot_date) AS avg_stock_value
     FROM (
@@ -26,19 +28,28 @@ stocked AS (
     ) JOIN products USING (product_id)
     GROUP BY 1, 2
 )
-SELECT category, coalesce(COLUMNS(* EXCLUDE (category)), 0)
-FROM (FROM shipped LEFT JOIN stocked USING (category, year))
+SELECT {segment}, coalesce(COLUMNS(* EXCLUDE ({segment})), 0)
+FROM (FROM shipped LEFT JOIN stocked USING ({segment}, year))
 """
 
-COST_OF_DELAY = f"""
-SELECT category, year, round(shipments * delay_rate)::BIGINT AS delayed_shipments,
+
+def _costs(segment: str, of_product: str) -> str:
+    return f"""
+SELECT {segment}, year, round(shipments * delay_rate)::BIGINT AS delayed_shipments,
        avg_value * 0.005 * avg_delay_days AS cost_per_delayed, delayed_shipments * cost_per_delayed AS holding_cost,
        delayed_shipments * avg_freight * 0.35 * 1.8 AS expedite_cost, stockout_events * 4200::DOUBLE AS stockout_cost,
        holding_cost + expedite_cost + stockout_cost AS total_cost,
        100 * total_cost / nullif(total_value, 0) AS pct_of_portfolio
-FROM ({IMPACT_INPUTS})
+FROM ({_inputs(segment, of_product)})
 """
 
+
+IMPACT_INPUTS = _inputs("category", "category")
+
+COST_OF_DELAY = _costs("category", "category")
+
+COST_OF_DELAY_BY_SUPPLIER = _costs("supplier_id", "primary_supplier_id")
+
 BUSINESS_IMPACT_REPORT = f"""
 WITH inputs AS (SELECT *, 0.005 * avg_delay_days AS h FROM ({IMPACT_INPUTS})),
 remedies (category, year, remedy, net, cost, low, high) AS (

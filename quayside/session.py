@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partition of a hot supplier or product even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark records only mean block sizes, which would hide a hot key from that rule.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Let adaptive execution size the partitions of cached results as well.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

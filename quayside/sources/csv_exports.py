@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
+from quayside import folders
 from quayside.operators.shaping import no_rows
-from quayside.sources import folders
 from quayside.workspace import staged
 
 # One field and the comma after it. Possessive repeats keep long fields off the matcher's stack.

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quayside import folders
 from quayside.concurrency import map_concurrently
-from quayside.sources import folders
 from quayside.workspace import new_folder
 
 logger = logging.getLogger(__name__)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from quayside import folders
 from quayside.operators.shaping import newest_per_key, stack, without_copies
 from quayside.schemas import SHIPMENT_UPDATES, SHIPMENTS
-from quayside.sources import folders
 
 # What makes one version of a shipment newer than another. Rows that came from no update have nulls.
 VERSION_ORDER = ("updated_at", "update_id")

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside import folders
 from quayside.operators.shaping import newest_per_key, no_rows
-from quayside.sources import folders
 
 _PREFIX = "version-"
 

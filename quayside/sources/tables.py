@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside import folders
 from quayside.schemas import SCHEMAS, STAR_SCHEMAS
-from quayside.sources import folders
 
 # A stream catches up in batches of this many files, so that a failure loses little work.
 FILES_PER_BATCH = 5_000

@@ -12,7 +12,7 @@ from quayside.functions import stock
 from quayside.functions.shipments import IN_TRANSIT, has_status
 from quayside.ml.delay_risk import score_shipments
 from quayside.ml.models import TrainedModel
-from quayside.ml.shipment_features import with_shipment_features
+from quayside.ml.shipment_features import with_delay_features
 from quayside.operators.shaping import newest_per_key
 from quayside.operators.stock_history import latest_readings
 from quayside.operators.views import with_series_context
@@ -53,5 +53,5 @@ def reorder_needs(inventory: DataFrame, products: DataFrame, warehouses: DataFra
 
 def scored_versions(enriched_updates: DataFrame, classifier: TrainedModel) -> DataFrame:
     """The delay probability and risk level of each shipment version."""
-    scored = score_shipments(classifier, with_shipment_features(enriched_updates))
+    scored = score_shipments(classifier, with_delay_features(enriched_updates))
     return scored.select("update_id", "shipment_id", "delay_probability", "risk_level")

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside import folders
 from quayside.operators.shaping import no_rows
-from quayside.sources import folders
 from quayside.sources.snapshots import SnapshotTable
 from quayside.workspace import cached
 

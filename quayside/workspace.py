@@ -8,8 +8,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside import folders
+
 _CHOOSING_FOLDER = threading.Lock()
 
+# The folders that ``staged`` has written in this process.
+_staged_folders: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -50,9 +55,21 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = new_folder(df.sparkSession, purpose)
     df.write.parquet(path)
+    _staged_folders.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def discarding_staged(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged during a block when it ends. Save or collect its results before then."""
+    earlier = len(_staged_folders)
+    try:
+        yield
+    finally:
+        while len(_staged_folders) > earlier:
+            folders.remove(spark, _staged_folders.pop())
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a result on the executors for the length of a block. Lost blocks are recomputed."""

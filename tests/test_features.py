@@ -9,10 +9,25 @@ from quayside.ml import splits, stock_features
 from quayside.ml.encoding import FeatureEncoder
 from quayside.operators import views
 from quayside.plans import delay_models, delay_models_sql
-from tests.building import frame, product, series, table, values, warehouse
+from tests.building import frame, late, product, series, supplier, table, values, warehouse, write_tables
 from tests.comparing import assert_same_table, run_sql
 
 
+def test_shipment_features_with_zero_divisors_and_unknown_criticality(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        shipments=[late(2, quantity_units=0, planned_transit_days=0), late(2, shipment_value_usd=0.0)],
+        suppliers=[supplier(tier="tier 1")],
+        products=[product(is_critical=None)],
+        warehouses=[warehouse("W1"), warehouse("W2", region="Middle East")],
+    )
+    classifier = delay_models.delay_features(spark, data_dir)
+    assert values(classifier, "value_per_kg", "freight_cost_ratio") == [(0, 5), (99, 0.1)]
+    assert set(values(classifier, "product_is_critical", "supplier_tier_num", "ship_is_weekend")) == {(None, None, 1)}
+    regressor = delay_models.severity_features(spark, data_dir)
+    assert values(regressor, "freight_per_day", "product_is_critical", "is_high_risk_route") == [(1, 0, 1), (10, 0, 1)]
+
+
 def featured(spark, levels):
     rows = stock_features.with_stock_features(table(spark, "inventory", series(*levels)))
     dimensions = (table(spark, "products", [product()]), table(spark, "warehouses", [warehouse()]))

@@ -17,7 +17,7 @@ STATEMENTS = {
 
 
 def test_no_job_has_lost_its_statement():
-    assert len(STATEMENTS) >= 74
+    assert len(STATEMENTS) >= 75
 
 
 @pytest.mark.parametrize("job", STATEMENTS)

@@ -7,11 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from quayside import folders
 from quayside.cli import JOBS
 from quayside.plans.causes import root_cause_summary
 from quayside.sources.outputs import FORMATS, Output, write_table
 from quayside.sources.snapshots import SnapshotTable
-from quayside.workspace import shared_folder, staged
+from quayside.workspace import discarding_staged, shared_folder, staged
 from tests.building import frame, values
 from tests.comparing import assert_same_table
 
@@ -78,6 +79,13 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_only_what_a_block_staged_is_discarded(spark):
+    (kept,) = staged(spark.range(1, numPartitions=1), "before").inputFiles()
+    with discarding_staged(spark):
+        (discarded,) = staged(spark.range(1, numPartitions=1), "within").inputFiles()
+    assert (folders.exists(spark, kept), folders.exists(spark, discarded)) == (True, False)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
