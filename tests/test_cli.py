@@ -2,6 +2,7 @@
 
 import inspect
 import json
+from pathlib import Path
 
 import pytest
 
@@ -14,15 +15,23 @@ def run(spark, *arguments):
     cli.run(spark, cli.build_parser().parse_args(arguments))
 
 
-def test_every_parameter_that_is_not_text_has_a_reader():
+def test_lists_may_be_given_empty_or_left_out():
     parser = cli.build_parser()
     arguments = parser.parse_args(["executive_overview", "data", "--years", "2023", "2024", "--regions"])
     assert (arguments.years, arguments.regions, arguments.output_dir) == ([2023, 2024], [], None)
+
+
+def test_every_parameter_that_is_not_text_has_a_reader():
     for job in cli.JOBS.values():
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             assert parameter.annotation in (str, str | None) or parameter.name in cli.ARGUMENTS
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [job for job in cli.JOBS if f"| `{job}` |" not in readme] == []
+
+
 def test_a_result_is_shown(spark, small_dir, capsys):
     run(spark, "quarterly_otd", small_dir)
     assert "FY2024-Q4" in capsys.readouterr().out
