@@ -17,6 +17,12 @@ from quayside.schemas import SCHEMAS
 
 Record = dict[str, Any]
 
+# Under these settings small tables take the paths of large ones: shuffled joins, and several partitions.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _serial = itertools.count(1)
 
 

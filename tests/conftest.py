@@ -9,13 +9,7 @@ from pyspark.sql import SparkSession
 from quayside.schemas import SCHEMAS
 from quayside.session import build_session
 from tests.awkward import awkward_tables
-from tests.building import session_settings, write_tables
-
-# Small tables take the paths of large ones: shuffled joins, and shuffles of several partitions.
-_LIKE_A_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.building import LIKE_A_CLUSTER, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,7 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def like_a_cluster(spark: SparkSession) -> Iterator[None]:
-    with session_settings(spark, _LIKE_A_CLUSTER):
+    with session_settings(spark, LIKE_A_CLUSTER):
         yield
 
 

@@ -1,13 +1,16 @@
 """Every job that SQL can state returns what its DuckDB statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from quayside.cli import JOBS
+from tests.building import LIKE_A_CLUSTER, session_settings
 from tests.comparing import assert_same_table, run_sql
 
+# A job's statement is the constant of its name in the ``_sql`` module beside its own.
 STATEMENTS = {
     name: statement
     for name, job in JOBS.items()
@@ -16,23 +19,45 @@ STATEMENTS = {
 }
 
 
+def run_selected_jobs(request, spark, data_dir):
+    """Run, side by side, the jobs of the selected tests that use a fixture. Each outcome is a finished future."""
+    jobs = [test.callspec.params["job"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(lambda name: JOBS[name](spark, data_dir).toArrow(), job) for job in jobs}
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, small_dir):
+    return run_selected_jobs(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_dir):
+    with session_settings(spark, LIKE_A_CLUSTER):
+        return run_selected_jobs(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return run_selected_jobs(request, spark, empty_dir)
+
+
 def test_no_job_has_lost_its_statement():
     assert len(STATEMENTS) >= 75
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_on_sample_tables(spark, small_dir, job):
-    assert_same_table(JOBS[job](spark, small_dir), run_sql(STATEMENTS[job], small_dir))
+def test_sample_tables(on_sample_tables, small_dir, job):
+    assert_same_table(on_sample_tables[job].result(), run_sql(STATEMENTS[job], small_dir))
 
 
-@pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_dir, job):
+def test_awkward_tables(on_awkward_tables, awkward_dir, job):
     expected = run_sql(STATEMENTS[job], awkward_dir)
     assert expected.num_rows > 0
-    assert_same_table(JOBS[job](spark, awkward_dir), expected)
+    assert_same_table(on_awkward_tables[job].result(), expected)
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_same_table(JOBS[job](spark, empty_dir), run_sql(STATEMENTS[job], empty_dir))
+def test_empty_tables(on_empty_tables, empty_dir, job):
+    assert_same_table(on_empty_tables[job].result(), run_sql(STATEMENTS[job], empty_dir))
