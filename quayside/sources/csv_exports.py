@@ -28,7 +28,7 @@ _SPELLINGS = {
     "boolean": r"^(True|False)\z",
 }
 
-_LINE_SCHEMA = "file_path string, block bigint, arrival bigint, line string"
+_LINE_SCHEMA = "file_path string, block bigint, arrival bigint, fields array<string>"
 
 
 @dataclass(frozen=True)
@@ -57,54 +57,61 @@ def read_export(
     than its header. ``headings`` gives the name in the files of each column that goes by another there.
     """
     headings = {name: (headings or {}).get(name, name) for name in schema.names}
-    # Staging reads the files once and fixes the numbering by which a header is told from a record.
-    lines = staged(_numbered_lines(spark, paths), "csv-lines")
+    # Staging reads and splits the lines once, and fixes the numbering by which a header is told from a record.
+    lines = staged(_split_lines(spark, paths), "csv-lines")
+    headers = staged(_block_headers(lines, headings), "csv-headers")
     records = (
-        lines.where(F.col("line") != "")
-        .join(_headers(lines, headings), "file_path")
-        .where((F.col("block") > 0) | (F.col("arrival") != F.col("header_arrival")))
-        .withColumn("fields", _split(F.col("line")))
+        lines.where(F.col("fields") != F.array(F.lit("")))
+        .withColumn("found_fields", F.size("fields"))
+        .join(headers, ["file_path", "block"])
+        .where(F.col("arrival") != F.col("header_arrival"))
     )
-    well_formed = F.size("fields") == F.col("expected_fields")
+    # Not an equality, which the optimizer would make a further join key.
+    well_formed = F.col("found_fields") - F.col("expected_fields") == 0
     texts = records.where(well_formed).select(
-        "file_name",
-        *[_unquote(F.get("fields", F.col("slots")[name])).alias(name) for name in schema.names],
+        "file_name", *[_unquote(F.get("fields", F.col("slots")[name])).alias(name) for name in schema.names]
     )
     return ParsedExport(
         rows=texts.select(
             "file_name", *[_convert(F.col(field.name), field.dataType).alias(field.name) for field in schema]
         ),
         rejected=records.where(~well_formed).select(
-            "file_name", "line", F.size("fields").alias("found_fields"), "expected_fields"
+            "file_name", F.array_join("fields", ",").alias("line"), "found_fields", "expected_fields"
         ),
     )
 
 
-def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Every line with its file, the offset of its block and a number that rises within the block."""
+def _split_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The fields of every line, with its file, the offset of its block and a unique number that rises within it."""
     if not paths:
         return no_rows(spark, _LINE_SCHEMA)
+    text = F.col("value")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("arrival"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
+        _split(line).alias("fields"),
     )
 
 
-def _headers(lines: DataFrame, headings: Mapping[str, str]) -> DataFrame:
-    """Per file: its name, its number of fields and the slot of each declared column, -1 if absent."""
+def _block_headers(lines: DataFrame, headings: Mapping[str, str]) -> DataFrame:
+    """A file's name, its number of fields and the slot of each column (-1 if absent), once for each block.
+
+    Joining by block keeps a very large file spread out where there are too many headers to broadcast.
+    """
     first_lines = (
         lines.where(F.col("block") == 0)
         .groupBy("file_path")
-        .agg(F.min("arrival").alias("header_arrival"), F.min_by("line", "arrival").alias("line"))
-        .withColumn("names", F.transform(_split(F.col("line")), _unquote))
+        .agg(F.min("arrival").alias("header_arrival"), F.min_by("fields", "arrival").alias("fields"))
+        .withColumn("names", F.transform("fields", _unquote))
     )
     # A path is percent-encoded, but a plus sign in it stands for itself.
     encoded_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
     slots = [(F.array_position("names", heading) - 1).cast("int").alias(name) for name, heading in headings.items()]
-    return first_lines.select(
+    return first_lines.join(lines.select("file_path", "block").distinct(), "file_path").select(
         "file_path",
+        "block",
         "header_arrival",
         F.url_decode(encoded_name).alias("file_name"),
         F.size("names").alias("expected_fields"),
@@ -124,6 +131,6 @@ def _unquote(field: Column) -> Column:
 
 
 def _convert(text: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, StringType):
-        return F.when(text != "", text)
-    return F.regexp_extract(text, _SPELLINGS[data_type.typeName()], 1).try_cast(data_type)
+    if not isinstance(data_type, StringType):
+        text = F.regexp_extract(text, _SPELLINGS[data_type.typeName()], 1)
+    return F.nullif(text, F.lit("")).try_cast(data_type)
