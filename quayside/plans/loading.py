@@ -66,7 +66,9 @@ def read_shipment_files(spark: SparkSession, source_dir: str, output_dir: str |
 def derive_shipment_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value, delivery dates, transit time and delay of each dispatch record."""
     inputs = Inputs(spark, data_dir)
-    derived = dispatches.derive_shipment_fields(inputs["dispatches"], inputs["products"]).select(
+    unused = ("supplier_id", "origin_warehouse_id", "destination_warehouse_id", "transport_mode", "carrier_name")
+    records = without_copies(inputs["dispatches"].drop(*unused), "shipment_id")
+    return dispatches.derive_shipment_fields(records, inputs["products"]).select(
         "shipment_id",
         "shipment_value_usd",
         "planned_delivery_date",
@@ -74,7 +76,6 @@ def derive_shipment_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         "actual_delivery_date",
         "delay_days",
     )
-    return without_copies(derived, "shipment_id")
 
 
 def tag_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
