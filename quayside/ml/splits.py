@@ -1,6 +1,6 @@
 """Dividing rows between training and testing. Chance comes from hashes of ids, so reruns and retries agree."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +26,13 @@ def seeded_draw(*keys: str, seed: int = SEED) -> Column:
     return F.xxhash64(*keys, F.lit(seed)) / 2.0**64 + 0.5
 
 
-def time_split(day: str, test_from: date) -> Column:
-    """Earlier rows train and later rows test, as a model in use is always ahead of its training."""
-    return F.when(F.col(day) < test_from, TRAIN).otherwise(TEST)
+def time_split(day: str, test_from: date, gap_days: int = 0) -> Column:
+    """Earlier rows train and later rows test, as a model in use is always ahead of its training.
+
+    The last ``gap_days`` before the test do neither, which keeps targets that look ahead out of it.
+    """
+    train_before = test_from - timedelta(days=gap_days)
+    return F.when(F.col(day) < train_before, TRAIN).when(F.col(day) >= test_from, TEST).otherwise(SCORE)
 
 
 def holdout_split(key: str, test_share: float = 0.2, seed: int = SEED) -> Column:

@@ -10,15 +10,16 @@ from quayside.functions.dates import REPORTING_PERIOD, Period
 
 @dataclass(frozen=True)
 class Settings:
-    """The reporting period, and the first days whose rows test the models instead of training them."""
+    """The reporting period, and where the rows that train the models end and those that test them begin."""
 
     period: Period = REPORTING_PERIOD
     delay_test_from: date = date(2024, 1, 1)
     stock_test_from: date = date(2024, 6, 1)
+    stock_gap_days: int = 0
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Settings":
-        """The defaults, overridden by the session's properties, which are dates as ``yyyy-MM-dd``."""
+        """The defaults, overridden by the session's properties. Dates are written as ``yyyy-MM-dd``."""
 
         def day(name: str, default: date) -> date:
             return date.fromisoformat(spark.conf.get(f"spark.quayside.{name}", default.isoformat()))
@@ -27,4 +28,5 @@ class Settings:
             period=Period(day("periodStart", cls.period.start), day("periodEnd", cls.period.end)),
             delay_test_from=day("delayTestFrom", cls.delay_test_from),
             stock_test_from=day("stockTestFrom", cls.stock_test_from),
+            stock_gap_days=int(spark.conf.get("spark.quayside.stockGapDays", str(cls.stock_gap_days))),
         )

@@ -9,7 +9,7 @@ from quayside.ml import splits, stock_features
 from quayside.ml.encoding import FeatureEncoder
 from quayside.operators import views
 from quayside.plans import delay_models, delay_models_sql
-from tests.building import frame, late, product, series, supplier, table, values, warehouse, write_tables
+from tests.building import day, frame, late, product, series, supplier, table, values, warehouse, write_tables
 from tests.comparing import assert_same_table, run_sql
 
 
@@ -59,6 +59,13 @@ def test_a_saved_encoder_treats_new_rows_as_it_was_fitted(spark, tmp_path):
     assert values(encoded, "id", "kind", "x", "void") == [(1, 2, 2.5, 0), (2, 1, 5, 1), (3, 0, 1, 0)]
 
 
+def test_a_gap_separates_training_from_testing(spark):
+    days = frame(spark, "d date", [(day(offset),) for offset in (7, 8, 9, 10)])
+    for gap, expected in ((0, "train train train test"), (2, "train score score test")):
+        split = days.withColumn("split", splits.time_split("d", day(10), gap))
+        assert [name for _, name in values(split, "d", "split")] == expected.split()
+
+
 def test_the_holdout_is_a_fifth_and_depends_only_on_the_key(spark):
     rows = spark.range(20_000).withColumn("split", splits.holdout_split("id"))
     assert rows.where(splits.in_split(splits.TEST)).count() == pytest.approx(4000, abs=230)
