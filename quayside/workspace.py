@@ -1,14 +1,14 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import folders
+from quayside.session import session_settings
 
 _CHOOSING_FOLDER = threading.Lock()
 
@@ -17,23 +17,19 @@ _staged_folders: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
-
-    Where that is unset, a session on a single machine falls back to a temporary folder. A cluster has
-    no folder that could be guessed, so there it is an error.
-    """
+    """This application's folder under ``spark.checkpoint.dir``, or under the warehouse where that is unset."""
     context = spark.sparkContext
     with _CHOOSING_FOLDER:
         if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            context.setCheckpointDir(configured or _single_machine_folder(context.master))
+            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _warehouse_scratch(spark))
         return context.getCheckpointDir()
 
 
-def _single_machine_folder(master: str) -> str:
-    if not master.startswith("local"):
+def _warehouse_scratch(spark: SparkSession) -> str:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return tempfile.mkdtemp(prefix="quayside-")
+    return f"{warehouse}/quayside-scratch"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -70,6 +66,14 @@ def discarding_staged(spark: SparkSession) -> Iterator[None]:
             folders.remove(spark, _staged_folders.pop())
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, Spark drops the shuffle files of a query when it ends, not at some later garbage collection.
+
+    Meant for steps that stage their result, after which nothing can need those files again.
+    """
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a result on the executors for the length of a block. Lost blocks are recomputed."""

@@ -1,8 +1,6 @@
 """Building small tables by hand. Each factory gives an ordinary row, changed by its keyword arguments."""
 
 import itertools
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -149,19 +147,3 @@ def by_key(df: DataFrame, key: str) -> dict[Any, Any]:
     rows = df.collect()
     assert len({row[key] for row in rows}) == len(rows)
     return {row[key]: row for row in rows}
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change properties of the session for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

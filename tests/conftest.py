@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quayside.schemas import SCHEMAS
-from quayside.session import build_session
+from quayside.session import build_session, session_settings
 from tests.awkward import awkward_tables
-from tests.building import LIKE_A_CLUSTER, session_settings, write_tables
+from tests.building import LIKE_A_CLUSTER, write_tables
 
 
 @pytest.fixture(scope="session")

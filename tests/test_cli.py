@@ -8,7 +8,8 @@ import pytest
 
 from quayside import cli
 from quayside.plans import catalog, delivery
-from tests.building import frame, session_settings, values
+from quayside.session import session_settings
+from tests.building import frame, values
 
 
 def run(spark, *arguments):

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql.types import StructType
 
 from quayside.plans import loading
+from quayside.session import session_settings
 from quayside.sources.csv_exports import read_export
 from quayside.sources.outputs import Output
 from quayside.sources.tables import Tables
-from tests.building import session_settings, values
+from tests.building import values
 from tests.comparing import assert_same_table
 
 

@@ -7,7 +7,8 @@ from importlib.util import find_spec
 import pytest
 
 from quayside.cli import JOBS
-from tests.building import LIKE_A_CLUSTER, session_settings
+from quayside.session import session_settings
+from tests.building import LIKE_A_CLUSTER
 from tests.comparing import assert_same_table, run_sql
 
 # A job's statement is the constant of its name in the ``_sql`` module beside its own.

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from quayside.ml.stock_features import with_stock_features
 from quayside.operators import stock_history, views
 from quayside.plans import delivery, inventory, suppliers
+from quayside.session import session_settings
 from quayside.sources.tables import Tables
-from tests.building import day, session_settings, shipment, table
+from tests.building import day, shipment, table
 from tests.comparing import assert_same_table
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
