@@ -18,14 +18,21 @@ def _separator_kinds(characters: np.ndarray) -> np.ndarray:
     return (kinds + _LINE_END * (characters == "\n")).astype(np.uint8)
 
 
+def _unstretched(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Reduce each run of three or more equal characters, other than spaces, to one."""
+    triples = np.flatnonzero((codes[:-2] == codes[1:-1]) & (codes[:-2] == codes[2:]) & (codes[:-2] != ord(" ")))
+    surplus = np.union1d(triples + 1, triples + 2)
+    return np.delete(codes, surplus), bounds - np.searchsorted(surplus, bounds)
+
+
 class Sentences:
     """The lower-case ``letters`` and digits of several texts, and the offsets that group them step by step.
 
-    Punctuation within a word is dropped, and a word that is s p e l l e d out is put together again.
+    Punctuation within a word is dropped, a streeetched word shrinks, and one s p e l l e d out is put together.
     """
 
     def __init__(self, texts: pa.Array) -> None:
-        codes, bounds = folded(texts)
+        codes, bounds = _unstretched(*folded(texts))
         is_letter = classify(codes, np.strings.isalnum)
         starts, ends = runs(is_letter)
         separators = classify(codes, _separator_kinds)

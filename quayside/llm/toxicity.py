@@ -2,8 +2,8 @@
 
 The kernel of two sentences is the sum of the subsequence kernel over their pairs of words, so an insult still
 counts with a letter added or doubled. The Nyström landmarks are single words. A sentence's margin is therefore
-the bias plus one term per word, and a task computes that term once for each distinct word. A text is as toxic as
-its worst sentence. ``toxicity_training`` fits the model.
+the bias plus one term per word, and a task computes that term once for each distinct word. A text's score is
+calibrated from the margins of its worst sentences. ``toxicity_training`` fits the model.
 """
 
 from dataclasses import dataclass
@@ -23,30 +23,39 @@ from quayside.llm.string_kernel import Landmarks, SubsequenceKernel
 
 THRESHOLD = 0.5
 
-# A sentence on the SVM's margin gets a score of about 0.95, or 0.05 on the clean side.
-_LOG_ODDS_PER_MARGIN = 3.0
+# A text is judged by this many of its worst sentences. A margin beyond this range adds no further evidence.
+WORST_SENTENCES = 3
+MARGIN_RANGE = (-1.0, 2.0)
+
+# The intercept and the weight of each margin before labels say otherwise: the worst sentence alone decides.
+PLAIN_CALIBRATION = (0.0, 3.0, 0.0, 0.0)
+
 _CACHE_BITS = 21
 _SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted SVM: its landmark words with their coefficients, and its bias."""
+    """A fitted SVM, as landmark words with their coefficients and a bias, and the calibration of its margins."""
 
     kernel: SubsequenceKernel
     landmarks: tuple[str, ...]
     coefficients: tuple[float, ...]
     bias: float
+    calibration: tuple[float, ...] = PLAIN_CALIBRATION
 
-    def margin(self, text: Column | str) -> Column:
-        """The greatest margin among a text's sentences, above 0 if it is toxic. Null or without words, the bias."""
+    def margins(self, text: Column | str) -> Column:
+        """The SVM's greatest margins among a text's sentences, falling. The bias stands in for missing sentences."""
         if not self.landmarks:
-            return F.lit(self.bias)
-        return map_slices(or_empty(text), partial(_Scorer, self), "double", _SLICE_BYTES)
+            return F.lit([self.bias] * WORST_SENTENCES)
+        return map_slices(or_empty(text), partial(_Scorer, self), "array<double>", _SLICE_BYTES)
 
     def score(self, text: Column | str) -> Column:
-        """The margin on a scale from 0 to 1, on which the SVM's boundary is 0.5."""
-        return 1 / (1 + F.exp(-_LOG_ODDS_PER_MARGIN * self.margin(text)))
+        """The probability that a text is toxic: a logistic function of its ``margins``."""
+        (intercept, *weights), (least, greatest) = self.calibration, map(F.lit, MARGIN_RANGE)
+        clipped = F.transform(self.margins(text), lambda margin: F.least(F.greatest(margin, least), greatest))
+        terms = F.zip_with(clipped, F.lit(weights), lambda margin, weight: margin * weight)
+        return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)))
 
 
 class _Scorer:
@@ -74,10 +83,12 @@ class _Scorer:
     def __call__(self, texts: pa.Array) -> pa.Array:
         sentences = Sentences(texts)
         sums = np.add.reduceat(self._terms(sentences), sentences.sentence_bounds[:-1], dtype=np.float64)
-        counts = np.diff(sentences.text_bounds)
-        worst = np.where(counts > 0, -np.inf, 0.0)
-        np.maximum.at(worst, owners_of(counts), sums)
-        return pa.array(worst + self._bias)
+        owners = owners_of(np.diff(sentences.text_bounds))
+        ranks = np.arange(len(sums)) - sentences.text_bounds[owners]
+        counts = ranks < WORST_SENTENCES
+        worst = np.zeros((len(texts), WORST_SENTENCES))
+        worst[owners[counts], ranks[counts]] = sums[np.lexsort((-sums, owners))][counts]
+        return pa.array((worst + self._bias).tolist(), pa.list_(pa.float64()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -2,11 +2,14 @@
 
 Labels come per text, and most sentences of a toxic text are harmless. Every sentence of a clean text is therefore
 a clean example, while a toxic text gives only the sentences with a *cue*, a word that toxic texts use far more
-often than chance allows, or its only sentence. The SVM is fitted on a working set of bounded size. After each
-fit, Spark scores all clean sentences of the sample, and the worst mistakes join that set.
+often than chance allows, or its only sentence. Each also comes in a disguise, with a letter slipped into its cue.
+The SVM is fitted on a working set of bounded size. After each fit, Spark scores all clean sentences of the sample,
+and the worst mistakes join that set. Last, the margins are calibrated against the labels of the whole texts.
 """
 
-from dataclasses import dataclass
+import random
+import string
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import numpy as np
@@ -14,15 +17,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.arithmetic import or_zero
 from quayside.llm.batches import map_slices
 from quayside.llm.columns import or_empty
 from quayside.llm.ragged import offsets_of
 from quayside.llm.sentences import Sentences
 from quayside.llm.string_kernel import Landmarks, SubsequenceKernel, fit_nystroem_svm
-from quayside.llm.toxicity import ToxicityModel
+from quayside.llm.toxicity import MARGIN_RANGE, PLAIN_CALIBRATION, ToxicityModel
 from quayside.operators.shaping import stack
 from quayside.workspace import staged
 
+_CALIBRATION_STEPS = 500
+
 
 @dataclass(frozen=True)
 class Training:
@@ -74,7 +80,8 @@ def find_cues(sentences: DataFrame, training: Training) -> list[str]:
     many texts share nor one repetitive text makes a cue.
     """
     before = F.concat(F.lit([""]), F.slice("words", 1, F.size("words") - 1))
-    uses = sentences.select("sketch", "label", F.inline(F.arrays_zip(F.col("words").alias("word"), before.alias("before"))))
+    in_context = F.inline(F.arrays_zip(F.col("words").alias("word"), before.alias("before")))
+    uses = sentences.select("sketch", "label", in_context)
     distinct_uses = F.least(F.count_distinct("sketch"), F.count_distinct("before"))
     by_label = uses.groupBy("word", "label").agg(distinct_uses.alias("uses"))
     toxic, clean = (F.sum(F.col("uses") * (F.col("label") == label).cast("int")) for label in (1, 0))
@@ -85,7 +92,7 @@ def find_cues(sentences: DataFrame, training: Training) -> list[str]:
         return []
     toxic, clean = F.col("toxic"), F.col("clean")
     share = (toxic + clean) / (all_toxic + all_clean)
-    evidence = toxic * F.log(toxic / (share * all_toxic)) + F.coalesce(clean * F.log(clean / (share * all_clean)), F.lit(0))
+    evidence = toxic * F.log(toxic / (share * all_toxic)) + or_zero(clean * F.log(clean / (share * all_clean)))
     is_cue = (toxic / all_toxic >= training.min_cue_ratio * clean / all_clean) & (evidence >= training.min_cue_evidence)
     return [row.word for row in counts.where(is_cue).orderBy(evidence.desc(), "word").take(training.landmarks // 2)]
 
@@ -106,6 +113,16 @@ def _toxic_examples(sentences: DataFrame, cues: list[str], count: int) -> list[l
     return _first(examples, count, F.col("turn"))
 
 
+def _disguised(sentences: list[list[str]], cues: set[str]) -> list[list[str]]:
+    chance = random.Random(0)
+
+    def with_insertion(word: str) -> str:
+        place = chance.randrange(1, max(len(word), 2))
+        return word[:place] + chance.choice(string.ascii_lowercase + string.digits) + word[place:]
+
+    return [[with_insertion(word) if word in cues else word for word in words] for words in sentences]
+
+
 def _fit(toxic: list[list[str]], clean: list[list[str]], cues: list[str], training: Training) -> ToxicityModel:
     """Choose the landmarks and fit the SVM on one working set."""
     clean_words = sorted(set(chain(*clean)) - set(cues))
@@ -124,6 +141,20 @@ def _fit(toxic: list[list[str]], clean: list[list[str]], cues: list[str], traini
     return ToxicityModel(training.kernel, tuple(landmark_words), tuple(coefficients.tolist()), bias)
 
 
+def _calibrated(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
+    """Platt scaling on the worst margins of each sampled text, with the plain calibration as its prior."""
+    rejoined = F.array_join(F.transform("sentences", lambda words: F.array_join(words, " ")), "\n")
+    labels, margins = zip(*sorted(texts.select("label", model.margins(rejoined)).collect()), strict=True)
+    features = np.column_stack([np.ones(len(labels)), np.clip(margins, *MARGIN_RANGE)])
+    # The curvature of the logistic loss never exceeds this bound, so every step brings the loss down.
+    step = np.linalg.inv(features.T @ features / 4 + np.eye(features.shape[1]))
+    weights = np.array(PLAIN_CALIBRATION)
+    for _ in range(_CALIBRATION_STEPS):
+        errors = 1 / (1 + np.exp(-features @ weights)) - labels
+        weights -= step @ (features.T @ errors + weights - PLAIN_CALIBRATION)
+    return replace(model, calibration=tuple(weights.tolist()))
+
+
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the texts, be they sentences or documents, whose ``doc_id`` has a ``label`` of 1 (toxic) or 0.
 
@@ -131,19 +162,20 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
     sets the toxic texts apart, as when there are none, the model finds every text clean. The result does not
     depend on the order or partitioning of the rows.
     """
-    texts = _sample_texts(docs, labels, training.texts_per_label)
+    texts = staged(_sample_texts(docs, labels, training.texts_per_label), "toxicity-sample")
     is_whole_text = (F.size("sentences") == 1).alias("is_whole_text")
-    sentences = staged(texts.select("sketch", "label", is_whole_text, F.explode("sentences").alias("words")), "sentences")
+    sentences = texts.select("sketch", "label", is_whole_text, F.explode("sentences").alias("words"))
     cues = find_cues(sentences, training)
     if not cues:
         return ToxicityModel(training.kernel, landmarks=(), coefficients=(), bias=-1.0)
 
     clean_sentences = sentences.where(F.col("label") == 0).select("words").distinct()
-    toxic = _toxic_examples(sentences, cues, training.sentences_per_label)
+    toxic = _toxic_examples(sentences, cues, training.sentences_per_label // 2)
+    toxic += _disguised(toxic, set(cues))
     clean = _first(clean_sentences, training.sentences_per_label)
     model = _fit(toxic, clean, cues, training)
     for _ in range(training.rounds - 1):
-        scored = clean_sentences.withColumn("margin", model.margin(F.array_join("words", " ")))
+        scored = clean_sentences.withColumn("margin", model.margins(F.array_join("words", " "))[0])
         clean += _first(scored, training.sentences_per_label // 2, F.desc("margin"))
         model = _fit(toxic, clean, cues, training)
-    return model
+    return _calibrated(model, texts)
