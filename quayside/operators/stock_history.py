@@ -1,7 +1,7 @@
 """Stock over time: daily readings, stockout streaks, recent trends and how long stock will last.
 
-``readings`` is the result of ``daily_readings``: one row per series and day, already partitioned by
-series, so the windows and groups that follow need no further shuffle.
+``readings`` is the result of ``daily_readings``: one row per series and day. However many rows a series
+had, a window over its readings therefore holds no more than its days.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -15,11 +15,6 @@ from quayside.operators.shaping import newest_per_key
 from quayside.operators.views import with_series_context
 from quayside.workspace import checkpointed
 
-# A series with more rows than this is mostly repeats and recounts. The list of such series is
-# broadcast, so it holds only the largest. Any others are small beside the table and go the ordinary way.
-CROWDED_SERIES_ROWS = 5_000
-MAX_CROWDED_SERIES = 10_000
-
 # The number of latest readings that make up a series' recent history.
 RECENT_READINGS = 180
 
@@ -39,24 +34,12 @@ def usable_rows(inventory: DataFrame) -> DataFrame:
     return inventory
 
 
-def daily_readings(inventory: DataFrame, crowded_rows: int = CROWDED_SERIES_ROWS) -> DataFrame:
+def daily_readings(inventory: DataFrame) -> DataFrame:
     """One reading per series and day. A recount, which has the greater ``record_id``, replaces the count.
 
-    Ordinary series are shuffled once, by series. Crowded ones would swamp a task that way, so they are
-    first thinned to one row per day, which spreads over days and starts before the shuffle.
+    Each task keeps one row per series and day before the shuffle, and that spreads a series over its days.
     """
-    sizes = inventory.groupBy(SERIES).count().where(F.col("count") > crowded_rows)
-    crowded = F.broadcast(sizes.orderBy(F.desc("count"), *SERIES).limit(MAX_CROWDED_SERIES))
-    rows = usable_rows(inventory)
-    thinned = newest_per_key(rows.join(crowded, SERIES, "left_semi"), [*SERIES, "snapshot_date"], ["record_id"])
-    next_day = F.lead("snapshot_date").over(Window.partitionBy(SERIES).orderBy("snapshot_date", "record_id"))
-    return (
-        rows.join(crowded, SERIES, "left_anti")
-        .unionByName(thinned)
-        .withColumn("recounted", next_day.eqNullSafe(F.col("snapshot_date")))
-        .where(~F.col("recounted"))
-        .select(inventory.columns)
-    )
+    return newest_per_key(usable_rows(inventory), [*SERIES, "snapshot_date"], ["record_id"])
 
 
 def latest_readings(inventory: DataFrame) -> DataFrame:

@@ -1,13 +1,10 @@
 """Jobs that report on delivery performance."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.operators import delivery, transport
-from quayside.operators.shaping import without_copies
 from quayside.plans.inputs import Inputs
 from quayside.sources.outputs import Output
-from quayside.workspace import checkpointed
 
 
 def quarterly_otd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,17 +71,7 @@ def carrier_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worst_delays(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The longest delays of any date, with their context and estimated cost.
-
-    Only the rows with the few greatest numbers of days are joined at first. Should too many of them
-    have an unknown reference to fill the list, all rows are.
-    """
+    """The longest delays of any date, with their context and estimated cost."""
     inputs = Inputs(spark, data_dir)
     unused = ("quantity_units", "freight_cost_usd", "planned_transit_days", "actual_transit_days", "status")
-    delayed = inputs["shipments"].where("is_delayed").drop(*unused)
-    enriched = inputs.enrich(without_copies(delayed, "shipment_id"))
-
-    longest = delayed.select("delay_days").distinct().orderBy(F.desc("delay_days")).limit(2 * top)
-    (cutoff,) = longest.agg(F.min("delay_days")).first()
-    worst = checkpointed(transport.worst_delays(enriched.where(F.col("delay_days") >= cutoff), top))
-    return worst if worst.count() == top else transport.worst_delays(enriched, top)
+    return transport.worst_delays(inputs.enrich_once(inputs["shipments"].where("is_delayed").drop(*unused)), top)

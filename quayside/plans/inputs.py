@@ -41,6 +41,10 @@ class Inputs(Tables):
         """Join shipments to their supplier, product and hubs, dropping those with an unknown one."""
         return views.with_shipment_context(shipments, self["suppliers"], self["products"], self["warehouses"])
 
+    def enrich_once(self, shipments: DataFrame) -> DataFrame:
+        """As ``enrich``, with one row for each set of repeated ones."""
+        return self.enrich(without_copies(shipments, "shipment_id"))
+
     def enriched_shipments(self) -> DataFrame:
         """The enriched shipment rows of the period. A repeated row counts each time."""
         return self.enrich(self.shipments_in_period())
@@ -52,7 +56,7 @@ class Inputs(Tables):
     def unique_shipments(self, *columns: str) -> DataFrame:
         """The enriched shipments of the period, each once, with only their keys and these own columns."""
         narrow = self.shipments_in_period().select(*SHIPMENT_KEYS, *columns)
-        return self.enrich(without_copies(narrow, "shipment_id"))
+        return self.enrich_once(narrow)
 
     def routed_shipments(self) -> DataFrame:
         """As ``enriched_shipments`` without the supplier, for reports that join it after they aggregate."""
