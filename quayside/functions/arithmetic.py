@@ -87,6 +87,11 @@ def in_millions(amount: Column | str) -> Column:
     return F.round(as_column(amount) / MILLION, 2)
 
 
+def varies(value: Column | str) -> Column:
+    """An aggregate: the values are not all equal. Their variance cannot tell, as merging tasks leaves it some noise."""
+    return F.min(value) < F.max(value)
+
+
 def money_sum(amount: Column | str) -> Column:
     """Sum amounts so that the total does not depend on partitioning; null if there are none.
 

@@ -1,4 +1,4 @@
-"""Pairwise correlation of columns that have nulls, in one pass."""
+"""Pairwise correlation of columns that have nulls."""
 
 from collections.abc import Sequence
 
@@ -13,14 +13,21 @@ def product_sums(columns: Sequence[str]) -> Column:
     return F.array(*[F.array(*[F.sum(F.col(min(a, b)) * F.col(max(a, b))) for b in columns]) for a in columns])
 
 
-def correlation_matrix(numbers: DataFrame) -> DataFrame:
+def _centred(numbers: DataFrame, like: DataFrame) -> DataFrame:
+    medians = like.agg(*[F.percentile_approx(name, 0.5, 20).alias(name) for name in like.columns]).first()
+    return numbers.withColumns({name: F.col(name) - (median or 0) for name, median in medians.asDict().items()})
+
+
+def correlation_matrix(numbers: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Pearson's correlation of every ordered pair of double columns, over the rows where both are filled.
 
     It is null where a side is constant. A ``corr`` for each pair would need too many buffers for
     generated code, and fails on a constant side. Instead rows are grouped by which columns they fill,
     each group keeps plain sums, and a pair adds up the groups that fill both of its columns. Plain sums
-    lose precision if a column's spread is tiny beside its mean, so centre such a column first.
+    would lose a spread that is tiny beside the mean, so each column of ``like``, by default all of
+    ``numbers``, is first shifted by a rough median taken there.
     """
+    numbers = _centred(numbers, numbers if like is None else like)
     names = numbers.columns
     filled = add_up(F.isnotnull(name).cast("long") * 2**bit for bit, name in enumerate(names))
     groups = numbers.groupBy(filled).agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import dates, stock
 from quayside.functions import shipments as measure
-from quayside.functions.arithmetic import or_false, percent
+from quayside.functions.arithmetic import or_false, percent, varies
 from quayside.functions.bands import label_above, look_up
 from quayside.functions.statistics import student_t_p_value
 from quayside.operators.correlation import correlation_matrix
@@ -152,7 +152,7 @@ def disruption_stockout_ttest(monthly_health: DataFrame, significance: float = 0
         moments += [
             F.count(rate).cast("int").alias(f"{group}_months"),
             F.avg(rate).alias(f"{group}_mean_pct"),
-            (F.var_pop(rate) * F.count(rate)).alias(f"{group}_squares"),
+            F.when(varies(rate), F.var_pop(rate) * F.count(rate)).otherwise(0.0).alias(f"{group}_squares"),
         ]
     disrupted, normal = F.col("disruption_months"), F.col("normal_months")
     degrees = disrupted + normal - 2
@@ -167,20 +167,22 @@ def disruption_stockout_ttest(monthly_health: DataFrame, significance: float = 0
     )
 
 
-def delay_correlations(enriched: DataFrame) -> DataFrame:
-    """Correlations among nine numeric traits of a shipment. ``driver_rank`` orders those with ``is_delayed``."""
+def delay_correlations(enriched: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Correlations among nine numeric traits of a shipment. ``driver_rank`` orders those with ``is_delayed``.
+
+    The amounts are centred on their medians in ``like``, shipments that are cheaper to read than ``enriched``.
+    """
+    amounts = ("delay_days", "shipment_value_usd", "freight_cost_usd", "quantity_units")
     traits = {
         "is_delayed": F.col("is_delayed"),
-        "delay_days": F.col("delay_days"),
-        "shipment_value_usd": F.col("shipment_value_usd"),
-        "freight_cost_usd": F.col("freight_cost_usd"),
-        "quantity_units": F.col("quantity_units"),
+        **{name: F.col(name) for name in amounts},
         "mode_encoded": look_up("transport_mode", MODE_NUMBERS),
         "tier_encoded": measure.tier_number(),
         "is_disruption": measure.has_cause(),
         "is_critical": F.col("is_critical"),
     }
-    matrix = correlation_matrix(enriched.select([trait.cast("double").alias(name) for name, trait in traits.items()]))
+    numbers = enriched.select([trait.cast("double").alias(name) for name, trait in traits.items()])
+    matrix = correlation_matrix(numbers, like=(enriched if like is None else like).select(*amounts))
     is_ranked = (
         (F.col("feature_a") == "is_delayed") & (F.col("feature_b") != "is_delayed") & F.col("correlation").isNotNull()
     )

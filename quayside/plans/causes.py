@@ -43,7 +43,8 @@ def delay_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among nine shipment traits, ranked by how closely each goes with delay."""
-    return root_cause.delay_correlations(Inputs(spark, data_dir).enriched_shipments())
+    inputs = Inputs(spark, data_dir)
+    return root_cause.delay_correlations(inputs.enriched_shipments(), like=inputs.shipments_in_period())
 
 
 def monthly_inventory_health(spark: SparkSession, data_dir: str) -> DataFrame:
