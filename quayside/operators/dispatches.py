@@ -7,6 +7,7 @@ from quayside.functions.arithmetic import round_decimal
 from quayside.functions.bands import first_match
 from quayside.functions.shipments import DELIVERED, has_status
 from quayside.operators import quality
+from quayside.operators.joining import join_lookup
 
 # The outcome of a record that passes every check.
 LOADED = "loaded"
@@ -19,7 +20,7 @@ def derive_shipment_fields(dispatches: DataFrame, products: DataFrame) -> DataFr
     """
     costs = products.select("product_id", "unit_cost_usd", F.lit(True).alias("known_product"))
     actual_days = F.when(has_status(DELIVERED), F.col("elapsed_days"))
-    return dispatches.join(costs, "product_id", "left").select(
+    return join_lookup(dispatches, costs, "product_id", "shipment_id", "left").select(
         *dispatches.columns,
         round_decimal(F.col("quantity_units") * F.col("unit_cost_usd"), 2).alias("shipment_value_usd"),
         F.date_add("ship_date", F.col("planned_transit_days")).alias("planned_delivery_date"),
@@ -34,9 +35,9 @@ def with_outcome(derived: DataFrame, shipments: DataFrame, suppliers: DataFrame)
     """Add ``outcome``: the name of the first check that a derived record fails, or ``LOADED``."""
     # Where the batch is small enough to broadcast, Spark applies this semi join before it shuffles the ids.
     taken = shipments.select("shipment_id").distinct().join(derived, "shipment_id", "left_semi")
-    checked = derived.join(taken.withColumn("id_taken", F.lit(True)), "shipment_id", "left").join(
-        suppliers.select("supplier_id", F.lit(True).alias("known_supplier")), "supplier_id", "left"
-    )
+    marked = derived.join(taken.withColumn("id_taken", F.lit(True)), "shipment_id", "left")
+    known = suppliers.select("supplier_id", F.lit(True).alias("known_supplier"))
+    checked = join_lookup(marked, known, "supplier_id", "shipment_id", "left", among=derived)
     failures = {
         "unique_id": F.col("id_taken"),
         "delay_not_negative": quality.has_bad_delay(),

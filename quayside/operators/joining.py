@@ -14,7 +14,7 @@ def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     key: str,
-    spread_by: Column | str,
+    spread_by: Column | str | None,
     how: str = "inner",
     among: DataFrame | None = None,
 ) -> DataFrame:
@@ -23,9 +23,10 @@ def join_lookup(
     A lookup table within the broadcast threshold needs no shuffle. For a larger one the keys are counted,
     in ``among`` if that is a cheaper source of about the same rows. A key with more than half a shuffle
     partition's share is cut into parts of that size by a hash of ``spread_by``, and its lookup rows are
-    repeated for each part. Null keys are spread in the same way.
+    repeated for each part. Null keys are spread in the same way. Rows that were already reduced to a few per
+    key need none of this, and pass None for ``spread_by``.
     """
-    if fits_broadcast(lookup):
+    if spread_by is None or fits_broadcast(lookup):
         return rows.join(lookup, key, how)
 
     counted = rows if among is None else among

@@ -1,7 +1,8 @@
 """Facts joined to their dimensions. All joins are inner, so rows with an unknown reference drop out.
 
-No join is hinted. Spark broadcasts a dimension while its measured size allows, and beyond that
-shuffles it and splits the partitions of hot keys.
+Spark broadcasts a dimension while its size allows. Beyond that, the facts of a hot product or supplier are
+spread over many tasks by their ``row_id``; see ``joining.join_lookup``, also for ``among``. Rows that were
+already reduced need no ``row_id``.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from quayside.functions import dates, stock
 from quayside.functions.arithmetic import round_decimal
 from quayside.functions.bands import label_from
 from quayside.functions.shipments import route
+from quayside.operators.joining import join_lookup
 
 # The days of delay from which each level applies.
 DELAY_LEVELS = {"HIGH": 15, "MEDIUM": 5, "LOW": 1}
@@ -29,29 +31,41 @@ def with_hubs(shipments: DataFrame, warehouses: DataFrame) -> DataFrame:
     return shipments
 
 
-def with_product(rows: DataFrame, products: DataFrame) -> DataFrame:
+def with_product(
+    rows: DataFrame, products: DataFrame, row_id: str | None = None, among: DataFrame | None = None
+) -> DataFrame:
     """Add the product's columns. Its thresholds become ``prod_reorder_point`` and ``prod_optimal``."""
     renamed = {"reorder_point": "prod_reorder_point", "optimal_stock_level": "prod_optimal"}
-    return rows.join(products.withColumnsRenamed(renamed), "product_id")
+    return join_lookup(rows, products.withColumnsRenamed(renamed), "product_id", row_id, among=among)
 
 
-def with_supplier(rows: DataFrame, suppliers: DataFrame) -> DataFrame:
+def with_supplier(
+    rows: DataFrame, suppliers: DataFrame, row_id: str | None = None, among: DataFrame | None = None
+) -> DataFrame:
     """Add the supplier's columns. Its tier, region and country are prefixed with ``supplier_``."""
     renamed = {name: f"supplier_{name}" for name in ("tier", "region", "country")}
-    return rows.join(suppliers.withColumnsRenamed(renamed), "supplier_id")
+    return join_lookup(rows, suppliers.withColumnsRenamed(renamed), "supplier_id", row_id, among=among)
 
 
 def with_shipment_context(
-    shipments: DataFrame, suppliers: DataFrame, products: DataFrame, warehouses: DataFrame
+    shipments: DataFrame,
+    suppliers: DataFrame,
+    products: DataFrame,
+    warehouses: DataFrame,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Shipments with their hubs, product and supplier: the ``enriched`` input of many reports."""
-    return with_supplier(with_product(with_hubs(shipments, warehouses), products), suppliers)
+    among = shipments if among is None else among
+    routed = with_product(with_hubs(shipments, warehouses), products, "shipment_id", among)
+    return with_supplier(routed, suppliers, "shipment_id", among)
 
 
-def with_series_context(rows: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
+def with_series_context(
+    rows: DataFrame, products: DataFrame, warehouses: DataFrame, row_id: str | None = None
+) -> DataFrame:
     """Add the product, and the name and region of the warehouse, to rows that belong to a stock series."""
     hubs = warehouses.select("warehouse_id", "warehouse_name", "region")
-    return with_product(rows.join(hubs, "warehouse_id"), products)
+    return with_product(rows.join(hubs, "warehouse_id"), products, row_id, among=rows)
 
 
 def shipment_view(enriched: DataFrame) -> DataFrame:
@@ -105,7 +119,7 @@ def classify_stock(inventory: DataFrame) -> DataFrame:
 
 def inventory_view(inventory: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Every inventory row, repeats and recounts included, with its context and its stock health."""
-    rows = with_series_context(inventory, products, warehouses).select(
+    rows = with_series_context(inventory, products, warehouses, "record_id").select(
         *inventory.columns,
         "product_name",
         "category",

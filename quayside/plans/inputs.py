@@ -43,7 +43,8 @@ class Inputs(Tables):
 
     def enrich_once(self, shipments: DataFrame) -> DataFrame:
         """As ``enrich``, with one row for each set of repeated ones."""
-        return self.enrich(without_copies(shipments, "shipment_id"))
+        dimensions = (self[name] for name in ("suppliers", "products", "warehouses"))
+        return views.with_shipment_context(without_copies(shipments, "shipment_id"), *dimensions, among=shipments)
 
     def enriched_shipments(self) -> DataFrame:
         """The enriched shipment rows of the period. A repeated row counts each time."""
@@ -60,7 +61,9 @@ class Inputs(Tables):
 
     def routed_shipments(self) -> DataFrame:
         """As ``enriched_shipments`` without the supplier, for reports that join it after they aggregate."""
-        return views.with_product(views.with_hubs(self.shipments_in_period(), self["warehouses"]), self["products"])
+        shipments = self.shipments_in_period()
+        routed = views.with_hubs(shipments, self["warehouses"])
+        return views.with_product(routed, self["products"], "shipment_id", among=shipments)
 
     def readings(self) -> DataFrame:
         """One stock reading per series and day, known series or not."""

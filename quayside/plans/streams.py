@@ -87,5 +87,9 @@ def stream_delay_scoring(
     inputs, output = Inputs(spark, data_dir), Output.of(spark, output_dir, "stream_delay_scoring")
     updates = inputs.stream("shipment_updates", files_per_batch).where(inputs.settings.period.holds("ship_date"))
     versions = without_copies(updates.select("update_id", *SHIPMENT_KEYS, *SOURCE_COLUMNS), "update_id")
-    scores = alerts.scored_versions(inputs.enrich(versions), saved_classifier(inputs, output_dir))
-    return append_rows(scores, output.folder, {"alerts": F.col("risk_level") == "CRITICAL"}, interval).result()
+    classifier = saved_classifier(inputs, output_dir)
+
+    def score(batch: DataFrame) -> DataFrame:
+        return alerts.scored_versions(inputs.enrich(batch), classifier)
+
+    return append_rows(versions, output.folder, {"alerts": F.col("risk_level") == "CRITICAL"}, interval, score).result()

@@ -4,6 +4,7 @@ Each keeps its table and the stream's progress under one folder. Starting again
 resumes where the stream stopped.
 """
 
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,9 +14,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside import folders
 from quayside.operators.shaping import no_rows
+from quayside.session import session_settings
+from quayside.sources.outputs import write_table
 from quayside.sources.snapshots import SnapshotTable
 from quayside.workspace import cached
 
+# The streams remember every id they have seen, which does not fit on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -35,7 +48,9 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/progress")
-    return writer.foreachBatch(write).trigger(**trigger).start()
+    # A query takes its own copy of the session's settings when it starts.
+    with _STARTING, session_settings(stream.sparkSession, STATE_ON_DISK):
+        return writer.foreachBatch(write).trigger(**trigger).start()
 
 
 def keep_current(
@@ -57,23 +72,29 @@ def keep_current(
 
 
 def append_rows(
-    rows: DataFrame, folder: str, extracts: Mapping[str, Column] | None = None, interval: str | None = None
+    rows: DataFrame,
+    folder: str,
+    extracts: Mapping[str, Column] | None = None,
+    interval: str | None = None,
+    complete: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> LiveTable:
     """Append a stream to ``<folder>/table``, and the rows that meet each condition to ``<folder>/<name>``.
 
-    Every batch has a partition of its own, which a repeat of the batch replaces.
+    ``complete`` turns each batch into the rows to store. It runs as a batch job, so it can do what a stream
+    cannot, such as count the keys of a join. Every batch has a partition of its own, which a repeat replaces.
     """
     spark, table = rows.sparkSession, f"{folder}/table"
-    targets = {"table": F.lit(True), **(extracts or {})}
+    schema = complete(no_rows(spark, rows.schema)).schema
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            for name, condition in targets.items():
-                batch.where(condition).write.mode("overwrite").parquet(f"{folder}/{name}/batch={batch_id}")
+            stored = write_table(complete(batch), f"{table}/batch={batch_id}")
+        for name, condition in (extracts or {}).items():
+            write_table(stored.where(condition), f"{folder}/{name}/batch={batch_id}")
 
     def read() -> DataFrame:
         if not folders.exists(spark, table):
-            return no_rows(spark, rows.schema)
-        return spark.read.schema(rows.schema).parquet(table).drop("batch")
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).parquet(table).drop("batch")
 
     return LiveTable(_start(rows, "append", write, folder, interval), read)
