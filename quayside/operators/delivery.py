@@ -1,19 +1,36 @@
 """On-time delivery (OTD) and delay over time, and the network's headline figures.
 
-Each report is one aggregation of the shipments. Windows run afterwards, over months or quarters.
+Each report is one aggregation of the shipments. Windows run afterwards, over months or quarters. The reports
+against the target and the KPI cards also take ``totals`` in place of shipments.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions import dates
 from quayside.functions import shipments as measure
 from quayside.functions.arithmetic import MILLION, in_millions, money_sum, or_zero, percent
-from quayside.functions.shipments import CANCELLED, DELIVERED, IN_TRANSIT, OTD_TARGET_PCT, has_status
+from quayside.functions.shipments import CANCELLED, DELIVERED, OTD_TARGET_PCT, has_status
+from quayside.operators.totals import added_up, totals
 
 # Stands for "no filter" in a table that covers every filter choice.
 ALL = "(all)"
 
+_CARD_TOTALS = (
+    "rows",
+    "delivered",
+    "on_time",
+    "cancelled",
+    "alerts",
+    "with_cause",
+    "days_lost",
+    "timed_delays",
+    "value",
+    "late_value",
+)
+
 
 def _change(column: str, period: str) -> Column:
     return F.round(F.col(column) - F.lag(column).over(Window.orderBy(period)), 1)
@@ -52,13 +69,9 @@ def quarterly_otd(shipments: DataFrame) -> DataFrame:
 def _otd_against_target(shipments: DataFrame, unit: str, target_pct: float) -> DataFrame:
     """Deliveries per ``unit`` (month or quarter), which is also the column that holds its first day."""
     return (
-        shipments.where(has_status(DELIVERED))
-        .groupBy(F.trunc("ship_date", unit).alias(unit))
-        .agg(
-            F.count("*").alias("total"),
-            measure.on_time_count().alias("on_time"),
-            measure.value_at_risk().alias("value_at_risk_usd"),
-        )
+        totals(shipments, [F.trunc("ship_date", unit).alias(unit)], "delivered", "on_time", "late_delivered_value")
+        .where(F.col("delivered") > 0)
+        .withColumnsRenamed({"delivered": "total", "late_delivered_value": "value_at_risk_usd"})
         .withColumn("otd_rate_pct", percent("on_time", "total"))
         .withColumn("target_met", F.col("otd_rate_pct") >= target_pct)
     )
@@ -124,14 +137,15 @@ def monthly_delay_trend(shipments: DataFrame) -> DataFrame:
 
 def year_over_year(shipments: DataFrame, first: int, second: int) -> DataFrame:
     """One row that sets the OTD rate, mean delay and freight spend of two years side by side."""
+    one, other = (dates.Period(date(year, 1, 1), date(year, 12, 31)).holds("ship_date") for year in (first, second))
     years = (
-        shipments.groupBy(F.year("ship_date").alias("year"))
+        shipments.where(one | other)
+        .groupBy(F.year("ship_date").alias("year"))
         .agg(
             F.round(measure.otd_rate_pct(), 1).alias("otd"),
             F.round(measure.avg_delay_days(), 1).alias("avg_delay"),
             in_millions(money_sum("freight_cost_usd")).alias("freight_m"),
         )
-        .where(F.col("year").isin(first, second))
     )
 
     def of_year(name: str, year: int) -> Column:
@@ -164,22 +178,6 @@ def executive_scorecard(shipments: DataFrame) -> DataFrame:
     )
 
 
-def _card_totals() -> dict[str, Column]:
-    """The additive totals behind the KPI cards, which can be rolled up without a second scan."""
-    return {
-        "rows": F.count("*"),
-        "delivered": F.count_if(has_status(DELIVERED)),
-        "on_time": F.count_if(has_status(DELIVERED) & ~F.col("is_delayed")),
-        "days_lost": F.sum(measure.when_delayed("delay_days")),
-        "timed_delays": F.count(measure.when_delayed("delay_days")),
-        "value": measure.total_value(),
-        "late_value": measure.value_at_risk(),
-        "cancelled": F.count_if(has_status(CANCELLED)),
-        "with_cause": F.count_if(measure.has_cause()),
-        "alerts": F.count_if(has_status(IN_TRANSIT) & F.col("is_delayed")),
-    }
-
-
 def _cards(target_pct: float) -> list[Column]:
     otd_rate = or_zero(F.bround(percent("on_time", "delivered"), 1))
     return [
@@ -198,19 +196,16 @@ def _cards(target_pct: float) -> list[Column]:
 
 def executive_kpis(shipments: DataFrame, target_pct: float = OTD_TARGET_PCT) -> DataFrame:
     """The headline KPI cards as one row. Rates and means of nothing show as 0."""
-    totals = shipments.agg(*[total.alias(name) for name, total in _card_totals().items()])
-    return totals.select(_cards(target_pct))
+    return totals(shipments, [], *_CARD_TOTALS).select(_cards(target_pct))
 
 
 def executive_kpis_by_choice(enriched: DataFrame, target_pct: float = OTD_TARGET_PCT) -> DataFrame:
     """The KPI cards for each year and origin region, and for ``ALL`` of either or both."""
     choices = ["year", "origin_region"]
-    totals = _card_totals()
     return (
-        enriched.groupBy(F.year("ship_date").alias("year"), "origin_region")
-        .agg(*[total.alias(name) for name, total in totals.items()])
+        totals(enriched, [F.year("ship_date").alias("year"), "origin_region"], *_CARD_TOTALS)
         .cube(*choices)
-        .agg(*[F.sum(name).alias(name) for name in totals])
+        .agg(*map(added_up, _CARD_TOTALS))
         .select(
             *[F.coalesce(F.col(name).cast("string"), F.lit(ALL)).alias(name) for name in choices],
             *_cards(target_pct),

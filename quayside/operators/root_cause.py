@@ -1,4 +1,7 @@
-"""Why shipments are late and stock runs out: causes, seasons, correlations and a significance test."""
+"""Why shipments are late and stock runs out: causes, seasons, correlations and a significance test.
+
+Except for the correlations, the reports on shipments also take their ``totals``.
+"""
 
 from datetime import date
 
@@ -14,6 +17,7 @@ from quayside.operators.correlation import correlation_matrix
 from quayside.operators.disruptions import events_by_start_month
 from quayside.operators.ordering import with_running_totals
 from quayside.operators.shaping import full_grid
+from quayside.operators.totals import totals
 
 # What each report calls a shipment without a recorded cause.
 NO_EXTERNAL_CAUSE = "No External Cause"
@@ -28,37 +32,33 @@ MODE_NUMBERS = {"Air Freight": 1, "Road": 2, "Rail": 3, "Multimodal": 4, "Ocean
 
 def monthly_volume_delay(shipments: DataFrame, events: DataFrame) -> DataFrame:
     """Volume and delay rate per month, beside the events that began in it."""
-    figures = {
-        "total_shipments": F.count("*"),
-        "delayed_count": measure.delayed_count(),
-        "delay_rate_pct": measure.delay_rate_pct(),
-        "avg_positive_delay_days": measure.avg_positive_delay_days(),
-    }
-    return (
-        shipments.groupBy(F.trunc("ship_date", "month").alias("month"))
-        .agg(*[figure.alias(name) for name, figure in figures.items()])
-        .join(events_by_start_month(events), "month", "left")
-        .select(dates.year_month("month").alias("year_month"), *figures, "events_started")
+    month = F.trunc("ship_date", "month").alias("month")
+    months = totals(shipments, [month], "rows", "delayed", "positive_days", "positive_delays")
+    return months.join(events_by_start_month(events), "month", "left").select(
+        dates.year_month("month").alias("year_month"),
+        F.col("rows").alias("total_shipments"),
+        F.col("delayed").alias("delayed_count"),
+        percent("delayed", "rows").alias("delay_rate_pct"),
+        F.try_divide("positive_days", "positive_delays").alias("avg_positive_delay_days"),
+        "events_started",
     )
 
 
 def tier_region_heatmap(enriched: DataFrame) -> DataFrame:
     """Delay rate for each supplier tier and origin region. Empty cells have a null rate."""
-    cells = (
-        enriched.where(F.col("supplier_tier").isNotNull())
-        .groupBy("supplier_tier", "origin_region")
-        .agg(F.count("*").alias("total_shipments"), measure.delay_rate_pct().alias("delay_rate_pct"))
+    cell = ["supplier_tier", "origin_region"]
+    cells = totals(enriched.where(F.col("supplier_tier").isNotNull()), cell, "rows", "delayed").select(
+        *cell, F.col("rows").alias("total_shipments"), percent("delayed", "rows").alias("delay_rate_pct")
     )
     return full_grid(cells, "supplier_tier", "origin_region").fillna(0, subset="total_shipments")
 
 
 def delay_severity_by_cause(shipments: DataFrame) -> DataFrame:
     """How long delays last under each cause. The exact median comes from row counts per number of days."""
-    days, late_days, rows = F.col("delay_days"), measure.positive_delay(), F.col("count")
+    days, late_days, rows = F.col("delay_days"), measure.positive_delay(), F.col("rows")
     cause = F.coalesce("disruption_cause", F.lit(NO_EXTERNAL_CAUSE)).alias("cause")
     return (
-        shipments.groupBy(cause, days)
-        .count()
+        totals(shipments, [cause, days], "rows")
         .groupBy("cause")
         .agg(
             (F.sum(days * rows) / F.sum(F.when(days.isNotNull(), rows))).alias("mean_delay_all"),
@@ -80,15 +80,14 @@ def delay_pareto(shipments: DataFrame, vital_pct: float = 80.0) -> DataFrame:
 
     Causes are free text and so have no bound in number; their running total is distributed.
     """
-    causes = (
-        shipments.where(F.col("delay_days") > 0)
-        .groupBy(F.coalesce("disruption_cause", F.lit(UNKNOWN_CAUSE)).alias("cause_label"))
-        .agg(
-            F.sum("delay_days").alias("total_delay_days"),
-            F.count("*").alias("shipment_count"),
-            F.avg("delay_days").alias("avg_delay"),
-            measure.total_value().alias("value_impacted"),
-        )
+    label = F.coalesce("disruption_cause", F.lit(UNKNOWN_CAUSE)).alias("cause_label")
+    late = totals(shipments.where(F.col("delay_days") > 0), [label], "rows", "positive_days", "value")
+    causes = late.select(
+        "cause_label",
+        F.col("positive_days").alias("total_delay_days"),
+        F.col("rows").alias("shipment_count"),
+        (F.col("positive_days") / F.col("rows")).alias("avg_delay"),
+        F.col("value").alias("value_impacted"),
     )
     return (
         with_running_totals(causes, _worst_cause_first(), {"days": F.col("total_delay_days")})
@@ -100,11 +99,11 @@ def delay_pareto(shipments: DataFrame, vital_pct: float = 80.0) -> DataFrame:
 def analysis_summary(shipments: DataFrame, pareto: DataFrame, analysis_date: date) -> DataFrame:
     """One record with the volume, punctuality, mean delay and the leading cause of the ``delay_pareto``."""
     top_cause = pareto.orderBy(_worst_cause_first()).limit(1).select("cause_label")
-    return shipments.agg(
+    return totals(shipments, [], "rows", "delivered", "on_time", "days_lost", "timed_delays").select(
         F.lit(analysis_date).alias("analysis_date"),
-        F.count("*").alias("total_shipments"),
-        measure.otd_rate_pct().alias("overall_otd_rate_pct"),
-        measure.avg_delay_days().alias("avg_delay_days"),
+        F.col("rows").alias("total_shipments"),
+        percent("on_time", "delivered").alias("overall_otd_rate_pct"),
+        F.try_divide("days_lost", "timed_delays").alias("avg_delay_days"),
     ).withColumn("top_cause", top_cause.scalar())
 
 
@@ -124,7 +123,7 @@ def monthly_stock_totals(inventory: DataFrame) -> DataFrame:
     )
 
 
-def monthly_inventory_health(totals: DataFrame, events: DataFrame) -> DataFrame:
+def monthly_inventory_health(series_months: DataFrame, events: DataFrame) -> DataFrame:
     """Stockout and overstock rates per month from ``monthly_stock_totals``, marked where an event began."""
     figures = {
         "row_count": F.sum("rows"),
@@ -133,7 +132,7 @@ def monthly_inventory_health(totals: DataFrame, events: DataFrame) -> DataFrame:
         "avg_stock_pct": F.try_divide(F.sum("fill_pct_sum"), F.sum("fill_pct_rows")),
     }
     return (
-        totals.groupBy("month")
+        series_months.groupBy("month")
         .agg(*[figure.alias(name) for name, figure in figures.items()])
         .join(events_by_start_month(events), "month", "left")
         .select(

@@ -1,4 +1,7 @@
-"""Where delays happen: by transport mode, lane and carrier, and the worst single cases."""
+"""Where delays happen: by transport mode, lane and carrier, and the worst single cases.
+
+The cost trade-off and the heatmap also take ``totals`` in place of shipments.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,6 +10,7 @@ from quayside.functions import shipments as measure
 from quayside.functions.arithmetic import THOUSAND, money_mean, money_sum, or_zero, percent, round_decimal
 from quayside.functions.bands import label_from
 from quayside.operators.shaping import full_grid, with_overall
+from quayside.operators.totals import totals
 from quayside.operators.views import with_hubs
 from quayside.workspace import checkpointed
 
@@ -44,17 +48,15 @@ def mode_delay_ranking(shipments: DataFrame) -> DataFrame:
 
 def mode_cost_tradeoff(shipments: DataFrame) -> DataFrame:
     """Transport modes placed in quadrants, split at the median freight cost and the median delay rate."""
-    modes = (
-        shipments.where(F.col("transport_mode").isNotNull())
-        .groupBy("transport_mode")
-        .agg(
-            F.count("*").alias("total_shipments"),
-            measure.delay_rate_pct().alias("delay_rate_pct"),
-            measure.delay_band(measure.delay_rate_pct()).alias("delay_band"),
-            measure.avg_positive_delay_days().alias("avg_positive_delay_days"),
-            money_mean("freight_cost_usd").alias("avg_freight_cost"),
-            measure.total_value().alias("total_value"),
-        )
+    needed = ("rows", "delayed", "positive_days", "positive_delays", "freight", "freight_rows", "value")
+    modes = totals(shipments.where(F.col("transport_mode").isNotNull()), ["transport_mode"], *needed).select(
+        "transport_mode",
+        F.col("rows").alias("total_shipments"),
+        percent("delayed", "rows").alias("delay_rate_pct"),
+        measure.delay_band(percent("delayed", "rows")).alias("delay_band"),
+        F.try_divide("positive_days", "positive_delays").alias("avg_positive_delay_days"),
+        F.try_divide("freight", "freight_rows").alias("avg_freight_cost"),
+        F.col("value").alias("total_value"),
     )
     all_modes = Window.partitionBy()
     return modes.withColumns(
@@ -97,15 +99,12 @@ def route_risk_matrix(
 
 def region_route_heatmap(enriched: DataFrame, min_shipments: int = MIN_LANE_SHIPMENTS) -> DataFrame:
     """Delay rate of each origin and destination region. Cells with too few shipments show 0."""
-    cells = (
-        enriched.groupBy("origin_region", "destination_region")
-        .agg(F.count("*").alias("rows"), measure.delay_rate_pct().alias("rate"))
-        .where(F.col("rows") >= min_shipments)
-    )
+    lanes = totals(enriched, ["origin_region", "destination_region"], "rows", "delayed")
+    cells = lanes.where(F.col("rows") >= min_shipments)
     return full_grid(cells, "origin_region", "destination_region").select(
         "origin_region",
         "destination_region",
-        or_zero("rate").alias("delay_rate_pct"),
+        or_zero(percent("delayed", "rows")).alias("delay_rate_pct"),
         F.col("rows").isNotNull().alias("has_data"),
     )
 

@@ -62,14 +62,15 @@ def disruption_stockout_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_exploration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publishes delays by month, mode, tier and cause, and returns the monthly table."""
     inputs, output = Inputs(spark, data_dir), Output.of(spark, output_dir, "delay_exploration")
-    with inputs.shared_shipments("transport_mode", "freight_cost_usd", "supplier_tier", "origin_region") as shipments:
-        reports = {
-            "monthly_delays": lambda: root_cause.monthly_volume_delay(shipments, inputs["disruption_events"]),
-            "mode_cost_tradeoff": lambda: transport.mode_cost_tradeoff(shipments),
-            "tier_region_heatmap": lambda: root_cause.tier_region_heatmap(shipments),
-            "delay_severity_by_cause": lambda: root_cause.delay_severity_by_cause(shipments),
-        }
-        return output.write_all(reports)["monthly_delays"]
+    grain = ("transport_mode", "supplier_tier", "origin_region", "disruption_cause", "delay_days")
+    totals = inputs.shipment_totals(*grain)
+    reports = {
+        "monthly_delays": lambda: root_cause.monthly_volume_delay(totals, inputs["disruption_events"]),
+        "mode_cost_tradeoff": lambda: transport.mode_cost_tradeoff(totals),
+        "tier_region_heatmap": lambda: root_cause.tier_region_heatmap(totals),
+        "delay_severity_by_cause": lambda: root_cause.delay_severity_by_cause(totals),
+    }
+    return output.write_all(reports)["monthly_delays"]
 
 
 def root_cause_summary(
@@ -81,17 +82,16 @@ def root_cause_summary(
     """
     inputs, output = Inputs(spark, data_dir), Output.of(spark, output_dir, "root_cause_summary")
     dated = analysis_date or inputs.settings.period.end + timedelta(days=1)
-    traits = ("transport_mode", "freight_cost_usd", "quantity_units", "supplier_tier", "is_critical")
-    with inputs.shared_shipments(*traits) as shipments:
-        measurements = {
-            "delay_pareto": lambda: root_cause.delay_pareto(shipments),
-            "monthly_inventory_health": lambda: monthly_inventory_health(spark, data_dir),
-            "correlations": lambda: root_cause.delay_correlations(shipments),
-        }
-        pareto, stock_health, correlations = output.write_all(measurements).values()
-        findings = {
-            "stockout_ttest": lambda: root_cause.disruption_stockout_ttest(stock_health),
-            "delay_drivers": lambda: root_cause.delay_drivers(correlations),
-        }
-        output.write_all(findings)
-        return output.write("summary.json", root_cause.analysis_summary(shipments, pareto, dated), "json")
+    totals = inputs.shipment_totals("disruption_cause", "delay_days")
+    measurements = {
+        "delay_pareto": lambda: root_cause.delay_pareto(totals),
+        "monthly_inventory_health": lambda: monthly_inventory_health(spark, data_dir),
+        "correlations": lambda: delay_correlations(spark, data_dir),
+    }
+    pareto, stock_health, correlations = output.write_all(measurements).values()
+    findings = {
+        "stockout_ttest": lambda: root_cause.disruption_stockout_ttest(stock_health),
+        "delay_drivers": lambda: root_cause.delay_drivers(correlations),
+    }
+    output.write_all(findings)
+    return output.write("summary.json", root_cause.analysis_summary(totals, pareto, dated), "json")

@@ -35,16 +35,16 @@ def executive_overview(
 ) -> DataFrame:
     """The executive page. Returns the headline KPIs for each chosen year and origin region and for all."""
     inputs = Inputs(spark, data_dir)
-    with inputs.shared_shipments("transport_mode", "freight_cost_usd", "origin_region", "destination_region") as rows:
-        chosen = apply_filters(rows.withColumn("year", F.year("ship_date")), year=years, origin_region=regions)
-        panels = {
-            "kpis": lambda: delivery.executive_kpis_by_choice(chosen),
-            "monthly_trend": lambda: delivery.monthly_otd_trend(chosen),
-            "route_heatmap": lambda: transport.region_route_heatmap(chosen),
-            "modes": lambda: transport.mode_cost_tradeoff(chosen),
-            "events": lambda: disruptions.event_catalog(inputs["disruption_events"]),
-        }
-        return Output.of(spark, output_dir, "executive_overview").write_all(panels)["kpis"]
+    totals = inputs.shipment_totals("transport_mode", "origin_region", "destination_region")
+    chosen = apply_filters(totals.withColumn("year", F.year("ship_date")), year=years, origin_region=regions)
+    panels = {
+        "kpis": lambda: delivery.executive_kpis_by_choice(chosen),
+        "monthly_trend": lambda: delivery.monthly_otd_trend(chosen),
+        "route_heatmap": lambda: transport.region_route_heatmap(chosen),
+        "modes": lambda: transport.mode_cost_tradeoff(chosen),
+        "events": lambda: disruptions.event_catalog(inputs["disruption_events"]),
+    }
+    return Output.of(spark, output_dir, "executive_overview").write_all(panels)["kpis"]
 
 
 def stock_health_overview(

@@ -36,12 +36,12 @@ def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_deep_dive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The board report: publishes the headline cards and the quarters against target, and returns those."""
-    with Inputs(spark, data_dir).shared_shipments() as shipments:
-        reports = {
-            "quarterly_otd": lambda: delivery.quarterly_otd_vs_target(shipments),
-            "headline_cards": lambda: delivery.executive_kpis(shipments),
-        }
-        return Output.of(spark, output_dir, "kpi_deep_dive").write_all(reports)["quarterly_otd"]
+    months = Inputs(spark, data_dir).shipment_totals()
+    reports = {
+        "quarterly_otd": lambda: delivery.quarterly_otd_vs_target(months),
+        "headline_cards": lambda: delivery.executive_kpis(months),
+    }
+    return Output.of(spark, output_dir, "kpi_deep_dive").write_all(reports)["quarterly_otd"]
 
 
 def mode_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """The selections of rows that many jobs start from."""
 
-from contextlib import AbstractContextManager
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from quayside.operators import stock_history, views
 from quayside.operators.shaping import without_copies
+from quayside.operators.totals import month_of_shipping, totals
 from quayside.settings import Settings
 from quayside.sources.tables import Tables
-from quayside.workspace import cached
+from quayside.workspace import checkpointed
 
 # The columns that tie a shipment to the calendar and to its dimensions.
 SHIPMENT_KEYS = (
@@ -21,9 +21,6 @@ SHIPMENT_KEYS = (
     "ship_date",
 )
 
-# The columns that nearly every report on shipments reads.
-_OUTCOME_COLUMNS = ("ship_date", "status", "is_delayed", "delay_days", "disruption_cause", "shipment_value_usd")
-
 
 class Inputs(Tables):
     """The input tables, and the usual ways to narrow and join them."""
@@ -50,9 +47,9 @@ class Inputs(Tables):
         """The enriched shipment rows of the period. A repeated row counts each time."""
         return self.enrich(self.shipments_in_period())
 
-    def shared_shipments(self, *columns: str) -> AbstractContextManager[DataFrame]:
-        """``enriched_shipments`` joined once for a block of several reports: their outcomes and these columns."""
-        return cached(self.enriched_shipments().select(*_OUTCOME_COLUMNS, *columns))
+    def shipment_totals(self, *by: str) -> DataFrame:
+        """The totals of ``enriched_shipments`` per month and these columns, computed once for several reports."""
+        return checkpointed(totals(self.enriched_shipments(), [month_of_shipping(), *by]))
 
     def unique_shipments(self, *columns: str) -> DataFrame:
         """The enriched shipments of the period, each once, with only their keys and these own columns."""
