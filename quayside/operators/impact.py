@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from quayside.functions import shipments as measure
 from quayside.functions import stock
-from quayside.functions.arithmetic import add_up, money_mean, money_sum, or_false, percent
+from quayside.functions.arithmetic import add_up, as_column, money_sum, or_false, percent
 from quayside.operators.shaping import as_rows
+from quayside.operators.totals import totals
+from quayside.operators.views import with_supplier
 
 
 @dataclass(frozen=True)
@@ -88,33 +90,42 @@ def stock_months(readings: DataFrame) -> DataFrame:
     )
 
 
-def impact_inputs(shipments: DataFrame, months: DataFrame, segment: str) -> DataFrame:
+def impact_inputs(
+    shipments: DataFrame, suppliers: DataFrame, months: DataFrame, segment: str, unshipped: bool = False
+) -> DataFrame:
     """The yearly totals for each value of the column ``segment``. A rate or mean that has no rows is 0.
 
-    ``shipments`` carry their product and supplier; ``months`` are the ``stock_months`` with their product.
+    ``shipments`` and their ``stock_months`` both carry their product. Shipments of unknown suppliers are left
+    out. With ``unshipped``, a segment's year is also listed if it has stockouts but no shipments.
     """
-    stocked = _stock_totals(months, segment)
-    return _shipment_totals(shipments, segment).join(stocked, [segment, "year"], "left").fillna(0)
-
-
-def _shipment_totals(shipments: DataFrame, segment: str) -> DataFrame:
-    def in_tier(tier: str) -> Column:
-        return F.col("supplier_tier") == tier
-
-    def delay_rate(member: Column) -> Column:
-        return F.try_divide(F.count_if(member & F.col("is_delayed")), F.count_if(member))
-
-    critical_value = F.when(F.col("is_critical"), F.col("shipment_value_usd"))
-    tier3_share = F.try_divide(money_sum(F.when(in_tier("Tier 3"), critical_value)), money_sum(critical_value))
-    return shipments.groupBy(segment, F.year("ship_date").alias("year")).agg(
-        F.count("*").alias("shipments"),
-        measure.total_value().alias("total_value"),
-        money_mean("shipment_value_usd").alias("avg_value"),
-        money_mean("freight_cost_usd").alias("avg_freight"),
-        (measure.delayed_count() / F.count("*")).alias("delay_rate"),
-        delay_rate(in_tier("Tier 1")).alias("tier1_delay_rate"),
-        delay_rate(in_tier("Tier 3")).alias("tier3_delay_rate"),
-        measure.avg_delay_days().alias("avg_delay_days"),
+    shipped, stocked = _shipment_totals(shipments, suppliers, segment), _stock_totals(months, segment)
+    years = shipped.join(stocked, [segment, "year"], "full" if unshipped else "left").fillna(0)
+    return years.where((F.col("shipments") > 0) | (F.col("stockout_events") > 0))
+
+
+def _shipment_totals(shipments: DataFrame, suppliers: DataFrame, segment: str) -> DataFrame:
+    def of_tier(tier: str, total: Column | str) -> Column:
+        return F.when(F.col("supplier_tier") == tier, as_column(total))
+
+    def delay_rate(tier: str) -> Column:
+        return F.try_divide(F.sum(of_tier(tier, "delayed")), F.sum(of_tier(tier, "rows")))
+
+    # Suppliers are joined to these totals and not to the rows, so a hot one weighs no more than any other.
+    grain = [*dict.fromkeys([segment, "supplier_id"]), "is_critical", F.year("ship_date").alias("year")]
+    needed = ("rows", "delayed", "days_lost", "timed_delays", "value", "valued_rows", "freight", "freight_rows")
+    by_supplier = with_supplier(totals(shipments, grain, *needed), suppliers)
+
+    critical_value = F.when(F.col("is_critical"), F.col("value"))
+    tier3_share = F.try_divide(money_sum(of_tier("Tier 3", critical_value)), money_sum(critical_value))
+    return by_supplier.groupBy(segment, "year").agg(
+        F.sum("rows").alias("shipments"),
+        money_sum("value").alias("total_value"),
+        F.try_divide(money_sum("value"), F.sum("valued_rows")).alias("avg_value"),
+        F.try_divide(money_sum("freight"), F.sum("freight_rows")).alias("avg_freight"),
+        (F.sum("delayed") / F.sum("rows")).alias("delay_rate"),
+        delay_rate("Tier 1").alias("tier1_delay_rate"),
+        delay_rate("Tier 3").alias("tier3_delay_rate"),
+        F.try_divide(F.sum("days_lost"), F.sum("timed_delays")).alias("avg_delay_days"),
         money_sum(critical_value).alias("critical_value"),
         tier3_share.alias("critical_tier3_share"),
     )

@@ -1,10 +1,12 @@
 """Jobs that put a price on delays and on their remedies, per year and ``segment``.
 
 The segment is ``category``, ``supplier_id`` or ``region``. Stock belongs to its product's primary supplier,
-and a shipment to the region that it goes to.
+and a shipment to the region that it goes to. A supplier or region answers for its stockouts even in a year in
+which it has no shipments.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.operators import impact, views
 from quayside.operators.impact import STANDARD_ASSUMPTIONS, Assumptions
@@ -15,17 +17,20 @@ from quayside.sources.outputs import Output
 def impact_inputs(spark: SparkSession, data_dir: str, segment: str = "category") -> DataFrame:
     """The yearly totals that the cost model starts from."""
     inputs = Inputs(spark, data_dir)
-    products = inputs["products"]
-    shipments = views.with_supplier(views.with_product(inputs.shipments_in_period(), products), inputs["suppliers"])
+    products, suppliers, period = inputs["products"], inputs["suppliers"], inputs.settings.period
+    shipments = views.with_product(inputs.shipments_in_period(), products, "shipment_id")
     months = views.with_product(impact.stock_months(inputs.readings()), products)
+    months = months.where(F.year("month").between(period.start.year, period.end.year))
     if segment == "supplier_id":
         months = months.withColumnRenamed("primary_supplier_id", segment)
     elif segment == "region":
-        shipments = views.with_hubs(shipments, inputs["warehouses"]).withColumnRenamed("destination_region", segment)
-        months = months.join(inputs["warehouses"], "warehouse_id")
+        regions = inputs["warehouses"].select("warehouse_id", segment)
+        shipments = shipments.join(regions.toDF("destination_warehouse_id", segment), "destination_warehouse_id")
+        months = months.join(regions, "warehouse_id")
     elif segment != "category":
         raise ValueError(f"costs can be split by category, supplier_id or region, not by {segment}")
-    return impact.impact_inputs(shipments, months, segment)
+    measured = impact.impact_inputs(shipments, suppliers, months, segment, unshipped=segment != "category")
+    return measured.join(suppliers, segment, "left_semi") if segment == "supplier_id" else measured
 
 
 def cost_of_delay(
@@ -40,6 +45,13 @@ def cost_of_delay_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost_of_delay(spark, data_dir, "supplier_id")
 
 
+def cost_of_delay_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What delays and stockouts cost each destination region in a year, with the number of stockouts."""
+    costs = impact.cost_of_delay(impact_inputs(spark, data_dir, "region"), ["region", "year", "stockout_events"])
+    counts = ["region", "year", "delayed_shipments", "stockout_events"]
+    return costs.select(*counts, *costs.drop(*counts).columns)
+
+
 def impact_scenarios(
     spark: SparkSession, data_dir: str, segment: str = "category", assumed: Assumptions = STANDARD_ASSUMPTIONS
 ) -> DataFrame:
