@@ -1,8 +1,11 @@
-"""Histograms, shares, box summaries and exact quantiles. All of them count values before they shuffle."""
+"""Histograms, shares, box summaries and exact quantiles. All of them count values before they shuffle.
+
+Where a function takes a ``weight``, that is the column which says how many rows each row stands for.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.arithmetic import or_zero, percent
@@ -12,23 +15,39 @@ from quayside.operators.shaping import as_rows, with_overall
 # Whiskers reach this many interquartile ranges beyond the box.
 WHISKER_REACH = 1.5
 
+# A quantile sketch of this accuracy is off by at most the inverse share of the rows.
+_SKETCH_ACCURACY = 1000
+
+
+def _row_count(weight: str | None) -> Column:
+    return F.count("*") if weight is None else F.sum(weight)
+
 
-def histogram(df: DataFrame, column: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
+def histogram(
+    df: DataFrame,
+    column: str,
+    bins: int,
+    by: Sequence[str] = (),
+    weight: str | None = None,
+    extremes: DataFrame | None = None,
+) -> DataFrame:
     """Count a column in equal-width bins from its minimum to its maximum; empty bins are listed too.
 
     A value on an edge goes to the upper bin and the maximum to the last. A constant column is given a
-    range of half a unit each way. The groups of ``by`` share their edges, so they can be overlaid.
+    range of half a unit each way. The groups of ``by`` share their edges, so they can be overlaid. The
+    edges take a second read of ``df``, unless a smaller frame is given that holds the column's ``extremes``.
     """
-    values = df.select(*by, F.col(column).cast("double").alias("value")).where(F.col("value").isNotNull())
+    value = F.col(column).cast("double")
+    values = df.where(value.isNotNull())
     least, greatest = F.col("least"), F.col("greatest")
     constant = least == greatest
     bin_of_value = F.when(constant, bins // 2 + 1).otherwise(
-        F.least(F.width_bucket("value", least, greatest, bins), F.lit(bins))
+        F.least(F.width_bucket(value, least, greatest, bins), F.lit(bins))
     )
     counts = (
-        with_overall(values, least=F.min("value"), greatest=F.max("value"))
+        with_overall(values, extremes, least=F.min(value), greatest=F.max(value))
         .groupBy(*by, "least", "greatest", bin_of_value.cast("int").alias("bin"))
-        .count()
+        .agg(_row_count(weight).alias("count"))
         .groupBy(*by, "least", "greatest")
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
     )
@@ -43,34 +62,35 @@ def histogram(df: DataFrame, column: str, bins: int, by: Sequence[str] = ()) ->
     )
 
 
-def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def value_counts(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """Count and share of each non-null value of some label columns, in one pass."""
     labels = as_rows({"column_name": name, "category_value": F.col(name).cast("string")} for name in columns)
     return (
-        df.select(labels)
+        df.select("*", labels)
         .where(F.col("category_value").isNotNull())
         .groupBy("column_name", "category_value")
-        .agg(F.count("*").alias("row_count"))
+        .agg(_row_count(weight).alias("row_count"))
         .withColumn(
             "share_pct", percent("row_count", F.sum("row_count").over(Window.partitionBy("column_name")))
         )
     )
 
 
-def distribution_summary(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+def distribution_summary(df: DataFrame, column: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Count, extremes, mean, exact quartiles and box-plot whiskers of a column, per group.
 
     For columns with a small fixed domain, such as days or rounded scores: a group's distinct values,
     though not its rows, meet in one task. Use ``exact_quantiles`` for anything else.
     """
     value, count = F.col("value"), F.col("count")
-    tallies = df.groupBy(*by, F.col(column).alias("value")).count().where(value.isNotNull())
+    tallies = df.groupBy(*by, F.col(column).alias("value")).agg(_row_count(weight).alias("count"))
     quartiles = F.percentile(value, [0.25, 0.5, 0.75], count).over(Window.partitionBy(*by))
     q1, median, q3 = (F.col("quartiles")[index] for index in range(3))
     reach = (q3 - q1) * WHISKER_REACH
     within_reach = F.when(value.between(q1 - reach, q3 + reach), value)
     return (
-        tallies.withColumn("quartiles", quartiles)
+        tallies.where(value.isNotNull())
+        .withColumn("quartiles", quartiles)
         .groupBy(*by)
         .agg(
             or_zero(F.sum(count)).alias("row_count"),
@@ -89,14 +109,28 @@ def distribution_summary(df: DataFrame, column: str, by: Sequence[str] = ()) ->
 def exact_quantiles(df: DataFrame, fractions: Mapping[str, float]) -> dict[str, float | None]:
     """One exact, linearly interpolated quantile per column; None for a column without values.
 
-    Spark's ``percentile`` gathers all distinct values of a column in one task. Here they stay
-    distributed, and running counts locate the two values on either side of the quantile.
+    Spark's ``percentile`` gathers all distinct values of a column in one task. Here a first pass brackets
+    each quantile with a sketch. The second only counts the values on either side of the bracket, and
+    running counts over those within it locate the two that the quantile lies between.
     """
-    cells = as_rows(
-        {"name": name, "fraction": float(fraction), "value": F.col(name).cast("double")}
-        for name, fraction in fractions.items()
+    margin = 2 / _SKETCH_ACCURACY
+    around = {name: [max(share - margin, 0.0), min(share + margin, 1.0)] for name, share in fractions.items()}
+    numbers = df.select([F.col(name).cast("double") for name in fractions])
+    brackets = numbers.agg(*[F.percentile_approx(name, around[name], _SKETCH_ACCURACY) for name in fractions]).first()
+
+    def cell(name: str, bracket: list[float] | None) -> dict[str, Column | str | float]:
+        (low, high), value = bracket or (0.0, 0.0), F.col(name)
+        side = F.when(value < low, -1).when(value > high, 1).otherwise(0)
+        return {"name": name, "fraction": float(fractions[name]), "value": value, "side": side}
+
+    # Each side keeps its value nearest to the bracket, which a column of only a few rows may need.
+    nearest = F.when(F.col("side") < 0, F.max("value")).otherwise(F.min("value"))
+    tallies = (
+        numbers.select(as_rows(map(cell, fractions, brackets)))
+        .where(F.col("value").isNotNull())
+        .groupBy("name", "fraction", "side", F.when(F.col("side") == 0, F.col("value")).alias("within"))
+        .agg(F.count("*").alias("count"), nearest.alias("value"))
     )
-    tallies = df.select(cells).where(F.col("value").isNotNull()).groupBy("name", "fraction", "value").count()
     counted = with_running_totals(tallies, ["value"], {"rows": F.col("count")}, by=["name"])
 
     # Rounded, so that a quantile that falls on a row is that row's value and not a hair beside it.

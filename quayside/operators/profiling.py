@@ -62,14 +62,18 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return constant_rows(counts.sparkSession, columns).join(counts, "slot", "left").drop("slot").fillna(0)
 
 
-def missing_value_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+def missing_value_report(tables: Mapping[str, DataFrame], nullable: Mapping[str, list[str]] | None = None) -> DataFrame:
     """Profile the columns that have nulls.
 
-    A first pass, which shuffles no rows, finds those columns. That keeps the ids, which are always
-    filled and by far the costliest to count, out of the exact distinct count.
+    Unless ``nullable`` names them per table, a first pass that shuffles no rows finds those columns. That keeps
+    the ids, which are always filled and by far the costliest to count, out of the exact distinct count.
     """
-    spark = next(iter(tables.values())).sparkSession
-    incomplete = dict(zip(tables, map_concurrently(spark, _columns_with_nulls, tables.values()), strict=True))
+    if nullable is None:
+        spark = next(iter(tables.values())).sparkSession
+        nullable = dict(zip(tables, map_concurrently(spark, _columns_with_nulls, tables.values()), strict=True))
+    incomplete = {
+        name: df.select(nullable[name]) if nullable[name] else df.where(F.lit(False)) for name, df in tables.items()
+    }
     profile = column_profile(incomplete).where(F.col("null_count") > 0)
     return profile.select(
         "table_name",
@@ -81,11 +85,9 @@ def missing_value_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _columns_with_nulls(df: DataFrame) -> DataFrame:
-    """The table narrowed to its columns with nulls; no rows at all if it is complete."""
+def _columns_with_nulls(df: DataFrame) -> list[str]:
     has_null = df.agg(*[F.bool_or(F.isnull(name)).alias(name) for name in df.columns]).first()
-    names = [name for name in df.columns if has_null[name]]
-    return df.select(names) if names else df.where(F.lit(False))
+    return [name for name in df.columns if has_null[name]]
 
 
 def _cell(field: StructField) -> dict[str, Column]:

@@ -4,7 +4,7 @@ Rules on single rows share one scan per table. A key or reference rule reads onl
 counts its values before it shuffles them.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,10 @@ from quayside.operators.distributions import histogram, value_counts
 from quayside.operators.shaping import as_rows, stack
 from quayside.schemas import DATE_COLUMNS
 
+# The labels of a shipment that the audit reports on. They have few values, so their tallies are a small table.
+SHARE_LABELS = ("status", "transport_mode", "is_delayed")
+AUDIT_GRAIN = (*SHARE_LABELS, "delay_days")
+
 # Columns, besides its key, that each table must fill.
 REQUIRED_COLUMNS = {
     "suppliers": ["supplier_name", "region", "country"],
@@ -70,22 +74,54 @@ def has_bad_status() -> Column:
     return ~or_false(has_status(*STATUSES))
 
 
-def quality_scorecard(shipments: DataFrame, suppliers: DataFrame, products: DataFrame) -> DataFrame:
-    """The shipment rows that fail each of seven business rules. The grade is A if none does, else B."""
-    row_rules = {
+def _row_rules_of_scorecard() -> dict[str, Column]:
+    return {
         "delay_not_negative": has_bad_delay(),
         "delivery_after_ship": has_bad_delivery_date(),
         "value_positive": has_bad_value(),
         "allowed_status": has_bad_status(),
     }
+
+
+def _log_value() -> Column:
+    return F.log1p("shipment_value_usd")
+
+
+def shipment_tallies(shipments: DataFrame, by: Sequence[str] = AUDIT_GRAIN) -> DataFrame:
+    """What the audit's reports need to know of single rows, in one scan and per group of the labels ``by``.
+
+    That is their number, the failures of each row rule, the nulls in each column and the range of the value.
+    """
+    return shipments.groupBy(*by).agg(
+        F.count("*").alias("rows"),
+        *[F.count_if(bad).alias(name) for name, bad in _row_rules_of_scorecard().items()],
+        *[F.count_if(F.isnull(name)).alias(f"null_{name}") for name in shipments.columns],
+        F.array(F.min(_log_value()), F.max(_log_value())).alias("log_value_range"),
+    )
+
+
+def columns_with_nulls(shipments: DataFrame, tallies: DataFrame) -> list[str]:
+    """The columns of the shipments in which their ``shipment_tallies`` found a null."""
+    nulls = tallies.agg(*[F.sum(f"null_{name}") for name in shipments.columns]).first()
+    return [name for name, count in zip(shipments.columns, nulls, strict=True) if count]
+
+
+def quality_scorecard(
+    shipments: DataFrame, suppliers: DataFrame, products: DataFrame, tallies: DataFrame | None = None
+) -> DataFrame:
+    """The shipment rows that fail each of seven business rules. The grade is A if none does, else B.
+
+    Pass the ``shipment_tallies`` if they are at hand, to save a scan.
+    """
+    tallies = shipment_tallies(shipments, by=()) if tallies is None else tallies
     table_rules = {
         "unique_id": _surplus_rows(shipments),
         "known_supplier": _unmatched_rows(shipments, "supplier_id", suppliers),
         "known_product": _unmatched_rows(shipments, "product_id", products),
     }
-    row_counts = as_rows({"check_name": name, "violations": F.count_if(bad)} for name, bad in row_rules.items())
+    row_counts = as_rows({"check_name": name, "violations": or_zero(F.sum(name))} for name in _row_rules_of_scorecard())
     checks = stack(
-        [shipments.select(row_counts)]
+        [tallies.select(row_counts)]
         + [count.withColumn("check_name", F.lit(name)) for name, count in table_rules.items()]
     )
     passed, all_checks = F.col("violations") == 0, Window.partitionBy()
@@ -98,20 +134,20 @@ def quality_scorecard(shipments: DataFrame, suppliers: DataFrame, products: Data
     )
 
 
-def expected_null_check(shipments: DataFrame) -> DataFrame:
-    """Whether delivery dates are missing on undelivered shipments, and only there."""
-    delivered, undated = or_false(has_status(DELIVERED)), F.col("actual_delivery_date").isNull()
-    groups = {"Delivered": (delivered, undated), "Other": (~delivered, ~undated)}
+def expected_null_check(tallies: DataFrame) -> DataFrame:
+    """From ``shipment_tallies`` by status: whether delivery dates are missing on undelivered shipments only."""
+    delivered, undated = or_false(has_status(DELIVERED)), F.col("null_actual_delivery_date")
+    groups = {"Delivered": (delivered, undated), "Other": (~delivered, F.col("rows") - undated)}
     counts = as_rows(
         {
             "status_group": name,
-            "total_rows": F.count_if(member),
-            "null_dates": F.count_if(member & undated),
-            "unexpected_rows": F.count_if(member & unexpected),
+            "total_rows": or_zero(F.sum(F.when(member, F.col("rows")))),
+            "null_dates": or_zero(F.sum(F.when(member, undated))),
+            "unexpected_rows": or_zero(F.sum(F.when(member, unexpected))),
         }
         for name, (member, unexpected) in groups.items()
     )
-    return shipments.select(counts).withColumn("passed", F.col("unexpected_rows") == 0)
+    return tallies.select(counts).withColumn("passed", F.col("unexpected_rows") == 0)
 
 
 def constraint_violations(tables: Mapping[str, DataFrame], period: Period = REPORTING_PERIOD) -> DataFrame:
@@ -148,22 +184,24 @@ def _row_rules(table: str, period: Period) -> Iterator[tuple[str, str, Column]]:
         yield "reliability_score", "check", F.col("reliability_score").between(0, 1)
 
 
-def value_histograms(shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Histograms of the days of delay, the log of shipment value and, in thousandths, reliability by tier."""
+def value_histograms(shipments: DataFrame, tallies: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Histograms of the days of delay, the log of shipment value and, in thousandths, reliability by tier.
+
+    ``tallies`` are checkpointed ``shipment_tallies`` by at least ``is_delayed`` and ``delay_days``.
+    """
+    values = shipments.select(_log_value().alias("log_value"))
+    value_range = tallies.select(F.explode("log_value_range").alias("log_value"))
     measures = {
-        "delay_days": (shipments.where("is_delayed"), F.col("delay_days"), 30),
-        "log_value": (shipments, F.log1p("shipment_value_usd"), 40),
+        "delay_days": histogram(tallies.where("is_delayed"), "delay_days", 30, weight="rows"),
+        "log_value": histogram(values, "log_value", 40, extremes=value_range),
     }
+    rated = suppliers.select("tier", round_decimal(F.col("reliability_score") * 1000, 0).alias("thousandths"))
     for tier, number in TIER_NUMBERS.items():
-        thousandths = round_decimal(F.col("reliability_score") * 1000, 0)
-        measures[f"reliability_tier_{number}"] = (suppliers.where(F.col("tier") == tier), thousandths, 10)
-    return stack(
-        histogram(rows.select(value.alias(name)), name, bins).select(F.lit(name).alias("measure"), "*")
-        for name, (rows, value, bins) in measures.items()
-    )
+        measures[f"reliability_tier_{number}"] = histogram(rated.where(F.col("tier") == tier), "thousandths", 10)
+    return stack(bins.select(F.lit(name).alias("measure"), "*") for name, bins in measures.items())
 
 
-def category_shares(shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Count and share of each status, mode, delay label and supplier tier. Stray spellings stand out."""
-    of_shipments = value_counts(shipments, ["status", "transport_mode", "is_delayed"])
+def category_shares(tallies: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """From ``shipment_tallies``: count and share of each status, mode and delay label, and of each supplier tier."""
+    of_shipments = value_counts(tallies, SHARE_LABELS, weight="rows")
     return of_shipments.unionByName(value_counts(suppliers, ["tier"]))

@@ -6,6 +6,7 @@ from quayside.operators import profiling, quality
 from quayside.operators.distributions import distribution_summary
 from quayside.plans.inputs import Inputs
 from quayside.sources.outputs import Output
+from quayside.workspace import checkpointed
 
 
 def table_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,7 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether delivery dates are missing exactly where a shipment is not delivered."""
-    return quality.expected_null_check(Inputs(spark, data_dir)["shipments"])
+    return quality.expected_null_check(quality.shipment_tallies(Inputs(spark, data_dir)["shipments"], ["status"]))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +39,16 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of delay, shipment value and supplier reliability."""
     inputs = Inputs(spark, data_dir)
-    return quality.value_histograms(inputs["shipments"], inputs["suppliers"])
+    tallies = quality.shipment_tallies(inputs["shipments"], ["is_delayed", "delay_days"])
+    tallies = checkpointed(tallies.select("is_delayed", "delay_days", "rows", "log_value_range"))
+    return quality.value_histograms(inputs["shipments"], tallies, inputs["suppliers"])
 
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each status, transport mode, delay label and supplier tier."""
     inputs = Inputs(spark, data_dir)
-    return quality.category_shares(inputs["shipments"], inputs["suppliers"])
+    tallies = quality.shipment_tallies(inputs["shipments"], quality.SHARE_LABELS)
+    return quality.category_shares(tallies, inputs["suppliers"])
 
 
 def delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,15 +57,21 @@ def delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Grades the shipments on seven business rules, publishes their profile and returns the scorecard."""
+    """Grades the shipments on seven business rules, publishes their profile and returns the scorecard.
+
+    One scan tallies all that single rows can tell. Five more follow: one each for the id, the two references,
+    the distinct values of incomplete columns and the bins of the value.
+    """
     inputs = Inputs(spark, data_dir)
     shipments, suppliers = inputs["shipments"], inputs["suppliers"]
+    tallies = checkpointed(quality.shipment_tallies(shipments))
+    nullable = {"shipments": quality.columns_with_nulls(shipments, tallies)}
     reports = {
-        "scorecard": lambda: quality.quality_scorecard(shipments, suppliers, inputs["products"]),
-        "missing_values": lambda: profiling.missing_value_report({"shipments": shipments}),
-        "expected_nulls": lambda: quality.expected_null_check(shipments),
-        "histograms": lambda: quality.value_histograms(shipments, suppliers),
-        "category_shares": lambda: quality.category_shares(shipments, suppliers),
-        "delay_distribution": lambda: delay_distribution(spark, data_dir),
+        "scorecard": lambda: quality.quality_scorecard(shipments, suppliers, inputs["products"], tallies),
+        "missing_values": lambda: profiling.missing_value_report({"shipments": shipments}, nullable),
+        "expected_nulls": lambda: quality.expected_null_check(tallies),
+        "histograms": lambda: quality.value_histograms(shipments, tallies, suppliers),
+        "category_shares": lambda: quality.category_shares(tallies, suppliers),
+        "delay_distribution": lambda: distribution_summary(tallies.where("is_delayed"), "delay_days", weight="rows"),
     }
     return Output.of(spark, output_dir, "data_quality_audit").write_all(reports)["scorecard"]
