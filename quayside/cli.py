@@ -59,6 +59,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and next(iter(inspect.signature(function).parameters)) == "spark"
 }
 
+_DATE = {"type": date.fromisoformat}
 _JSON = {"type": json.loads, "metavar": "JSON"}
 _LIST = {"nargs": "*"}
 _NUMBER = {"type": int}
@@ -67,8 +68,9 @@ _TABLE = {"help": "path of a Parquet table"}
 
 # How to read the job parameters that are not plain text.
 ARGUMENTS: dict[str, dict[str, Any]] = {
-    "analysis_date": {"type": date.fromisoformat},
+    "analysis_date": _DATE,
     "assumed": {"type": Assumptions.from_json, "metavar": "JSON"},
+    "batches": _NUMBER,
     "categories": _LIST,
     "files_per_batch": _NUMBER,
     "headings": _JSON,
@@ -79,6 +81,8 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "period": _PERIOD,
     "predictions": _TABLE,
     "regions": _LIST,
+    "requests": _TABLE,
+    "run_dates": _LIST | _DATE,
     "scores": _TABLE,
     "seed": _NUMBER,
     "shipped": _PERIOD,

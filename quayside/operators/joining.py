@@ -13,7 +13,7 @@ def fits_broadcast(df: DataFrame) -> bool:
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: str | list[str],
     spread_by: Column | str | None,
     how: str = "inner",
     among: DataFrame | None = None,
@@ -29,21 +29,22 @@ def join_lookup(
     if spread_by is None or fits_broadcast(lookup):
         return rows.join(lookup, key, how)
 
+    keys = [key] if isinstance(key, str) else key
     counted = rows if among is None else among
     shares = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = counted.agg(F.count("*")).scalar()
     # Fewer than ``shares`` keys can hold more than one share each, which bounds the broadcast.
     hot = (
-        counted.groupBy(F.xxhash64(key).alias("_key_hash"))
+        counted.groupBy(F.xxhash64(*keys).alias("_key_hash"))
         .agg(F.ceil(F.try_divide(F.count("*"), total) * shares).alias("_parts"))
         .where(F.col("_parts") > 1)
     )
     parts = F.coalesce("_parts", F.lit(1))
 
     def salted(df: DataFrame, salt: Column) -> DataFrame:
-        marked = df.withColumn("_key_hash", F.xxhash64(key)).join(F.broadcast(hot), "_key_hash", "left")
+        marked = df.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_key_hash", "left")
         return marked.withColumn("_salt", salt).drop("_key_hash", "_parts")
 
     spread = salted(rows, F.pmod(F.xxhash64(spread_by), parts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

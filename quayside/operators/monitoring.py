@@ -1,16 +1,19 @@
 """The operations desk's view of shipments: predicted risk attached, counted, searched and filtered."""
 
 from collections.abc import Collection
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import risk
 from quayside.functions import shipments as measure
+from quayside.functions.arithmetic import or_zero, percent
 from quayside.functions.dates import Period
 from quayside.functions.shipments import DELAYED, DELIVERED, IN_TRANSIT
 from quayside.operators.distributions import histogram
-from quayside.operators.shaping import apply_filters, as_rows, with_overall
+from quayside.operators.shaping import apply_filters, as_rows, constant_rows, with_overall
 from quayside.workspace import checkpointed
 
 # The statuses that the desk watches unless told otherwise.
@@ -19,6 +22,9 @@ MONITORED_STATUSES = (DELIVERED, DELAYED, IN_TRANSIT)
 # The level shown for a shipment that has none.
 DEFAULT_LEVEL = "MEDIUM"
 
+TOTAL = "TOTAL"
+SCORE_BINS = 20
+
 
 def attach_risk_scores(shipments: DataFrame, scores: DataFrame) -> DataFrame:
     """Add probability, score, level and flag from a table of ``shipment_id`` and ``delay_probability``.
@@ -47,10 +53,21 @@ def select_shipments(
     return chosen if shipped is None else chosen.where(shipped.holds("ship_date"))
 
 
-def search_shipments(scored: DataFrame, pattern: str = "", top: int = 200) -> DataFrame:
-    """The riskiest shipments whose id, supplier or route matches a regular expression, ignoring case."""
-    expression = f"(?i){pattern}"
-    listed = scored.select(
+def search_shipments(
+    scored: DataFrame, pattern: str = "", top: int = 200, detailed: DataFrame | None = None
+) -> DataFrame:
+    """The riskiest shipments whose id, supplier or route matches a regular expression, ignoring case.
+
+    Only the id and score of the matches are kept. The details are then fetched for the few that are listed, from
+    ``detailed`` if ``scored`` lacks them.
+    """
+    searched = (F.col("shipment_id"), F.col("supplier_name"), measure.route())
+    is_match = reduce(or_, (text.rlike(f"(?i){pattern}") for text in searched))
+    matches = checkpointed(scored.where(is_match).select("shipment_id", "delay_risk_score"))
+    riskiest = matches.orderBy(F.desc_nulls_last("delay_risk_score"), "shipment_id").take(top)
+    # As constants, these ids are pushed down into the scans.
+    listed = apply_filters(scored if detailed is None else detailed, shipment_id=[row.shipment_id for row in riskiest])
+    details = listed.select(
         "shipment_id",
         "status",
         "supplier_name",
@@ -66,35 +83,68 @@ def search_shipments(scored: DataFrame, pattern: str = "", top: int = 200) -> Da
         "shipment_value_usd",
         "disruption_cause",
     )
-    matches = checkpointed(
-        listed.where(
-            F.col("shipment_id").rlike(expression)
-            | F.col("supplier_name").rlike(expression)
-            | F.col("route").rlike(expression)
-        )
+    return with_overall(details, matches, total_matches=F.count("*"))
+
+
+def risk_tallies(scored: DataFrame, *by: str) -> DataFrame:
+    """The number of ``shipments`` per score, level, flag and these columns: about a thousand rows for each group."""
+    return scored.groupBy("delay_risk_score", "risk_level", "risk_flag", *by).agg(
+        F.count("*").alias("shipments"), F.sum("delay_probability").alias("summed_probability")
     )
-    riskiest = matches.orderBy(F.desc_nulls_last("delay_risk_score"), "shipment_id").limit(top)
-    return with_overall(riskiest, matches, total_matches=F.count("*"))
 
 
-def risk_level_summary(scored: DataFrame) -> DataFrame:
-    """Shipments and flagged shipments at each risk level, zeros included, and in TOTAL."""
-    groups = {level: F.col("risk_level") == level for level in risk.RISK_LEVELS} | {"TOTAL": F.lit(True)}
-    return scored.select(
+def _shipments_where(condition: Column) -> Column:
+    return or_zero(F.sum(F.when(condition, F.col("shipments"))))
+
+
+def risk_level_summary(tallies: DataFrame) -> DataFrame:
+    """From ``risk_tallies``: shipments and flagged shipments at each risk level, zeros included, and in TOTAL."""
+    groups = {level: F.col("risk_level") == level for level in risk.RISK_LEVELS} | {TOTAL: F.lit(True)}
+    return tallies.select(
         as_rows(
             {
                 "risk_level": level,
-                "shipments": F.count_if(member),
-                "flagged": F.count_if(member & F.col("risk_flag")),
+                "shipments": _shipments_where(member),
+                "flagged": _shipments_where(member & F.col("risk_flag")),
             }
             for level, member in groups.items()
         )
     )
 
 
-def risk_score_histogram(scored: DataFrame, bins: int = 20) -> DataFrame:
-    """The spread of risk scores within each level, on edges that all levels share."""
-    return histogram(scored, "delay_risk_score", bins, by=["risk_level"])
+def risk_score_histogram(tallies: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
+    """From ``risk_tallies``: the spread of risk scores within each level, on edges that all levels share."""
+    return histogram(tallies, "delay_risk_score", bins, by=["risk_level"], weight="shipments")
+
+
+def operations_panels(tallies: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
+    """The page's three panels in one table, from ``risk_tallies`` by ``carrier_name`` and ``is_delayed``.
+
+    ``tiles`` has every level and TOTAL, ``carriers`` each named carrier, and ``histogram`` the filled score bins of
+    each level. A score on an edge goes up, and the highest always to the last bin.
+    """
+    # In whole tenths, a score that lies exactly on an edge is not pushed off it by binary noise.
+    tenths = F.rint(F.col("delay_risk_score") * 10)
+    own_bin = F.when(tenths == F.col("highest"), bins).otherwise(F.width_bucket(tenths, "lowest", "highest", bins))
+    places = [
+        {"panel": "tiles", "label": F.col("risk_level"), "bin": 0},
+        {"panel": "tiles", "label": TOTAL, "bin": 0},
+        {"panel": "carriers", "label": F.col("carrier_name"), "bin": 0},
+        {"panel": "histogram", "label": F.col("risk_level"), "bin": own_bin.cast("int")},
+    ]
+    tiles = ({"panel": "tiles", "label": label, "bin": 0} for label in (*risk.RISK_LEVELS, TOTAL))
+    return (
+        with_overall(tallies, lowest=F.min(tenths), highest=F.max(tenths))
+        .select("*", as_rows(places))
+        .dropna(subset=["label", "bin"])
+        .unionByName(constant_rows(tallies.sparkSession, tiles), allowMissingColumns=True)
+        .groupBy("panel", "label", "bin")
+        .agg(
+            or_zero(F.sum("shipments")).alias("shipments"),
+            F.bround(percent(_shipments_where(F.col("is_delayed")), F.sum("shipments")), 1).alias("delay_rate_pct"),
+            percent(F.sum("summed_probability"), _shipments_where(tenths.isNotNull())).alias("avg_risk_score"),
+        )
+    )
 
 
 def carrier_risk_ranking(scored: DataFrame) -> DataFrame:

@@ -171,3 +171,30 @@ def days_of_supply(readings: DataFrame, recent: int = RECENT_READINGS) -> DataFr
         at_most(cover, MAX_DAYS_OF_SUPPLY).cast("int").alias("days_of_supply"),
         F.when(cover > HEALTHY_DAYS_OF_SUPPLY, "Healthy").when(cover.isNotNull(), "Low").alias("supply_status"),
     )
+
+
+def drilldown(readings: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Each known series as a chart: its recent ``actual`` stock, then its ``forecast``, with its supply figures."""
+    recent = checkpointed(_most_recent(readings, RECENT_READINGS).drop("age", "record_id", "daily_receipt_units"))
+    trend, supply = inventory_trend(recent), days_of_supply(recent)
+    thresholds = ["latest_reorder_point", "latest_optimal_level"]
+    figures = supply.join(trend.select(*SERIES, *thresholds).distinct(), SERIES)
+
+    actual = trend.drop(*thresholds).withColumnsRenamed({"snapshot_date": "stock_date", "stock_level": "stock"})
+    ahead = extend_trends(trend_lines(recent))
+    ahead = ahead.withColumnsRenamed({"forecast_date": "stock_date", "forecast_stock": "stock"})
+    points = actual.withColumn("kind", F.lit("actual")).unionByName(
+        ahead.withColumn("kind", F.lit("forecast")), allowMissingColumns=True
+    )
+    return points.join(with_series_context(figures, products, warehouses), SERIES).select(
+        *SERIES,
+        "stock_date",
+        "kind",
+        "product_name",
+        "warehouse_name",
+        "stock",
+        "is_stockout",
+        *stock.FORECAST_BAND,
+        *thresholds,
+        *supply.drop(*SERIES).columns,
+    )

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from quayside.functions.dates import Period
 from quayside.functions.stock import SERIES
-from quayside.operators import delivery, disruptions, facets, monitoring, stock_status, transport
+from quayside.operators import delivery, disruptions, facets, monitoring, stock_history, stock_status, transport
+from quayside.operators.joining import join_lookup
 from quayside.operators.monitoring import MONITORED_STATUSES
 from quayside.operators.shaping import apply_filters
 from quayside.plans.inputs import Inputs
 from quayside.sources.outputs import Output
-from quayside.workspace import checkpointed
+from quayside.workspace import checkpointed, staged
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +66,10 @@ def stock_health_overview(
     return Output.of(spark, output_dir, "stock_health_overview").write_all(panels)["health_counts"]
 
 
+def _scored_shipments(inputs: Inputs, scores: DataFrame, *columns: str) -> DataFrame:
+    return monitoring.attach_risk_scores(inputs.unique_shipments("status", "transport_mode", *columns), scores)
+
+
 def shipment_risk_monitor(
     spark: SparkSession,
     data_dir: str,
@@ -76,17 +81,10 @@ def shipment_risk_monitor(
     shipped: Period | None = None,
 ) -> DataFrame:
     """The operations page's list: the riskiest of the chosen shipments that match a search pattern."""
-    shipments = Inputs(spark, data_dir).unique_shipments(
-        "status",
-        "transport_mode",
-        "carrier_name",
-        "planned_delivery_date",
-        "delay_days",
-        "shipment_value_usd",
-        "disruption_cause",
-    )
-    scored = monitoring.attach_risk_scores(shipments, scores)
-    return monitoring.search_shipments(monitoring.select_shipments(scored, statuses, modes, levels, shipped), pattern)
+    details = ("carrier_name", "planned_delivery_date", "delay_days", "shipment_value_usd", "disruption_cause")
+    inputs = Inputs(spark, data_dir)
+    chosen = monitoring.select_shipments(_scored_shipments(inputs, scores), statuses, modes, levels, shipped)
+    return monitoring.search_shipments(chosen, pattern, detailed=_scored_shipments(inputs, scores, *details))
 
 
 def risk_level_summary(
@@ -95,22 +93,74 @@ def risk_level_summary(
     scores: DataFrame,
     output_dir: str | None = None,
     statuses: Collection[str] | None = MONITORED_STATUSES,
+    modes: Collection[str] | None = None,
+    levels: Collection[str] | None = None,
+    shipped: Period | None = None,
 ) -> DataFrame:
     """Publishes the spread of risk scores and the shipments at each risk level, and returns the latter."""
-    scored = monitoring.attach_risk_scores(Inputs(spark, data_dir).unique_shipments("status"), scores)
-    chosen = monitoring.select_shipments(scored, statuses)
-    risks = checkpointed(chosen.select("delay_risk_score", "risk_level", "risk_flag"))
+    scored = _scored_shipments(Inputs(spark, data_dir), scores)
+    chosen = monitoring.select_shipments(scored, statuses, modes, levels, shipped)
+    tallies = checkpointed(monitoring.risk_tallies(chosen))
     panels = {
-        "risk_levels": lambda: monitoring.risk_level_summary(risks),
-        "score_histogram": lambda: monitoring.risk_score_histogram(risks),
+        "risk_levels": lambda: monitoring.risk_level_summary(tallies),
+        "score_histogram": lambda: monitoring.risk_score_histogram(tallies),
     }
     return Output.of(spark, output_dir, "risk_level_summary").write_all(panels)["risk_levels"]
 
 
 def carrier_risk_ranking(
-    spark: SparkSession, data_dir: str, scores: DataFrame, statuses: Collection[str] | None = MONITORED_STATUSES
+    spark: SparkSession,
+    data_dir: str,
+    scores: DataFrame,
+    statuses: Collection[str] | None = MONITORED_STATUSES,
+    modes: Collection[str] | None = None,
+    levels: Collection[str] | None = None,
+    shipped: Period | None = None,
 ) -> DataFrame:
     """Each carrier's observed delay rate beside its mean predicted risk."""
-    shipments = Inputs(spark, data_dir).unique_shipments("status", "carrier_name", "is_delayed")
-    scored = monitoring.attach_risk_scores(shipments, scores)
-    return monitoring.carrier_risk_ranking(monitoring.select_shipments(scored, statuses))
+    scored = _scored_shipments(Inputs(spark, data_dir), scores, "carrier_name", "is_delayed")
+    return monitoring.carrier_risk_ranking(monitoring.select_shipments(scored, statuses, modes, levels, shipped))
+
+
+def operations_page(
+    spark: SparkSession,
+    data_dir: str,
+    scores: DataFrame,
+    output_dir: str | None = None,
+    pattern: str = "",
+    statuses: Collection[str] | None = MONITORED_STATUSES,
+    modes: Collection[str] | None = None,
+    levels: Collection[str] | None = None,
+    shipped: Period | None = None,
+) -> DataFrame:
+    """The whole operations page under one choice of filters.
+
+    Publishes its ``shipments``, the list of ``shipment_risk_monitor``, and its ``panels``: the risk tiles, the
+    score histogram and the carrier table. Returns the panels.
+    """
+    choice = (statuses, modes, levels, shipped)
+    scored = _scored_shipments(Inputs(spark, data_dir), scores, "carrier_name", "is_delayed")
+    tallies = monitoring.risk_tallies(monitoring.select_shipments(scored, *choice), "carrier_name", "is_delayed")
+    parts = {
+        "panels": lambda: monitoring.operations_panels(checkpointed(tallies)),
+        "shipments": lambda: shipment_risk_monitor(spark, data_dir, scores, pattern, *choice),
+    }
+    return Output.of(spark, output_dir, "operations_page").write_all(parts)["panels"]
+
+
+def inventory_drilldown(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
+    """The warehouse page's chart and supply figures for each requested ``product_id`` and ``warehouse_id``."""
+    inputs = Inputs(spark, data_dir)
+    # Staged, so that Spark knows the size of the list and filters the readings where it scans them if it can.
+    wanted = staged(requests.select(SERIES).distinct(), "requested-series")
+    return _drilldown(inputs, join_lookup(inputs["inventory"], wanted, SERIES, "record_id"))
+
+
+def series_drilldown(spark: SparkSession, data_dir: str, product_id: str, warehouse_id: str) -> DataFrame:
+    """The warehouse page's chart and supply figures for one product in one warehouse."""
+    inputs = Inputs(spark, data_dir)
+    return _drilldown(inputs, apply_filters(inputs["inventory"], product_id=[product_id], warehouse_id=[warehouse_id]))
+
+
+def _drilldown(inputs: Inputs, inventory: DataFrame) -> DataFrame:
+    return stock_history.drilldown(stock_history.daily_readings(inventory), inputs["products"], inputs["warehouses"])
