@@ -1,9 +1,10 @@
 """What the cost jobs return under the standard assumptions, in DuckDB SQL."""
 
+from quayside.plans.inventory_sql import STOCKOUT_STREAKS
 from quayside.plans.shared_sql import DELAYED, IN_PERIOD, READINGS, VALUE
 
 
-def _inputs(segment: str, of_product: str) -> str:
+def _inputs(segment: str, of_product: str, unshipped: str = "false") -> str:
     return f"""
 WITH shipped AS (
     SELECT {segment}, year(ship_date)::INT AS year, count(*) AS shipments, {VALUE}::DOUBLE AS total_value,
@@ -29,18 +30,18 @@ stocked AS (
     GROUP BY 1, 2
 )
 SELECT {segment}, coalesce(COLUMNS(* EXCLUDE ({segment})), 0)
-FROM (FROM shipped LEFT JOIN stocked USING ({segment}, year))
+FROM (FROM shipped FULL JOIN stocked USING ({segment}, year) WHERE shipments > 0 OR {unshipped})
 """
 
 
-def _costs(segment: str, of_product: str) -> str:
+def _costs(segment: str, of_product: str, unshipped: str = "false") -> str:
     return f"""
 SELECT {segment}, year, round(shipments * delay_rate)::BIGINT AS delayed_shipments,
        avg_value * 0.005 * avg_delay_days AS cost_per_delayed, delayed_shipments * cost_per_delayed AS holding_cost,
        delayed_shipments * avg_freight * 0.35 * 1.8 AS expedite_cost, stockout_events * 4200::DOUBLE AS stockout_cost,
        holding_cost + expedite_cost + stockout_cost AS total_cost,
        100 * total_cost / nullif(total_value, 0) AS pct_of_portfolio
-FROM ({_inputs(segment, of_product)})
+FROM ({_inputs(segment, of_product, unshipped)})
 """
 
 
@@ -48,7 +49,29 @@ IMPACT_INPUTS = _inputs("category", "category")
 
 COST_OF_DELAY = _costs("category", "category")
 
-COST_OF_DELAY_BY_SUPPLIER = _costs("supplier_id", "primary_supplier_id")
+COST_OF_DELAY_BY_SUPPLIER = _costs(
+    "supplier_id", "primary_supplier_id", "stockout_events > 0 AND supplier_id IN (SELECT supplier_id FROM suppliers)"
+)
+
+COST_OF_DELAY_BY_REGION = f"""
+WITH shipped AS (
+    SELECT w.region, year(ship_date)::INT AS year, {DELAYED} AS delayed, {VALUE}::DOUBLE AS total_value,
+           avg(shipment_value_usd) * avg(delay_days) FILTER (is_delayed) AS value_days, avg(freight_cost_usd) AS freight
+    FROM shipments JOIN products USING (product_id) JOIN suppliers USING (supplier_id)
+    JOIN warehouses w ON w.warehouse_id = destination_warehouse_id
+    WHERE ship_date {IN_PERIOD} GROUP BY 1, 2
+),
+streaks AS (
+    SELECT region, year(stockout_start)::INT AS year, count(*) AS events
+    FROM ({STOCKOUT_STREAKS}) JOIN warehouses USING (warehouse_id) WHERE stockout_start {IN_PERIOD} GROUP BY 1, 2
+)
+SELECT region, year, coalesce(delayed, 0) AS delayed_shipments, coalesce(events, 0) AS stockout_events,
+       coalesce(value_days, 0) * 0.005 AS cost_per_delayed, delayed_shipments * cost_per_delayed AS holding_cost,
+       delayed_shipments * coalesce(freight, 0) * 0.35 * 1.8 AS expedite_cost,
+       stockout_events * 4200::DOUBLE AS stockout_cost, holding_cost + expedite_cost + stockout_cost AS total_cost,
+       100 * total_cost / nullif(total_value, 0) AS pct_of_portfolio
+FROM shipped FULL JOIN streaks USING (region, year)
+"""
 
 BUSINESS_IMPACT_REPORT = f"""
 WITH inputs AS (SELECT *, 0.005 * avg_delay_days AS h FROM ({IMPACT_INPUTS})),

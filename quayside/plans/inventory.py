@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import bookings, stock_history, stock_status, views
+from quayside.operators import bookings, reconciliation, stock_history, stock_status, views
 from quayside.plans.inputs import Inputs
+from quayside.sources.outputs import Output
+from quayside.workspace import staged
 
 
 def inventory_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +68,12 @@ def healthy_stock_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def reorder_alerts(spark: SparkSession, data_dir: str, top: int = 8) -> DataFrame:
     """The most urgent reorders and how many more are waiting."""
     return stock_status.reorder_alerts(Inputs(spark, data_dir).current_stock(), top)
+
+
+def reconcile_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each series' gaps, recounts and unexplained losses. Publishes the readings that do not add up."""
+    inputs = Inputs(spark, data_dir)
+    findings = staged(reconciliation.balance_findings(inputs["inventory"]), "balance-findings")
+    output = Output.of(spark, output_dir, "reconcile_inventory")
+    output.write("exceptions", reconciliation.mismatched_readings(findings))
+    return reconciliation.series_balances(findings, inputs["products"])

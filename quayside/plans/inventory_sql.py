@@ -1,6 +1,6 @@
 """What the stock jobs return, in DuckDB SQL."""
 
-from quayside.plans.shared_sql import AGED_READINGS, CURRENT_STOCK, KNOWN_SERIES, STOCK_HEALTH, rounded
+from quayside.plans.shared_sql import AGED_READINGS, CURRENT_STOCK, KNOWN_SERIES, READINGS, STOCK_HEALTH, rounded
 
 INVENTORY_VIEW = f"""
 SELECT i.*, product_name, category, is_critical, p.reorder_point AS prod_reorder_point,
@@ -117,3 +117,23 @@ SELECT product_id, warehouse_id, (row_number() OVER (ORDER BY stock_level, produ
 FROM {CURRENT_STOCK} WHERE stock_health IN ('Critical', 'Low')
 ORDER BY position LIMIT 8
 """
+
+RECONCILE_INVENTORY = f"""
+WITH checked AS (
+    SELECT r.*, y.stock_level::BIGINT - r.daily_demand_units + r.daily_receipt_units AS balance,
+           r.stock_level - if(balance < 0, 0, balance) AS surplus,
+           (SELECT count(DISTINCT record_id) FROM inventory i
+            WHERE i.product_id = r.product_id AND i.warehouse_id = r.warehouse_id
+              AND i.snapshot_date = r.snapshot_date AND i.stock_level IS NOT NULL) AS records
+    FROM {READINGS} r LEFT JOIN {READINGS} y
+      ON y.product_id = r.product_id AND y.warehouse_id = r.warehouse_id AND y.snapshot_date = r.snapshot_date - 1
+)
+SELECT product_id, warehouse_id, count(*) AS readings,
+       max(snapshot_date) - min(snapshot_date) + 1 - count(*) AS missing_days,
+       count(*) FILTER (records > 1) AS recounted_days, count(surplus) AS checked_days,
+       count(*) FILTER (surplus <> 0) AS mismatched_days,
+       coalesce(-sum(surplus) FILTER (surplus < 0), 0)::BIGINT AS units_lost,
+       coalesce(sum(surplus) FILTER (surplus > 0), 0)::BIGINT AS units_found,
+       (units_lost - units_found) * max(unit_cost_usd) AS net_loss_usd
+FROM checked LEFT JOIN products USING (product_id) GROUP BY 1, 2
+"""

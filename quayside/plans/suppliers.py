@@ -4,7 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import suppliers
+from quayside.operators import sourcing, suppliers
 from quayside.operators.shaping import apply_filters
 from quayside.plans.inputs import Inputs
 from quayside.workspace import checkpointed
@@ -61,3 +61,9 @@ def supplier_radar(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_suppliers(spark: SparkSession, data_dir: str, pairs: DataFrame) -> DataFrame:
     """The portfolio figures of each requested ``supplier_a`` and ``supplier_b``, side by side."""
     return suppliers.compare_suppliers(checkpointed(supplier_portfolio(spark, data_dir)), pairs)
+
+
+def critical_sourcing_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list for cutting Tier 3 dependency: each critical product's share, and a better supplier of it."""
+    inputs = Inputs(spark, data_dir)
+    return sourcing.critical_sourcing_exposure(inputs.shipments_in_period(), inputs["products"], inputs["suppliers"])

@@ -6,6 +6,7 @@ from quayside.plans.shared_sql import (
     DELAY_RATE_1_EVEN,
     DELAYED,
     ENRICHED,
+    IN_PERIOD,
     VALUE,
     in_millions,
     rounded,
@@ -90,3 +91,18 @@ FROM (
     FROM {ENRICHED} GROUP BY 1
 )
 """
+
+CRITICAL_SOURCING_EXPOSURE = f"""
+WITH shipped AS (
+    SELECT *, {DELAYED} OVER own / count(*) OVER own AS rate, tier = 'Tier 3' AS weak
+    FROM shipments JOIN products USING (product_id) JOIN suppliers USING (supplier_id)
+    WHERE ship_date {IN_PERIOD} WINDOW own AS (PARTITION BY supplier_id)
+)
+SELECT product_id, category, count(*) AS shipments, count(DISTINCT supplier_id) AS supplier_count,
+       count(*) FILTER (weak) AS tier3_shipments, tier3_shipments / count(*) AS tier3_share,
+       coalesce(sum(shipment_value_usd) FILTER (weak), 0) AS tier3_value_usd,
+       count(*) FILTER (weak AND is_delayed) / tier3_shipments AS tier3_delay_rate,
+       first(supplier_id ORDER BY rate, supplier_id) FILTER (tier IN ('Tier 1', 'Tier 2')) AS alternative_supplier_id,
+       min(rate) FILTER (tier IN ('Tier 1', 'Tier 2')) AS alternative_delay_rate
+FROM shipped WHERE is_critical GROUP BY 1, 2 HAVING tier3_shipments > 0
+"""
