@@ -31,10 +31,13 @@ def derive_shipment_fields(dispatches: DataFrame, products: DataFrame) -> DataFr
     )
 
 
-def with_outcome(derived: DataFrame, shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Add ``outcome``: the name of the first check that a derived record fails, or ``LOADED``."""
+def with_outcome(derived: DataFrame, used_ids: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Add ``outcome``: the name of the first check that a derived record fails, or ``LOADED``.
+
+    ``used_ids`` has each ``shipment_id`` that already belongs to another shipment.
+    """
     # Where the batch is small enough to broadcast, Spark applies this semi join before it shuffles the ids.
-    taken = shipments.select("shipment_id").distinct().join(derived, "shipment_id", "left_semi")
+    taken = used_ids.distinct().join(derived, "shipment_id", "left_semi")
     marked = derived.join(taken.withColumn("id_taken", F.lit(True)), "shipment_id", "left")
     known = suppliers.select("supplier_id", F.lit(True).alias("known_supplier"))
     checked = join_lookup(marked, known, "supplier_id", "shipment_id", "left", among=derived)

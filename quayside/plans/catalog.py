@@ -9,6 +9,8 @@ from quayside.functions.dates import Period
 from quayside.operators import calendar, views
 from quayside.plans.inputs import Inputs
 from quayside.schemas import SCHEMAS
+from quayside.sources.outputs import write_table
+from quayside.workspace import new_folder
 
 SHIPMENT_VIEW = "shipment_view"
 CALENDAR = "calendar"
@@ -59,9 +61,14 @@ FROM placed
 """
 
 
-def shipment_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publishes the wide shipment layer as the session's view ``shipment_view`` and returns it."""
-    views.shipment_view(Inputs(spark, data_dir).enriched_shipments()).createOrReplaceTempView(SHIPMENT_VIEW)
+def shipment_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publishes the wide shipment layer under the name ``shipment_view``, and returns it.
+
+    It is stored as ``<output_dir>/shipment_view.parquet``, where ``open_database`` finds it in later sessions.
+    """
+    path = Inputs(spark, output_dir or new_folder(spark, "output")).path(SHIPMENT_VIEW)
+    layer = views.shipment_view(Inputs(spark, data_dir).enriched_shipments())
+    write_table(layer, path).createOrReplaceTempView(SHIPMENT_VIEW)
     return spark.table(SHIPMENT_VIEW)
 
 
@@ -88,5 +95,7 @@ def adhoc_sql_query(
         inputs[name].createOrReplaceTempView(name)
     calendar.reporting_calendar(spark, inputs.settings.period).createOrReplaceTempView(CALENDAR)
     if stored >= {"shipments", "suppliers", "products", "warehouses"}:
-        shipment_view(spark, data_dir)
+        views.shipment_view(inputs.enriched_shipments()).createOrReplaceTempView(SHIPMENT_VIEW)
+    elif SHIPMENT_VIEW in inputs:
+        spark.read.parquet(inputs.path(SHIPMENT_VIEW)).createOrReplaceTempView(SHIPMENT_VIEW)
     return spark.sql(statement, args=dict(parameters or {}))

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from quayside.concurrency import map_concurrently
 from quayside.functions.arithmetic import or_zero
-from quayside.operators import dispatches, disruptions
+from quayside.functions.dates import fiscal_quarter
+from quayside.operators import dispatches, disruptions, store_report
 from quayside.operators.calendar import reporting_calendar
+from quayside.operators.delivery import quarterly_otd
 from quayside.operators.profiling import column_profile
 from quayside.operators.shaping import stack, without_copies
+from quayside.operators.totals import totals
+from quayside.plans.catalog import CALENDAR, SHIPMENT_VIEW, shipment_view
 from quayside.plans.inputs import Inputs
 from quayside.schemas import DATE_COLUMNS, SHIPMENTS, STAR_SCHEMAS
 from quayside.sources.csv_exports import find_export, read_export
@@ -23,6 +27,25 @@ from quayside.workspace import staged
 STORE = "shipment_store"
 
 
+def _replace_tables(source_dir: str, target: Inputs, headings: Mapping[str, str] | None) -> DataFrame:
+    """Write the six tables and the calendar, and return the number of rejected lines per ``table_name``."""
+    spark = target.spark
+
+    def load(name: str) -> DataFrame:
+        export = read_export(spark, find_export(spark, source_dir, name), STAR_SCHEMAS[name], headings)
+        rows = export.rows.drop("file_name")
+        if name in DATE_COLUMNS:
+            # With each file holding its own range of dates, a scan for a period skips the others by their statistics.
+            rows = rows.orderBy(DATE_COLUMNS[name], rows.columns[0])
+        write_table(rows, target.path(name))
+        rejected = write_table(export.rejected, f"{target.folder}/rejected/{name}")
+        return rejected.select(F.lit(name).alias("table_name"))
+
+    rejections = stack(map_concurrently(spark, load, STAR_SCHEMAS)).groupBy("table_name").count()
+    write_table(reporting_calendar(spark, target.settings.period), target.path(CALENDAR))
+    return rejections
+
+
 def load_star_schema(
     spark: SparkSession, source_dir: str, target_dir: str, headings: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -30,21 +53,14 @@ def load_star_schema(
 
     A table's export is the folder ``<source_dir>/<table>`` or the file ``<source_dir>/<table>.csv``. Lines
     that cannot be read are kept in ``<target_dir>/rejected/<table>``. Every table is written whole, so
-    running the load again mends one that stopped. ``headings`` is for exports that name some columns
-    differently, as in ``{"snapshot_date": "date"}``.
+    running the load again mends one that stopped. A ``shipment_view`` that was published in ``target_dir`` is
+    brought up to date. ``headings`` is for exports that name some columns differently, as in
+    ``{"snapshot_date": "date"}``.
     """
     target = Inputs(spark, target_dir)
-
-    def load(name: str) -> DataFrame:
-        export = read_export(spark, find_export(spark, source_dir, name), STAR_SCHEMAS[name], headings)
-        rows = export.rows.drop("file_name")
-        # With facts in date order, a scan for a period skips row groups by their statistics.
-        write_table(rows.sortWithinPartitions(DATE_COLUMNS[name]) if name in DATE_COLUMNS else rows, target.path(name))
-        rejected = write_table(export.rejected, f"{target_dir}/rejected/{name}")
-        return rejected.select(F.lit(name).alias("table_name"))
-
-    rejections = stack(map_concurrently(spark, load, STAR_SCHEMAS)).groupBy("table_name").count()
-    write_table(reporting_calendar(spark, target.settings.period), target.path("calendar"))
+    rejections = _replace_tables(source_dir, target, headings)
+    if SHIPMENT_VIEW in target:
+        shipment_view(spark, target_dir, target_dir)
     profile = column_profile(target.star())
     return profile.join(rejections, "table_name", "left").select(
         "table_name",
@@ -56,6 +72,38 @@ def load_star_schema(
     )
 
 
+def build_reporting_database(
+    spark: SparkSession, source_dir: str, target_dir: str, headings: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Loads CSV exports and publishes ``shipment_view`` beside them, as a database that later sessions can open.
+
+    Also stores ``table_rows``, the size of each table. Returns a check of what is stored: per quarter, the loaded
+    shipments, the view's rows and value, and the on-time figures. See ``load_star_schema`` for the exports.
+    """
+    target = Inputs(spark, target_dir)
+    _replace_tables(source_dir, target, headings)
+    view = shipment_view(spark, target_dir, target_dir)
+    stored = {name: spark.read.parquet(target.path(name)) for name in (*STAR_SCHEMAS, CALENDAR, SHIPMENT_VIEW)}
+    sizes = (df.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, df in stored.items())
+    write_table(stack(sizes), target.path("table_rows"))
+
+    shipments = target.shipments_in_period()
+    loaded = totals(shipments, [fiscal_quarter("ship_date").alias("fiscal_quarter")], "rows")
+    viewed = totals(view, ["fiscal_quarter"], "rows", "value").toDF("fiscal_quarter", "view_rows", "view_value_usd")
+    return (
+        loaded.join(viewed, "fiscal_quarter", "left")
+        .join(quarterly_otd(shipments), "fiscal_quarter", "left")
+        .select(
+            "fiscal_quarter",
+            F.col("rows").alias("loaded_shipments"),
+            *[or_zero(name).alias(name) for name in ("view_rows", "view_value_usd", "total_deliveries")],
+            "otd_rate_pct",
+            "otd_change_vs_prev_quarter",
+            "at_risk_value_millions",
+        )
+    )
+
+
 def read_shipment_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed rows of the shipment exports, each with its file name. Publishes the rejected lines."""
     export = read_export(spark, find_export(spark, source_dir, "shipments"), SHIPMENTS)
@@ -94,19 +142,46 @@ def merge_shipment_updates(spark: SparkSession, data_dir: str, output_dir: str |
     return store.read()
 
 
+def compact_stored_shipments(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Compacts the shipment store that earlier runs left under ``output_dir``, and returns what each month holds."""
+    store = ShipmentStore(spark, Output.of(spark, output_dir, STORE).folder)
+    store.compact()
+    return store_report.monthly_holdings(store.read())
+
+
+def compact_shipment_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Catches the store up with the update feed and compacts it. Returns what each month holds and has shed.
+
+    The feed is applied in ``batches``, so a stop loses the work of only one.
+    """
+    inputs = Inputs(spark, data_dir)
+    store = ShipmentStore(spark, Output.of(spark, output_dir, STORE).folder).initialise(inputs["shipments"])
+    updates = inputs["shipment_updates"]
+    for batch in range(batches):
+        store.upsert(updates.where(F.pmod("update_id", F.lit(batches)) == batch))
+    store.compact()
+    return store_report.holdings_with_history(store.read(), updates)
+
+
 def ingest_dispatches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Completes and checks the dispatch records, stores the good ones as shipments and quarantines the rest.
 
-    Returns the outcome of each. A record that passes on a later run leaves the quarantine.
+    Returns the outcome of each. A record that passes on a later run leaves the quarantine. One that is delivered
+    again stays loaded, but fails ``unique_id`` if the store holds other values under its id.
     """
     inputs, output = Inputs(spark, data_dir), Output.of(spark, output_dir, STORE)
     tagged = disruptions.tag_disruptions(inputs["dispatches"], inputs["warehouses"], inputs["disruption_events"])
     derived = dispatches.derive_shipment_fields(without_copies(tagged, "shipment_id"), inputs["products"])
-    checked = dispatches.with_outcome(staged(derived, "dispatches"), inputs["shipments"], inputs["suppliers"])
+    derived = staged(derived, "dispatches")
+    store = ShipmentStore(spark, output.folder).initialise(inputs["shipments"])
+    used_ids = inputs["shipments"].select("shipment_id").unionByName(store.conflicts(derived))
+    checked = dispatches.with_outcome(derived, used_ids, inputs["suppliers"])
     checked = staged(checked.select(*SHIPMENTS.names, "outcome"), "checked-dispatches")
 
     passed = F.col("outcome") == dispatches.LOADED
-    ShipmentStore(spark, output.folder).initialise(inputs["shipments"]).insert(checked.where(passed))
+    store.insert(checked.where(passed))
     quarantine = SnapshotTable(spark, output.path("quarantine"), checked.schema, ["shipment_id"])
     quarantine.apply_changes(checked, keep=~passed)
     return checked.select(

@@ -1,6 +1,6 @@
 """What the update and dispatch jobs return, in DuckDB SQL."""
 
-from quayside.plans.shared_sql import EVENT_REGIONS, STATUSES
+from quayside.plans.shared_sql import DELAYED, DELIVERED, EVENT_REGIONS, STATUSES, VALUE
 
 DERIVE_SHIPMENT_FIELDS = """
 SELECT DISTINCT shipment_id, round(quantity_units * unit_cost_usd::DECIMAL(24, 9), 2)::DOUBLE AS shipment_value_usd,
@@ -33,6 +33,17 @@ UNION ALL
 SELECT DISTINCT *, 'unchanged', NULL FROM shipments WHERE shipment_id NOT IN (SELECT shipment_id FROM shipment_updates)
 """
 
+COMPACT_SHIPMENT_STORE = f"""
+WITH versions AS (
+    SELECT shipment_id, count(*) AS n
+    FROM (SELECT shipment_id, update_id FROM shipment_updates UNION SELECT shipment_id, NULL FROM shipments) GROUP BY 1
+)
+SELECT coalesce(strftime(ship_date, '%Y-%m'), '(none)') AS ship_month, count(*) AS shipments,
+       count(update_id) AS updated_shipments, sum(n - 1)::BIGINT AS superseded_versions, {DELIVERED} AS delivered,
+       {DELAYED} AS delayed, {VALUE}::DOUBLE AS total_value_usd, max(update_id) AS last_update_id
+FROM ({MERGE_SHIPMENT_UPDATES}) JOIN versions USING (shipment_id) GROUP BY 1
+"""
+
 INGEST_DISPATCHES = f"""
 SELECT DISTINCT shipment_id,
        CASE WHEN shipment_id IN (SELECT shipment_id FROM shipments) THEN 'unique_id'

@@ -34,7 +34,7 @@ def stream_monthly_otd(
     deliveries = inputs.stream("shipments", files_per_batch).where(counted)
     narrow = deliveries.select("shipment_id", "status", "ship_date", "is_delayed", "shipment_value_usd")
     months = delivery.monthly_otd(without_copies(narrow, "shipment_id"))
-    return keep_current(months, output.folder, ["year_month"], interval=interval).result()
+    return keep_current(months, output.folder, ["year_month"], interval=interval, buckets=1).result()
 
 
 def stream_daily_stock_flow(
@@ -47,7 +47,7 @@ def stream_daily_stock_flow(
     """Daily demand and receipts per warehouse, kept current as bookings arrive."""
     inputs, output = Inputs(spark, data_dir), Output.of(spark, output_dir, "stream_daily_stock_flow")
     flows = bookings.daily_stock_flow(inputs.stream("stock_movements", files_per_batch))
-    return keep_current(flows, output.folder, ["warehouse_id", "flow_date"], interval=interval).result()
+    return keep_current(flows, output.folder, ["warehouse_id", "flow_date"], interval=interval, buckets=1).result()
 
 
 def stream_active_alerts(

@@ -2,13 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quayside import folders
+from quayside.functions.dates import year_month
 from quayside.operators.shaping import newest_per_key, stack, without_copies
 from quayside.schemas import SHIPMENT_UPDATES, SHIPMENTS
+from quayside.sources.alternating import SLOTS, newest_record
+from quayside.sources.documents import write_document
 
 # What makes one version of a shipment newer than another. Rows that came from no update have nulls.
 VERSION_ORDER = ("updated_at", "update_id")
@@ -20,13 +23,18 @@ INSERTED = "inserted"
 
 _STORED = StructType([*SHIPMENT_UPDATES.fields, StructField("merge_action", StringType())])
 
+# These lie within the folder of their base, under a name that scans of the base skip.
+_CHANGES = "_log/changes"
+_RECORD = "_log/record"
+
 
 @dataclass(frozen=True)
 class ShipmentStore:
-    """The shipments as first copied, in ``base``, and every later version, appended to ``changes``.
+    """The shipments as last copied or compacted, the base, and every later version, appended to its changes.
 
     A batch reads the stored ids but writes only its own rows. The newest version of each shipment is
     chosen on reading, so batches may come in any order, twice, or again after a write that stopped.
+    One writer at a time.
     """
 
     spark: SparkSession
@@ -34,11 +42,19 @@ class ShipmentStore:
 
     def initialise(self, shipments: DataFrame) -> "ShipmentStore":
         """Copy the shipments in, each once, unless an earlier run has completed that."""
-        return self._with_base(_unversioned(without_copies(shipments, "shipment_id"), UNCHANGED))
+        if self._record() is None:
+            self._write_base(_unversioned(without_copies(shipments, "shipment_id"), UNCHANGED).write, version=0)
+        return self
 
-    def compact_into(self, folder: str) -> "ShipmentStore":
-        """A new store with the same rows and versions, all in its base. Worth it once the changes are many."""
-        return ShipmentStore(self.spark, folder)._with_base(self._current())
+    def compact(self) -> None:
+        """Rewrite the store with one row per shipment, in a folder per ``ship_month`` and in date order within it.
+
+        The new base takes the place of the one before last, with its changes, and counts only once it is complete.
+        Each row keeps its version, so older ones are still refused.
+        """
+        by_month = self._current().withColumn("ship_month", year_month("ship_date")).hint("rebalance", "ship_month")
+        writer = by_month.sortWithinPartitions("ship_month", "ship_date").write.partitionBy("ship_month")
+        self._write_base(writer, self._version() + 1)
 
     def upsert(self, updates: DataFrame) -> None:
         """Store the versions in a batch of shipment updates that are newer than what is stored."""
@@ -53,22 +69,40 @@ class ShipmentStore:
         unknown = shipments.join(self._stored_versions(shipments), "shipment_id", "left_anti")
         self._append(_unversioned(unknown, INSERTED))
 
+    def conflicts(self, shipments: DataFrame) -> DataFrame:
+        """The ids of those of these shipments that are stored already, but in no version with the same values."""
+        offered = shipments.select("shipment_id", F.struct(*SHIPMENTS.names).alias("offered"))
+        compared = stack(self._parts()).join(offered, "shipment_id").groupBy("shipment_id")
+        is_repeat = F.bool_or(F.struct(*SHIPMENTS.names) == F.col("offered"))
+        return compared.agg(is_repeat.alias("is_repeat")).where(~F.col("is_repeat")).select("shipment_id")
+
     def read(self) -> DataFrame:
         """One row per shipment, with ``merge_action`` and the ``update_id`` of the version in force."""
         return self._current().select(*SHIPMENTS.names, "merge_action", "update_id")
 
-    def _with_base(self, rows: DataFrame) -> "ShipmentStore":
-        if not folders.is_complete(self.spark, f"{self.folder}/base"):
-            rows.select(_STORED.names).write.mode("overwrite").parquet(f"{self.folder}/base")
-        return self
+    def _base_path(self, version: int) -> str:
+        return f"{self.folder}/base-{version % SLOTS}"
+
+    def _record(self) -> dict[str, int] | None:
+        return newest_record(self.spark, [f"{self._base_path(slot)}/{_RECORD}" for slot in range(SLOTS)])
+
+    def _version(self) -> int:
+        if (record := self._record()) is None:
+            raise FileNotFoundError(f"there is no shipment store at {self.folder}")
+        return record["version"]
+
+    def _write_base(self, writer: DataFrameWriter, version: int) -> None:
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._base_path(version))
+        write_document(self.spark, f"{self._base_path(version)}/{_RECORD}", {"version": version})
 
     def _append(self, rows: DataFrame) -> None:
-        rows.select(_STORED.names).write.mode("append").parquet(f"{self.folder}/changes")
+        rows.select(_STORED.names).write.mode("append").parquet(f"{self._base_path(self._version())}/{_CHANGES}")
 
     def _parts(self) -> list[DataFrame]:
         """The base and, if there are any, the changes."""
-        names = ["base", "changes"] if folders.exists(self.spark, f"{self.folder}/changes") else ["base"]
-        return [self.spark.read.schema(_STORED).parquet(f"{self.folder}/{name}") for name in names]
+        base = self._base_path(self._version())
+        paths = [path for path in (base, f"{base}/{_CHANGES}") if folders.exists(self.spark, path)]
+        return [self.spark.read.schema(_STORED).parquet(path).select(_STORED.names) for path in paths]
 
     def _current(self) -> DataFrame:
         rows, *appended = self._parts()

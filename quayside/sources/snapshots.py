@@ -1,49 +1,56 @@
-"""A keyed Parquet table that is changed by writing its next version beside the last."""
+"""A keyed Parquet table in which a change rewrites only the buckets of the keys that it touches.
 
-from collections.abc import Sequence
+Each bucket has two slots, and a manifest says which of them is current. A change is written to the other slots
+and takes effect with the next manifest, so a write that stops halfway changes nothing.
+"""
+
+from collections.abc import Collection, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside import folders
 from quayside.operators.shaping import newest_per_key, no_rows
+from quayside.sources.alternating import SLOTS, newest_record
+from quayside.sources.documents import write_document
+from quayside.workspace import cached
+
+BUCKETS = 64
 
-_PREFIX = "version-"
 
-# A reader that opened the version before the current one can still finish.
-_VERSIONS_KEPT = 2
+def _manifest_path(folder: str, version: int) -> str:
+    return f"{folder}/manifest-{version % SLOTS}"
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    return [int(name.removeprefix(_PREFIX)) for name in folders.children(spark, folder) if name.startswith(_PREFIX)]
+def _current_manifest(spark: SparkSession, folder: str) -> dict[str, Any] | None:
+    """The table's ``version`` and ``schema``, and for each bucket its current slot and its number of rows."""
+    return newest_record(spark, [_manifest_path(folder, slot) for slot in range(SLOTS)])
 
 
-def _path(folder: str, version: int) -> str:
-    return f"{folder}/{_PREFIX}{version:010d}"
+def _read_buckets(spark: SparkSession, folder: str, manifest: dict[str, Any], buckets: Collection[int]) -> DataFrame:
+    schema, slots = StructType.fromJson(manifest["schema"]), manifest["slots"]
+    paths = [f"{folder}/rows/_bucket={bucket}/_slot={slots[bucket]}" for bucket in buckets if manifest["rows"][bucket]]
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame | None:
     """The current rows of the snapshot table in a folder, or None before its first write."""
-    for version in reversed(_versions(spark, folder)):
-        if folders.is_complete(spark, _path(folder, version)):
-            return spark.read.parquet(_path(folder, version))
-    return None
+    manifest = _current_manifest(spark, folder)
+    return None if manifest is None else _read_buckets(spark, folder, manifest, range(len(manifest["slots"])))
 
 
 class SnapshotTable:
-    """For result tables that are small beside their input, such as open alerts. One writer at a time.
+    """For results that batches change by key, such as open alerts. One writer at a time.
 
-    Readers see the newest version that was written to its end, so a write that stops halfway changes
-    nothing. The writer removes superseded versions that it wrote itself and leaves all others.
+    The number of ``buckets`` is fixed by the table's first write.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]) -> None:
-        self._spark = spark
-        self._folder = folder
-        self._schema = schema
-        self._keys = list(keys)
-        self._written: list[str] = []
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], buckets: int = BUCKETS
+    ) -> None:
+        self._spark, self._folder, self._schema, self._keys = spark, folder, schema, list(keys)
+        self._unwritten = {"version": 0, "schema": schema.jsonValue(), "slots": [0] * buckets, "rows": [0] * buckets}
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
@@ -52,13 +59,25 @@ class SnapshotTable:
 
     def apply_changes(self, changes: DataFrame, keep: Column | bool = True) -> None:
         """Take one changed row per key: store it where ``keep`` holds, else remove the key. Safe to repeat."""
-        columns = self._schema.names
-        new = changes.select(*columns, F.lit(keep).alias("_keep"), F.lit(True).alias("_is_new"))
-        old = self.read().withColumns({"_keep": F.lit(True), "_is_new": F.lit(False)})
-        merged = newest_per_key(new.unionByName(old), self._keys, ["_is_new"]).where("_keep").select(columns)
-
-        path = _path(self._folder, max(_versions(self._spark, self._folder), default=0) + 1)
-        merged.write.parquet(path)
-        self._written.append(path)
-        while len(self._written) > _VERSIONS_KEPT:
-            folders.remove(self._spark, self._written.pop(0))
+        manifest = _current_manifest(self._spark, self._folder) or self._unwritten
+        slots, rows = list(manifest["slots"]), list(manifest["rows"])
+        bucket_of_key = F.pmod(F.hash(*self._keys), F.lit(len(slots))).alias("_bucket")
+
+        def marked(df: DataFrame, kept: Column | bool, is_new: bool) -> DataFrame:
+            flags = F.lit(kept).alias("_keep"), F.lit(is_new).alias("_is_new")
+            return df.select(*self._schema.names, bucket_of_key, *flags)
+
+        with cached(marked(changes, keep, is_new=True)) as new:
+            touched = [bucket for (bucket,) in new.select("_bucket").distinct().collect()]
+            old = marked(_read_buckets(self._spark, self._folder, manifest, touched), True, is_new=False)
+            merged = newest_per_key(new.unionByName(old), self._keys, ["_is_new"]).where("_keep")
+            with cached(merged.drop("_keep", "_is_new").hint("rebalance", "_bucket")) as current:
+                sizes = dict(current.groupBy("_bucket").count().collect())
+                for bucket in touched:
+                    slots[bucket], rows[bucket] = (slots[bucket] + 1) % SLOTS, sizes.get(bucket, 0)
+                writer = current.withColumn("_slot", F.lit(slots)[F.col("_bucket")]).write.mode("overwrite")
+                writer.option("partitionOverwriteMode", "dynamic").partitionBy("_bucket", "_slot")
+                writer.parquet(f"{self._folder}/rows")
+
+        changed = manifest | {"version": manifest["version"] + 1, "slots": slots, "rows": rows}
+        write_document(self._spark, _manifest_path(self._folder, changed["version"]), changed)

@@ -16,7 +16,7 @@ from quayside import folders
 from quayside.operators.shaping import no_rows
 from quayside.session import session_settings
 from quayside.sources.outputs import write_table
-from quayside.sources.snapshots import SnapshotTable
+from quayside.sources.snapshots import BUCKETS, SnapshotTable
 from quayside.workspace import cached
 
 # The streams remember every id they have seen, which does not fit on the heap.
@@ -54,16 +54,21 @@ def _start(
 
 
 def keep_current(
-    changes: DataFrame, folder: str, keys: Sequence[str], only_while: str | None = None, interval: str | None = None
+    changes: DataFrame,
+    folder: str,
+    keys: Sequence[str],
+    only_while: str | None = None,
+    interval: str | None = None,
+    buckets: int = BUCKETS,
 ) -> LiveTable:
     """Maintain one row per key in ``<folder>/table`` from a streaming aggregation.
 
     ``only_while`` names a boolean column, not stored, without which a key's row is removed. With an
     ``interval`` such as ``"1 minute"`` the query runs until it is stopped; without one, until it has
-    caught up.
+    caught up. A batch rewrites only the ``buckets`` that it touches; one is enough for a table that stays small.
     """
     stored = changes if only_while is None else changes.drop(only_while)
-    table = SnapshotTable(changes.sparkSession, f"{folder}/table", stored.schema, keys)
+    table = SnapshotTable(changes.sparkSession, f"{folder}/table", stored.schema, keys, buckets)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         table.apply_changes(batch, keep=True if only_while is None else F.col(only_while))
