@@ -9,13 +9,18 @@ from quayside.ml.models import TrainedModel
 from quayside.ml.shipment_features import SOURCE_COLUMNS
 from quayside.ml.splits import TEST, TRAIN, in_split
 from quayside.plans.inputs import Inputs
+from quayside.plans.saved_models import saved_model
 from quayside.sources.outputs import MODEL, Output
 from quayside.workspace import checkpointed, staged
 
 
-def _delay_table(inputs: Inputs) -> DataFrame:
+def _uncapped_features(inputs: Inputs) -> DataFrame:
     shipments = inputs.unique_shipments(*SOURCE_COLUMNS, "status", "is_delayed")
-    return staged(shipment_features.delay_features(shipments, inputs.settings.delay_test_from), "delay-features")
+    return shipment_features.delay_features(shipments, inputs.settings.delay_test_from)
+
+
+def _delay_table(inputs: Inputs) -> DataFrame:
+    return staged(_uncapped_features(inputs), "delay-features")
 
 
 def _severity_table(inputs: Inputs) -> DataFrame:
@@ -25,7 +30,11 @@ def _severity_table(inputs: Inputs) -> DataFrame:
 
 def delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24 features of the delay classifier for every shipment, with its label and split."""
-    return delay_risk.capped_features(_delay_table(Inputs(spark, data_dir))).drop("status")
+    inputs = Inputs(spark, data_dir)
+    split = shipment_features.delay_split(inputs.settings.delay_test_from).alias("split")
+    values = inputs.unique_shipments("status", "is_delayed", "shipment_value_usd").select(split, "shipment_value_usd")
+    caps = delay_risk.fit_caps(staged(values, "shipment-values"))
+    return delay_risk.capped_features(_uncapped_features(inputs), caps).drop("status")
 
 
 def severity_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,28 +108,34 @@ def delay_severity_prediction(spark: SparkSession, data_dir: str, output_dir: st
 
 def severity_error_report(spark: SparkSession, predictions: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Publishes the residuals of ``predicted_delay_days`` and the errors by real ``delay_days``; returns those."""
-    days = ("delay_days", "predicted_delay_days")
     reports = {
-        "error_by_severity": lambda: evaluation.error_by_severity(predictions, *days),
-        "residual_histogram": lambda: evaluation.residual_histogram(predictions, *days),
+        "error_by_severity": lambda: evaluation.error_by_severity(predictions, "delay_days", "predicted_delay_days"),
+        "residual_histogram": lambda: residual_histogram(spark, predictions),
     }
     return Output.of(spark, output_dir, "severity_error_report").write_all(reports)["error_by_severity"]
 
 
+def residual_histogram(spark: SparkSession, predictions: DataFrame) -> DataFrame:
+    """How the real ``delay_days`` minus the ``predicted_delay_days`` are spread, in 40 bins, with their mean."""
+    return evaluation.residual_histogram(predictions, "delay_days", "predicted_delay_days")
+
+
 def saved_classifier(inputs: Inputs, output_dir: str | None) -> TrainedModel:
-    """The model that ``delay_risk_scoring`` saved under ``output_dir``; trained now if there is none."""
-    path = Output.of(inputs.spark, output_dir, "delay_risk_scoring").path(MODEL)
-    if TrainedModel.is_saved(inputs.spark, path):
-        return TrainedModel.load(inputs.spark, path)
-    return delay_risk.select_classifier(_delay_table(inputs)).best.save(path)
+    """The model that ``delay_risk_scoring`` saved under ``output_dir``; without a folder, one trained now."""
+
+    def train() -> TrainedModel:
+        return delay_risk.select_classifier(_delay_table(inputs)).best
+
+    return saved_model(inputs.spark, output_dir, ["delay_risk_scoring"], train)
 
 
 def saved_regressor(inputs: Inputs, output_dir: str | None) -> TrainedModel:
-    """The model that ``delay_severity_prediction`` saved under ``output_dir``; trained now if there is none."""
-    path = Output.of(inputs.spark, output_dir, "delay_severity_prediction").path(MODEL)
-    if TrainedModel.is_saved(inputs.spark, path):
-        return TrainedModel.load(inputs.spark, path)
-    return delay_severity.select_regressor(_severity_table(inputs)).best.save(path)
+    """The model that ``delay_severity_prediction`` saved under ``output_dir``; without a folder, one trained now."""
+
+    def train() -> TrainedModel:
+        return delay_severity.select_regressor(_severity_table(inputs)).best
+
+    return saved_model(inputs.spark, output_dir, ["delay_severity_prediction"], train)
 
 
 def delay_feature_importance(
