@@ -1,7 +1,7 @@
 """The reporting period and its calendar labels."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +31,11 @@ class Period:
         """The number of days in the period."""
         return (self.end - self.start).days + 1
 
+    def month_ends(self) -> list[date]:
+        """The days of the period that end a month."""
+        days = (self.start + timedelta(days=offset) for offset in range(self.days))
+        return [day for day in days if (day + timedelta(days=1)).day == 1]
+
     def holds(self, day: Column | str) -> Column:
         """A range test that, unlike a join with the calendar, is pushed into the scan."""
         return as_column(day).between(self.start, self.end)
