@@ -34,14 +34,25 @@ def like_a_cluster(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
