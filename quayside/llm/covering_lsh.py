@@ -6,12 +6,12 @@ to all their vectors, so two fingerprints that differ only there share a bucket
 """
 
 import random
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import slices
@@ -38,13 +38,21 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     return [fixed | sum(1 << bit for bit in free if (vector_of[bit] & table).bit_count() % 2) for table in tables]
 
 
-def _refined(entries: DataFrame, masks: Iterable[int], radius: int) -> DataFrame:
-    """Put each ``fingerprint`` into a bucket of every table that covers the bits outside its ``mask``."""
-    pairs = [(mask, finer) for mask in masks for finer in covering_masks(radius, mask)]
-    signed = np.array(pairs, np.uint64).view(np.int64)
-    tables = entries.sparkSession.createDataFrame(pa.table({"mask": signed[:, 0], "finer": signed[:, 1]}))
-    bucket = F.struct(F.col("finer").alias("mask"), F.col("fingerprint").bitwiseAND(F.col("finer")).alias("bits"))
-    return entries.join(F.broadcast(tables), "mask").select(bucket.alias("bucket"), "fingerprint")
+def _signed(masks: list[int]) -> list[int]:
+    return np.array(masks, np.uint64).view(np.int64).tolist()
+
+
+def _bucketed(fingerprints: DataFrame, masks: Column) -> DataFrame:
+    """Put each ``fingerprint`` into its ``bucket`` under every one of an array of masks."""
+    bucket = F.struct("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits")).alias("bucket")
+    return fingerprints.select("fingerprint", F.explode(masks).alias("mask")).select(bucket, "fingerprint")
+
+
+def _refined(overflow: DataFrame, masks: list[int], radius: int) -> DataFrame:
+    """Put each ``fingerprint`` into the tables that cover the bits outside its ``mask``, which is one of ``masks``."""
+    finer = [_signed(covering_masks(radius, mask % (1 << 64))) for mask in masks]
+    tables = overflow.sparkSession.createDataFrame(pa.table({"mask": masks, "finer": finer}))
+    return _bucketed(overflow.join(F.broadcast(tables), "mask"), F.col("finer"))
 
 
 def _spanning_links(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,17 +84,17 @@ def hamming_links(fingerprints: DataFrame, radius: int, bucket_limit: int = BUCK
     if bucket_limit < 1 << radius:
         raise ValueError("bucket_limit must be at least 2 to the power of the radius")
 
-    pending, masks, buckets = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], []
-    while masks:
-        entries = _refined(pending, masks, radius)
+    entries, buckets = _bucketed(fingerprints, F.lit(_signed(covering_masks(radius)))), []
+    while True:
         sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
         crowded = staged(sizes.where(F.col("size") > bucket_limit), "crowded-buckets")
         marked = join_lookup(entries, crowded, "bucket", spread_by="fingerprint", how="left")
         fitting = marked.where(F.col("size").isNull())
         buckets.append(fitting.groupBy("bucket").agg(F.collect_list("fingerprint").alias("members")))
-        masks = [row.mask % (1 << 64) for row in crowded.select("bucket.mask").distinct().collect()]
-        if masks:
-            overflow = marked.where(F.col("size").isNotNull()).select("fingerprint", "bucket.mask")
-            pending = staged(overflow.distinct(), "crowded-members")
+        masks = [row.mask for row in crowded.select("bucket.mask").distinct().collect()]
+        if not masks:
+            break
+        overflow = marked.where(F.col("size").isNotNull()).select("fingerprint", "bucket.mask")
+        entries = _refined(staged(overflow.distinct(), "crowded-members"), masks, radius)
     shared = stack(buckets).select("members").where(F.size("members") > 1)
     return shared.mapInArrow(partial(_spanning_links, radius), "one long, other long")
