@@ -107,26 +107,27 @@ def _blocks_by_length(
 
 
 def fit_nystroem_svm(
-    similarities: np.ndarray, landmark_gram: np.ndarray, signs: np.ndarray, cost: float
-) -> tuple[np.ndarray, float]:
-    """The coefficient of each landmark, and the bias, of an SVM with squared hinge loss on labels of +1 and -1.
+    similarities: np.ndarray, landmark_gram: np.ndarray, signs: np.ndarray, bias: float, cost: float
+) -> np.ndarray:
+    """The coefficient of each landmark in an SVM with a given bias and squared hinge loss, on labels of +1 and -1.
 
     ``similarities`` has the kernel between each example and each landmark. Whitened by the landmarks' own Gram
     matrix they are Nyström features (Williams and Seeger, 2001), on which the primal is solved by Newton's method.
     """
     eigenvalues, eigenvectors = np.linalg.eigh(landmark_gram.astype(np.float64))
     whitening = eigenvectors[:, eigenvalues > 1e-6] / np.sqrt(eigenvalues[eigenvalues > 1e-6])
-    signed = np.column_stack([similarities @ whitening, np.ones(len(signs))]) * signs[:, None]
+    signed, needed = (similarities @ whitening) * signs[:, None], 1 - signs * bias
 
     def objective(weights: np.ndarray) -> float:
-        return weights @ weights + 2 * cost * np.square(np.maximum(1 - signed @ weights, 0)).sum()
+        return weights @ weights + 2 * cost * np.square(np.maximum(needed - signed @ weights, 0)).sum()
 
     weights = np.zeros(signed.shape[1])
     for _ in range(_NEWTON_STEPS):
-        support = signed[signed @ weights < 1]
-        target = np.linalg.solve(support.T @ support + np.eye(len(weights)) / (2 * cost), support.sum(axis=0))
+        supports = signed @ weights <= needed
+        vectors = signed[supports]
+        target = np.linalg.solve(vectors.T @ vectors + np.eye(len(weights)) / (2 * cost), needed[supports] @ vectors)
         best = min((weights + (target - weights) / 2**halvings for halvings in range(12)), key=objective)
         if objective(best) > objective(weights) * (1 - 1e-6):
             break
         weights = best
-    return whitening @ weights[:-1], float(weights[-1])
+    return whitening @ weights

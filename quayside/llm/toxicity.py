@@ -23,6 +23,9 @@ from quayside.llm.string_kernel import Landmarks, SubsequenceKernel
 
 THRESHOLD = 0.5
 
+# The SVM's bias is fixed on the clean margin, so a sentence can be toxic for what it says but never for what it lacks.
+BIAS = -1.0
+
 # A text is judged by this many of its worst sentences. A margin beyond this range adds no further evidence.
 WORST_SENTENCES = 3
 MARGIN_RANGE = (-1.0, 2.0)
@@ -36,18 +39,17 @@ _SLICE_BYTES = 1 << 20
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted SVM, as landmark words with their coefficients and a bias, and the calibration of its margins."""
+    """A fitted SVM, as landmark words with their coefficients, and the calibration of its margins."""
 
     kernel: SubsequenceKernel
     landmarks: tuple[str, ...]
     coefficients: tuple[float, ...]
-    bias: float
     calibration: tuple[float, ...] = PLAIN_CALIBRATION
 
     def margins(self, text: Column | str) -> Column:
         """The SVM's greatest margins among a text's sentences, falling. The bias stands in for missing sentences."""
         if not self.landmarks:
-            return F.lit([self.bias] * WORST_SENTENCES)
+            return F.lit([BIAS] * WORST_SENTENCES)
         return map_slices(or_empty(text), partial(_Scorer, self), "array<double>", _SLICE_BYTES)
 
     def score(self, text: Column | str) -> Column:
@@ -63,7 +65,7 @@ class _Scorer:
 
     def __init__(self, model: ToxicityModel) -> None:
         self._landmarks = Landmarks(list(model.landmarks), model.kernel)
-        self._coefficients, self._bias = np.array(model.coefficients, np.float32), model.bias
+        self._coefficients = np.array(model.coefficients, np.float32)
         self._cached_words = np.zeros(1 << _CACHE_BITS, np.uint64)
         self._cached_terms = np.zeros(1 << _CACHE_BITS, np.float32)
 
@@ -88,7 +90,7 @@ class _Scorer:
         counts = ranks < WORST_SENTENCES
         worst = np.zeros((len(texts), WORST_SENTENCES))
         worst[owners[counts], ranks[counts]] = sums[np.lexsort((-sums, owners))][counts]
-        return pa.array((worst + self._bias).tolist(), pa.list_(pa.float64()))
+        return pa.array((worst + BIAS).tolist(), pa.list_(pa.float64()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -23,11 +23,12 @@ from quayside.llm.columns import or_empty
 from quayside.llm.ragged import offsets_of
 from quayside.llm.sentences import Sentences
 from quayside.llm.string_kernel import Landmarks, SubsequenceKernel, fit_nystroem_svm
-from quayside.llm.toxicity import MARGIN_RANGE, PLAIN_CALIBRATION, ToxicityModel
+from quayside.llm.toxicity import BIAS, MARGIN_RANGE, PLAIN_CALIBRATION, ToxicityModel
 from quayside.operators.shaping import stack
 from quayside.workspace import staged
 
 _CALIBRATION_STEPS = 500
+_NEGLIGIBLE_COEFFICIENT = 0.02
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class Training:
 
     texts_per_label: int = 5000
     sentences_per_label: int = 3000
-    landmarks: int = 256
+    landmarks: int = 384
     rounds: int = 3
     cost: float = 10.0
     kernel: SubsequenceKernel = SubsequenceKernel()
@@ -137,8 +138,14 @@ def _fit(toxic: list[list[str]], clean: list[list[str]], cues: list[str], traini
     bounds = offsets_of([len(words) for words in examples])
     by_sentence = np.array([by_word[words].sum(axis=0) for words in np.split(word_of, bounds[1:-1])])
     signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
-    coefficients, bias = fit_nystroem_svm(by_sentence, landmarks.similarities(landmark_words), signs, training.cost)
-    return ToxicityModel(training.kernel, tuple(landmark_words), tuple(coefficients.tolist()), bias)
+    gram, kept = landmarks.similarities(landmark_words), np.arange(len(landmark_words))
+    while True:
+        coefficients = fit_nystroem_svm(by_sentence[:, kept], gram[np.ix_(kept, kept)], signs, BIAS, training.cost)
+        # A clean word that counts against a sentence has merely stood beside some insult, so it is given up.
+        is_bystander = (kept >= len(cues)) & (coefficients > _NEGLIGIBLE_COEFFICIENT)
+        if not is_bystander.any():
+            return ToxicityModel(training.kernel, tuple(landmark_words[n] for n in kept), tuple(coefficients.tolist()))
+        kept = kept[~is_bystander]
 
 
 def _calibrated(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
@@ -167,7 +174,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
     sentences = texts.select("sketch", "label", is_whole_text, F.explode("sentences").alias("words"))
     cues = find_cues(sentences, training)
     if not cues:
-        return ToxicityModel(training.kernel, landmarks=(), coefficients=(), bias=-1.0)
+        return ToxicityModel(training.kernel, landmarks=(), coefficients=())
 
     clean_sentences = sentences.where(F.col("label") == 0).select("words").distinct()
     toxic = _toxic_examples(sentences, cues, training.sentences_per_label // 2)
