@@ -125,22 +125,41 @@ class _ItemSearch:
                     item, lead = self._entries[size][entry]
                     yield row, item, int(first + window - bounds[row]) - lead
 
-    def _similarity(self, words: _Words, row: int, item: int, start: int) -> float:
-        item_start, item_end = self._items.bounds[item : item + 2]
-        text_start, text_end = words.bounds[row : row + 2]
-        window = np.clip(text_start + start + np.array([0, item_end - item_start]), text_start, text_end)
-        of_item = self._items.weighted_shingles(self._matching.shingle_words, item_start, item_end)
-        return _cosine(of_item, words.weighted_shingles(self._matching.shingle_words, *window))
+    def _best_window(self, words: _Words, row: int, item: int, starts: set[int]) -> tuple[int, float]:
+        """Of the item-sized windows at these starts in a text, the first that is most like the item, and how much.
+
+        A near fingerprint can be some words off, so the starts that a window's shared shingles imply are tried too.
+        """
+        size = self._matching.shingle_words
+        item_start, item_end = self._items.bounds[item : item + 2].tolist()
+        text_start, text_end = words.bounds[row : row + 2].tolist()
+        wanted = self._items.weighted_shingles(size, item_start, item_end)
+        place_in_item = {shingle: at for at, shingle in enumerate(self._items.shingles(size, item_start, item_end))}
+
+        def window(start: int) -> tuple[int, int]:
+            return text_start + max(start, 0), min(text_start + start + item_end - item_start, text_end)
+
+        def similarity(start: int) -> float:
+            return _cosine(wanted, words.weighted_shingles(size, *window(start)))
+
+        implied = {
+            at - place_in_item[shingle]
+            for start in starts
+            for at, shingle in enumerate(words.shingles(size, *window(start)).tolist(), max(start, 0))
+            if shingle in place_in_item
+        }
+        best = max(sorted(starts | implied), key=similarity)
+        return max(best, 0), similarity(best)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        words = _Words(texts)
-        verified = defaultdict(list)
+        words, starts = _Words(texts), defaultdict(set)
         for row, item, start in self._candidates(words) if self._indexes else ():
-            if (similarity := self._similarity(words, row, item, start)) >= self._matching.min_similarity:
-                verified[row, item].append((max(start, 0), similarity))
+            starts[row, item].add(start)
         leaks = [[] for _ in range(len(texts))]
-        for (row, item), places in verified.items():
-            leaks[row].append((self._item_ids[item], *max(sorted(places), key=lambda place: place[1])))
+        for row, item in starts:
+            start, similarity = self._best_window(words, row, item, starts[row, item])
+            if similarity >= self._matching.min_similarity:
+                leaks[row].append((self._item_ids[item], start, similarity))
         return pa.array(leaks, _LEAKS)
 
 
