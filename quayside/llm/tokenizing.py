@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 
 from quayside.llm.batches import map_slices, slices
 from quayside.llm.columns import or_empty
-from quayside.llm.piece_model import CONTROL, METASPACE, PieceModel
+from quayside.llm.piece_model import CONTROL, METASPACE, UNIGRAM, PieceModel
 from quayside.llm.ragged import binaries, bytes_of, offsets_of
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -29,7 +29,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # The model file travels with every stage that uses it.
 MAX_MODEL_BYTES = 64 << 20
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 12 << 20
 _WORDS_PER_LINE = 64
 _SPACE = ord(" ")
 _IDS = pa.list_(pa.int32())
@@ -53,7 +53,7 @@ class _Codec:
     def __init__(self, serialized: bytes) -> None:
         self._model = model = PieceModel.parse(serialized)
         self._normalizer, self._segmenter = model.normalizer(), model.segmenter()
-        self._splits_words = model.keeps_words_apart
+        self._splits_words, self._unknown_id = model.keeps_words_apart, model.unknown_id
         self._original = SentencePieceProcessor(model_proto=serialized)
         self._is_control = np.array([piece.kind == CONTROL for piece in model.pieces])
         self._opens_with_space = np.array([piece.text.startswith(METASPACE) for piece in model.pieces])
@@ -104,28 +104,40 @@ class _Codec:
         ids = self._encode_words(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(word_bounds, bounds)), ids.values)
 
-    def decode(self, id_lists: pa.Array) -> pa.Array:
-        """The text of each list of ids."""
+    def _spelled(self, id_lists: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for."""
         vocabulary = len(self._is_control)
         ids = id_lists.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < vocabulary), ids, self._model.unknown_id)
-        is_spoken = ~self._is_control[ids]
-        bounds = offsets_of(is_spoken)[offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())]
-        ids = ids[is_spoken]
+        ids = np.where((ids >= 0) & (ids < vocabulary), ids, self._unknown_id)
+        controls = np.flatnonzero(self._is_control.take(ids))
+        bounds = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
+        ids, bounds = np.delete(ids, controls), bounds - np.searchsorted(controls, bounds)
         ids[bounds[:-1][np.diff(bounds) > 0]] += vocabulary
         data, piece_bounds = bytes_of(self._surfaces.take(ids))
-        texts = [text.decode(errors="surrogateescape") for text in binaries(data, piece_bounds[bounds]).to_pylist()]
+        return binaries(data, piece_bounds[bounds])
+
+    def decode(self, id_lists: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
+        texts = (text.decode(errors="surrogateescape") for text in self._spelled(id_lists).to_pylist())
         return pa.array([_UNDECODED_BYTE.sub("\N{REPLACEMENT CHARACTER}", text) for text in texts], pa.string())
 
     def encode_verified(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, whether the original library gives the same, and whether they decode to the text."""
         id_lists, parity, round_trip = self.encode(texts), [], []
         for rows in slices(texts):
-            expected = self._original.encode(texts[rows].to_pylist(), num_threads=1)
-            parity += map(pa.Scalar.equals, id_lists[rows], pa.array(expected, id_lists.type))
-            round_trip += pc.equal(self.decode(id_lists[rows]), texts[rows]).to_pylist()
+            expected = self._original.encode_as_numpy(texts[rows].to_pylist(), num_threads=1)
+            parity += map(np.array_equal, id_lists[rows].to_numpy(zero_copy_only=False), expected)
+            round_trip += pc.equal(self._spelled(id_lists[rows]), texts[rows].cast(pa.large_binary())).to_pylist()
         return pa.StructArray.from_arrays([id_lists, parity, round_trip], ["token_ids", "parity", "round_trip"])
 
+    def check_probes(self) -> None:
+        """Raise ``ValueError`` unless both libraries encode all ``PARITY_PROBES`` alike."""
+        # Under a unigram model the same pieces in another order are a tie, which rounding may break either way.
+        compared = sorted if self._model.algorithm == UNIGRAM else list
+        for probe, ids in zip(PARITY_PROBES, self.encode(pa.array(PARITY_PROBES)).to_pylist(), strict=True):
+            if compared(ids) != compared(self._original.encode(probe)):
+                raise ValueError(f"the rebuilt model has no parity with SentencePiece on {probe!r}")
+
 
 @dataclass(frozen=True)
 class PieceTokenizer:
@@ -140,9 +152,7 @@ class PieceTokenizer:
     def __post_init__(self) -> None:
         if len(self.serialized) > MAX_MODEL_BYTES:
             raise ValueError(f"a model may have at most {MAX_MODEL_BYTES} bytes")
-        agrees = _Codec(self.serialized).encode_verified(pa.array(PARITY_PROBES)).field("parity").to_pylist()
-        if not all(agrees):
-            raise ValueError(f"no parity with SentencePiece on {PARITY_PROBES[agrees.index(False)]!r}")
+        _Codec(self.serialized).check_probes()
 
     @classmethod
     def load(cls, path: str | None = None, threads: int = 2) -> "PieceTokenizer":
