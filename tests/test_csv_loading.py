@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from quayside.plans import loading
 from quayside.session import session_settings
 from quayside.sources.csv_exports import read_export
+from quayside.sources.database import open_database
 from quayside.sources.outputs import Output
 from quayside.sources.tables import Tables
 from tests.building import values
@@ -107,3 +108,30 @@ def test_a_column_can_go_by_another_heading(spark, tmp_path):
     (tmp_path / "a.csv").write_text("name,n\nx,1\n")
     export = read_export(spark, [str(tmp_path)], StructType.fromDDL("hub string, n int"), headings={"hub": "name"})
     assert values(export.rows, "hub", "n") == [("x", 1)]
+
+
+def test_a_later_session_reads_the_published_view_and_sees_a_new_load(spark, tmp_path):
+    header = "shipment_id,product_id,supplier_id,origin_warehouse_id,destination_warehouse_id,ship_date,status"
+    exports = {
+        "suppliers": "supplier_id\nS\nS\n",
+        "products": "product_id\nP\n",
+        "warehouses": "warehouse_id\nW\n",
+        "shipments": f"{header}\nA,P,S,W,W,2023-02-01,Delivered\nB,P,,W,W,2023-05-01,Lost\n",
+    }
+    for name, text in exports.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    source_dir, target_dir = str(tmp_path), str(tmp_path / "database")
+
+    def in_a_later_session(statement):
+        session = spark.newSession()
+        open_database(session, target_dir)
+        return sorted(value for (value,) in session.sql(statement).collect())
+
+    quarters = loading.build_reporting_database(spark, source_dir, target_dir)
+    assert sorted(quarters.collect()) == [("FY2023-Q1", 1, 2, 0, 1, 0, None, 0), ("FY2023-Q2", 1, 0, 0, 0, *[None] * 3)]
+    assert in_a_later_session("SELECT shipment_id FROM shipment_view") == ["A", "A"]
+    assert in_a_later_session("SELECT row_count FROM table_rows") == [0, 0, 1, 1, 2, 2, 2, 731]
+
+    (tmp_path / "shipments.csv").write_text(f"{header}\nC,P,S,W,W,2024-02-01,Delivered\n")
+    loading.load_star_schema(spark, source_dir, target_dir)
+    assert in_a_later_session("SELECT shipment_id FROM shipment_view") == ["C", "C"]

@@ -87,3 +87,19 @@ def test_the_warehouse_page_follows_its_filters(spark, data_dir, tmp_path):
     assert values(counts.where("series_count > 0"), "scope", "stock_health") == [("all", "Critical")]
     alerts = Output.of(spark, str(tmp_path), "stock_health_overview").read("reorder_alerts")
     assert values(alerts, "product_id", "warehouse_id") == [("P1", "W1")]
+
+
+@pytest.mark.parametrize(
+    ("filters", "listed", "bins"),
+    [
+        ({}, ["critical", "edge", "low", "unscored"], [("CRITICAL", 20), ("LOW", 1), ("MEDIUM", 8)]),
+        ({"modes": ["Rail"], "levels": ["MEDIUM", "CRITICAL"]}, ["critical", "unscored"], [("CRITICAL", 20)]),
+        ({"statuses": []}, [], []),
+    ],
+)
+def test_all_parts_of_the_operations_page_follow_one_choice(spark, data_dir, scores, tmp_path, filters, listed, bins):
+    panels = dashboards.operations_page(spark, data_dir, scores, str(tmp_path), **filters)
+    assert values(Output.of(spark, str(tmp_path), "operations_page").read("shipments"), "shipment_id") == listed
+    assert values(panels.where("label = 'TOTAL'"), "shipments") == [len(listed)]
+    assert sum(values(panels.where("panel = 'carriers'"), "shipments")) == len(listed)
+    assert values(panels.where("panel = 'histogram'"), "label", "bin") == bins

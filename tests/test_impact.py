@@ -4,7 +4,7 @@ import pytest
 
 from quayside.operators import impact
 from quayside.operators.shaping import constant_rows
-from quayside.plans.impact import impact_inputs
+from quayside.plans.impact import cost_of_delay_by_supplier, impact_inputs
 from tests.building import by_key, day, product, reading, shipment, supplier, values, warehouse, write_tables
 
 
@@ -81,3 +81,15 @@ def test_totals_by_segment_count_a_stockout_in_the_year_it_began(spark, tmp_path
     )
     totals = impact_inputs(spark, data_dir, segment)
     assert values(totals, segment, "year", "shipments", "stockout_events", "avg_stock_value") == expected
+
+
+def test_a_supplier_answers_for_stockouts_in_a_year_without_shipments(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        suppliers=[supplier("S1"), supplier("idle")],
+        products=[product(primary_supplier_id="idle"), product("P2", primary_supplier_id="unknown")],
+        shipments=[shipment()],
+        inventory=[reading(0, 0), reading(1, 5), reading(2, 0), reading(400, 5), reading(0, 0, product_id="P2")],
+    )
+    costs = cost_of_delay_by_supplier(spark, data_dir)
+    assert values(costs, "supplier_id", "year", "total_cost") == [("S1", 2023, 0), ("idle", 2023, 8400)]

@@ -55,23 +55,34 @@ def test_the_summary_is_one_json_record_that_replaces_the_last(spark, empty_dir,
     }
 
 
-def test_a_snapshot_table_ignores_unfinished_versions_and_removes_only_its_own(spark, tmp_path):
-    def rows(*pairs):
-        return frame(spark, "k string, n int", list(pairs))
+def keyed_rows(spark, *pairs):
+    return frame(spark, "k string, n int", list(pairs))
 
-    def opened():
-        return SnapshotTable(spark, str(tmp_path), rows().schema, ["k"])
 
-    assert opened().read().isEmpty()
-    opened().apply_changes(rows(("a", 1), ("b", 1)))
-    (tmp_path / "version-0000000002").mkdir()
-    table = opened()
-    assert values(table.read(), "k") == ["a", "b"]
+def snapshot_table(spark, folder, buckets):
+    return SnapshotTable(spark, str(folder), keyed_rows(spark).schema, ["k"], buckets)
 
-    for change in (("a", 0), ("b", 2), ("c", 3)):
-        table.apply_changes(rows(change), keep=F.col("n") > 0)
-    assert values(table.read(), "k", "n") == [("b", 2), ("c", 3)]
-    assert sorted(int(path.name[-2:]) for path in tmp_path.iterdir()) == [1, 2, 4, 5]
+
+def test_a_snapshot_table_ignores_an_unfinished_version_and_keeps_two_across_runs(spark, tmp_path):
+    assert snapshot_table(spark, tmp_path, 1).read().isEmpty()
+    snapshot_table(spark, tmp_path, 1).apply_changes(keyed_rows(spark, ("a", 1), ("b", 1)))
+    keyed_rows(spark, ("half", 1)).write.parquet(str(tmp_path / "rows/_bucket=0/_slot=0"))
+    (tmp_path / "manifest-0").mkdir()
+    assert values(snapshot_table(spark, tmp_path, 1).read(), "k") == ["a", "b"]
+
+    for change, left in ((("a", 0), ["b"]), (("b", 0), []), (("b", 2), ["b"]), (("c", 3), ["b", "c"])):
+        snapshot_table(spark, tmp_path, 1).apply_changes(keyed_rows(spark, change), keep=F.col("n") > 0)
+        assert values(snapshot_table(spark, tmp_path, 1).read(), "k") == left
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+
+
+def test_a_change_to_one_key_rewrites_one_bucket(spark, tmp_path):
+    table = snapshot_table(spark, tmp_path, 8)
+    table.apply_changes(keyed_rows(spark, *[(f"key{number}", 1) for number in range(100)]))
+    before = set(tmp_path.rglob("*.parquet"))
+    table.apply_changes(keyed_rows(spark, ("key7", 2)))
+    assert (len(before), len(set(tmp_path.rglob("*.parquet")) ^ before)) == (8, 1)
+    assert values(table.read(), "n") == [1] * 99 + [2]
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -89,4 +100,26 @@ def test_only_what_a_block_staged_is_discarded(spark):
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/data"}))
+
+
+def test_without_a_configured_folder_the_warehouse_is_used():
+    chosen = [None]
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"})
+    assert shared_folder(session).startswith("hdfs:///warehouse/")
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "alone"),
+    [
+        ("data_quality_audit", "histograms", "value_histograms"),
+        ("data_quality_audit", "delay_distribution", "delay_distribution"),
+        ("delay_exploration", "delay_severity_by_cause", "delay_severity_by_cause"),
+        ("executive_overview", "modes", "mode_cost_tradeoff"),
+        ("root_cause_summary", "delay_pareto", "delay_pareto"),
+    ],
+)
+def test_a_rolled_up_report_equals_the_job_that_reads_the_rows(spark, awkward_dir, tmp_path, job, name, alone):
+    JOBS[job](spark, awkward_dir, str(tmp_path))
+    assert_same_table(Output.of(spark, str(tmp_path), job).read(name), JOBS[alone](spark, awkward_dir))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from quayside.ml.stock_features import with_stock_features
 from quayside.operators import stock_history, views
-from quayside.plans import delivery, inventory, suppliers
+from quayside.operators.joining import join_lookup
+from quayside.plans import delivery, impact, inventory, suppliers
 from quayside.session import session_settings
 from quayside.sources.tables import Tables
-from tests.building import day, shipment, table
+from tests.building import day, shipment, table, values
 from tests.comparing import assert_same_table
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -34,7 +35,24 @@ def test_filters_and_column_choice_reach_the_scan(spark, small_dir, plan_of):
 
 @pytest.mark.parametrize("job", [delivery.worst_delays, suppliers.supplier_portfolio, inventory.inventory_view])
 def test_no_table_that_grows_is_broadcast_unchecked(spark, small_dir, plan_of, job):
-    assert "Broadcast" not in plan_of(job(spark, small_dir))
+    broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(.*)\]", plan_of(job(spark, small_dir)))
+    assert {re.sub(r"#\w+", "", columns) for columns in broadcast} == {"_key_hash, _parts"}
+
+
+def test_the_worst_delays_are_one_lazy_plan(spark, small_dir, plan_of):
+    plan = plan_of(delivery.worst_delays(spark, small_dir))
+    assert "TakeOrderedAndProject" in plan
+    assert "ExistingRDD" not in plan
+
+
+def test_daily_readings_take_one_scan_and_are_thinned_before_the_shuffle(spark, small_dir, plan_of):
+    plan = plan_of(inventory.stockout_streaks(spark, small_dir))
+    assert plan.count("inventory.parquet") == 1
+    assert "row_number(), 1, Partial" in plan
+
+
+def test_the_years_to_compare_reach_the_scan_as_dates(spark, small_dir, plan_of):
+    assert "GreaterThanOrEqual(ship_date,2023-01-01)" in plan_of(delivery.year_over_year(spark, small_dir))
 
 
 def test_the_latest_reading_is_narrowed_down_before_the_shuffle(spark, small_dir, plan_of):
@@ -42,11 +60,25 @@ def test_the_latest_reading_is_narrowed_down_before_the_shuffle(spark, small_dir
 
 
 def test_all_stock_features_share_one_shuffle_by_series(spark, small_dir, plan_of):
-    def shuffles_by_series(df):
-        return len(re.findall(r"hashpartitioning\(product_id#\d+, warehouse_id#\d+, \d+\)", plan_of(df)))
+    plan = plan_of(with_stock_features(stock_history.daily_readings(Tables(spark, small_dir)["inventory"])))
+    assert len(re.findall(r"hashpartitioning\(product_id#\d+, warehouse_id#\d+, \d+\)", plan)) == 1
+
+
+@pytest.mark.parametrize(("hot_key", "how"), [(0, "inner"), (None, "left")])
+def test_no_task_gets_all_rows_of_a_hot_key_even_without_adaptive_execution(spark, hot_key, how):
+    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id") % 5000))
+    lookup = spark.range(5000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
+        joined = join_lookup(rows, lookup, "key", "id", how)
+        assert_same_table(joined, rows.join(lookup, "key", how))
+        assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 3000
+
 
-    readings = stock_history.daily_readings(Tables(spark, small_dir)["inventory"])
-    assert shuffles_by_series(with_stock_features(readings)) == shuffles_by_series(readings)
+def test_supplier_costs_are_summed_before_the_suppliers_are_joined(spark, small_dir, plan_of):
+    plan = plan_of(impact.cost_of_delay_by_supplier(spark, small_dir))
+    shuffled = re.findall(r"Input \[\d+\]: (.*)\nArguments: hashpartitioning\(supplier_id", plan)
+    assert shuffled
+    assert not any("shipment_value_usd" in columns for columns in shuffled)
 
 
 def test_the_join_with_a_hot_supplier_is_split(spark, plan_of):

@@ -55,21 +55,54 @@ def test_any_order_and_batching_gives_the_same_table(store, batches):
 def test_repeating_a_batch_stores_nothing(spark, store):
     upsert(store, *range(5))
     upsert(store, *range(5))
-    assert spark.read.parquet(f"{store.folder}/changes").count() == 2
+    assert spark.read.parquet(f"{store.folder}/base-0/_log/changes").count() == 2
 
 
 def test_files_that_a_stopped_write_left_twice_do_no_harm(store, tmp_path):
     upsert(store, *range(5))
-    for file in list((tmp_path / "store" / "changes").glob("*.parquet")):
+    for file in list((tmp_path / "store/base-0/_log/changes").glob("*.parquet")):
         shutil.copy(file, file.with_name(f"again-{file.name}"))
     assert contents(store) == MERGED
 
 
-def test_a_compacted_store_still_refuses_older_versions(store, tmp_path):
+def test_a_compacted_store_still_refuses_older_versions(store):
     upsert(store, 1, 3)
-    compacted = store.compact_into(str(tmp_path / "compacted"))
-    upsert(compacted, 0, 2, 4)
-    assert contents(compacted) == MERGED
+    store.compact()
+    upsert(store, 0, 2, 4)
+    assert contents(store) == MERGED
+
+
+def test_compacting_again_and_again_leaves_two_versions_laid_out_by_month(spark, tmp_path):
+    feed = [*UPDATES, update(9, "B", hour=1, ship_date=None)]
+    data_dir = write_tables(tmp_path, shipments=[shipment(shipment_id=name) for name in "AB"], shipment_updates=feed)
+    for _ in range(2):
+        months = loading.compact_shipment_store(spark, data_dir, data_dir)
+        assert values(months, "ship_month", "shipments", "superseded_versions") == [("(none)", 1, 1), ("2023-01", 2, 4)]
+    assert values(loading.compact_stored_shipments(spark, data_dir), "shipments") == [1, 2]
+
+    versions = sorted((tmp_path / loading.STORE).iterdir())
+    assert [spark.read.parquet(str(version)).count() for version in versions] == [3, 3]
+    assert all((version / "ship_month=2023-01").is_dir() for version in versions)
+    with pytest.raises(FileNotFoundError):
+        loading.compact_stored_shipments(spark, str(tmp_path / "mistyped"))
+
+
+def test_a_compaction_that_stopped_changes_nothing(spark, store):
+    upsert(store, *range(5))
+    table(spark, "shipments", [shipment()]).write.parquet(f"{store.folder}/base-1")
+    assert contents(store) == MERGED
+    store.compact()
+    assert contents(store) == MERGED
+
+
+def test_a_second_delivery_with_other_values_is_quarantined(spark, tmp_path):
+    known = {"suppliers": [supplier()], "products": [product()], "warehouses": [], "disruption_events": []}
+    for quantity, outcome in ((10, "loaded"), (11, "unique_id")):
+        records = [dispatch(shipment_id="same"), dispatch(shipment_id="changed", quantity_units=quantity)]
+        data_dir = write_tables(tmp_path / f"delivery-{quantity}", dispatches=records, shipments=[], **known)
+        outcomes = loading.ingest_dispatches(spark, data_dir, str(tmp_path))
+        assert values(outcomes, "shipment_id", "outcome") == [("changed", outcome), ("same", "loaded")]
+    assert values(ShipmentStore(spark, f"{tmp_path}/{loading.STORE}").read(), "quantity_units") == [10, 10]
 
 
 def test_ingesting_twice_adds_rows_once_and_a_mended_record_leaves_the_quarantine(spark, tmp_path):

@@ -10,14 +10,21 @@ def readings(spark, records):
     return stock_history.daily_readings(table(spark, "inventory", records))
 
 
-@pytest.mark.parametrize("crowded_rows", [3, 1000])
-def test_a_recount_replaces_the_count_in_crowded_and_ordinary_series(spark, crowded_rows):
+def test_a_recount_replaces_the_count(spark):
     recounted = [reading(0, 5), reading(0, 6), reading(0, None), reading(1, 7)] * 2
     rows = table(spark, "inventory", [*recounted, reading(0, 1, product_id="P2"), reading(0, 9, product_id=None)])
-    daily = stock_history.daily_readings(rows, crowded_rows)
+    daily = stock_history.daily_readings(rows)
     assert values(daily, "product_id", "stock_level") == [("P1", 6), ("P1", 7), ("P2", 1)]
 
 
+def test_a_series_that_is_a_third_of_the_rows_gives_one_reading_a_day(spark, like_a_cluster):
+    crowded = [reading(count % 3, count) for count in range(6000)]
+    ordinary = [reading(offset, 1, product_id=f"Q{number}") for number in range(120) for offset in range(100)]
+    daily = stock_history.daily_readings(table(spark, "inventory", crowded + ordinary).repartition(4))
+    assert values(daily.where("product_id = 'P1'"), "stock_level") == [5997, 5998, 5999]
+    assert daily.count() == 12_003
+
+
 def test_a_late_row_for_an_earlier_day_is_not_the_latest(spark):
     rows = table(spark, "inventory", [reading(5, 50, reorder_point=None), reading(4, 40)])
     assert values(stock_history.latest_readings(rows), "stock_level", "reorder_point") == [(50, None)]

@@ -1,21 +1,27 @@
 """The four models, trained once with their real settings and tested on rows that they have not seen."""
 
+from datetime import date
+
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from quayside.functions.stock import SERIES
-from quayside.ml import delay_severity
+from quayside.ml import delay_severity, stock_forecast
 from quayside.ml.encoding import FeatureEncoder
 from quayside.ml.models import TrainedModel, training_matrix
 from quayside.ml.shipment_features import DELAY_FEATURES
+from quayside.ml.stock_features import STOCK_FEATURES, TARGET
 from quayside.ml.supplier_risk import RISK_TIERS
-from quayside.plans import delay_models, delay_models_sql, stock_models_sql, streams, supplier_models
-from quayside.plans.shared_sql import CURRENT_STOCK
+from quayside.plans import delay_models, delay_models_sql, stock_models, stock_models_sql, streams, supplier_models
+from quayside.plans.shared_sql import CURRENT_STOCK, READINGS
 from quayside.plans.supplier_models_sql import RISK_SCORES
 from quayside.plans.training import train_all_models
 from quayside.sources.outputs import Output, read_table
+from tests import independent_fits
 from tests.building import (
     day,
     frame,
@@ -77,8 +83,38 @@ def test_the_classifier_beats_contract_reliability_on_the_next_year(risks, publi
     assert published("delay_risk_scoring", "candidates")["test_auc"].max() == pytest.approx(achieved)
 
 
-def test_cross_validation_agrees_with_the_test_year_and_with_the_training_job(spark, medium_dir, published):
-    selection = delay_models.delay_model_selection(spark, medium_dir).toPandas()
+@pytest.fixture(scope="module")
+def selection(spark, medium_dir):
+    return delay_models.delay_model_selection(spark, medium_dir).toPandas()
+
+
+def as_matrix(rows, features):
+    """Labels as codes in sorted order, and null numbers as their median."""
+    labels = [name for name in features if isinstance(rows[name].dropna().iloc[0], str)]
+    codes = {name: rows[name].fillna("None").rank(method="dense") for name in labels}
+    numbers = rows[list(features)].assign(**codes).astype(float)
+    return numbers.fillna(numbers.median()).to_numpy()
+
+
+@pytest.mark.parametrize(
+    ("name", "fit"),
+    [
+        ("Logistic Regression", independent_fits.logistic_regression),
+        ("Random Forest", independent_fits.random_forest),
+        ("Gradient Boosting", independent_fits.gradient_boosting),
+    ],
+)
+def test_each_classifier_is_as_good_as_an_independent_fit(selection, medium_dir, name, fit):
+    settled = f"FROM ({delay_models_sql.DELAY_FEATURES}) WHERE split <> 'score' ORDER BY 1"
+    rows = run_sql(settled, medium_dir).to_pandas()
+    inputs, trains = as_matrix(rows, DELAY_FEATURES), (rows["split"] == "train").to_numpy()
+    labels = rows["is_delayed"].to_numpy(float)
+    tested = rows[~trains].assign(score=fit(inputs[trains], labels[trains], inputs[~trains]))
+    achieved = selection.set_index("model_name").loc[name, "test_auc"]
+    assert achieved == pytest.approx(auc(tested["is_delayed"], tested["score"]), abs=0.03)
+
+
+def test_cross_validation_agrees_with_the_test_year_and_with_the_training_job(selection, published):
     compared = one_to_one(selection, published("delay_risk_scoring", "candidates"), ["model_name"])
     np.testing.assert_allclose(compared["test_auc"], compared["test_auc_expected"], atol=1e-6)
     np.testing.assert_allclose(compared["cv_auc"], compared["test_auc"], atol=0.06)
@@ -124,8 +160,79 @@ def test_every_series_gets_a_forecast_however_short_its_history(published, mediu
     assert (rows["stockout_alert"] == (rows["forecast_stock_30d"] <= rows["reorder_point"])).all()
 
 
+def test_the_forecasts_go_with_those_of_an_independent_fit(published, medium_dir):
+    earlier = f"FROM ({stock_models_sql.INVENTORY_TS_FEATURES}) WHERE snapshot_date < DATE '2024-06-01'"
+    both = f"{earlier} UNION ALL BY NAME FROM ({stock_models_sql.STOCK_FORECAST_INPUTS}) ORDER BY ALL"
+    rows = run_sql(both, medium_dir).to_pandas()
+    inputs, trains = as_matrix(rows, STOCK_FEATURES), rows[TARGET].notna().to_numpy()
+    seen = (inputs[trains], rows[TARGET].to_numpy(float)[trains])
+    independent = independent_fits.gradient_boosting(*seen, inputs[~trains], trees=200, depth=5, classifies=False)
+    compared = one_to_one(published("inventory_forecast", "forecast"), rows[~trains].assign(other=independent), SERIES)
+    assert compared["forecast_stock_30d"].corr(compared["other"]) >= 0.85
+
+
+def test_the_forecaster_fills_missing_thresholds_with_medians(spark, output_dir):
+    fills = TrainedModel.load(spark, f"{output_dir}/inventory_forecast/model").encoder.fills
+    assert min(fills["reorder_point"], fills["optimal_stock_level"], fills["daily_demand_units"]) > 0
+
+
+def test_the_backtest_job_trains_and_tests_on_its_own(spark, small_dir, tmp_path, monkeypatch):
+    # A few large steps stand in for the two hundred small ones, whose accuracy the tests above cover.
+    monkeypatch.setattr(stock_forecast, "GBTRegressor", lambda **_: GBTRegressor(maxIter=3, stepSize=0.5))
+    tested = stock_models.stock_forecast_backtest(spark, small_dir, str(tmp_path))
+    traced = stock_models.series_backtest(spark, small_dir, str(tmp_path)).where("split = 'test'")
+    later = f"FROM ({stock_models_sql.INVENTORY_TS_FEATURES}) WHERE snapshot_date >= DATE '2024-06-01'"
+    assert tested.count() == run_sql(later, small_dir).num_rows
+    assert traced.join(tested, [*SERIES, "snapshot_date", "forecast_stock"]).count() == traced.count() > 0
+
+
+def test_every_long_series_is_traced_with_its_recent_error(spark, medium_dir, output_dir):
+    examples = f"""
+        SELECT *, row_number() OVER (own ORDER BY snapshot_date DESC) AS recency
+        FROM ({stock_models_sql.INVENTORY_TS_FEATURES})
+        NATURAL JOIN (SELECT product_id, warehouse_id, count(*) AS series_readings FROM {READINGS} GROUP BY 1, 2)
+        WINDOW own AS (PARTITION BY product_id, warehouse_id) QUALIFY count(*) OVER own >= 30"""
+    traced = stock_models.series_backtest(spark, medium_dir, output_dir).toPandas()
+    rows = one_to_one(traced, run_sql(examples, medium_dir).to_pandas(), [*SERIES, "recency", "series_readings"])
+    rows["error"] = (rows[TARGET] - rows["forecast_stock"]).abs()
+    recent = rows[rows["recency"] <= 120].sort_values("snapshot_date").groupby(SERIES)
+    np.testing.assert_allclose(recent["recent_mae"].first(), recent["error"].mean())
+    assert (recent["reorder_line"].last() == recent["reorder_point"].first()).all()
+
+
+def test_monthly_runs_use_the_saved_forecaster_and_mark_new_alerts(spark, medium_dir, output_dir, published):
+    runs = stock_models.refresh_stock_forecast(spark, medium_dir, output_dir).toArrow()
+    latest = f"""SELECT *, last_day(snapshot_date) AS run_date FROM {READINGS} WHERE snapshot_date >= DATE '2024-06-01'
+        QUALIFY row_number() OVER (PARTITION BY product_id, warehouse_id, run_date ORDER BY snapshot_date DESC) = 1"""
+    rows = one_to_one(runs.to_pandas(), run_sql(latest, medium_dir).to_pandas(), ["run_date", *SERIES, "snapshot_date"])
+    rows = rows.sort_values("run_date")
+    raised_before = rows.groupby(SERIES)["stockout_alert"].shift(fill_value=False)
+    assert (rows["new_alert"] == (rows["stockout_alert"] & ~raised_before)).all()
+
+    last = rows.groupby(SERIES).tail(1).merge(published("inventory_forecast", "forecast"), on=SERIES)
+    assert (last["forecast_stock_30d_x"] == last["forecast_stock_30d_y"]).all()
+    examples = run_sql(stock_models_sql.INVENTORY_TS_FEATURES, medium_dir).to_pandas()
+    known = rows.merge(examples[[*SERIES, "snapshot_date", TARGET]])
+    errors = known[["forecast_stock_30d", "stock_level"]].sub(known[TARGET], axis=0).abs().mean()
+    assert errors["forecast_stock_30d"] <= 0.85 * errors["stock_level"]
+
+    july = date(2024, 7, 31)
+    repeated = stock_models.refresh_stock_forecast(spark, medium_dir, output_dir, [july])
+    assert_same_table(repeated, runs.filter(pc.field("run_date") == july))
+    assert len(published("refresh_stock_forecast", "runs")) == runs.num_rows
+
+
+@pytest.mark.parametrize(
+    "job", [delay_models.open_shipment_response_plan, streams.stream_delay_scoring, stock_models.series_backtest]
+)
+def test_a_folder_without_a_model_is_an_error_and_starts_no_training(spark, small_dir, tmp_path, job):
+    with pytest.raises(FileNotFoundError, match="no saved model"):
+        job(spark, small_dir, str(tmp_path))
+
+
 def test_published_supplier_scores_take_the_place_of_the_heuristic(spark, medium_dir, output_dir):
-    assert "risk_tier" not in supplier_models.current_supplier_risk(spark, medium_dir).columns
+    unpublished = supplier_models.current_supplier_risk(spark, medium_dir)
+    assert set(values(unpublished, "source", "risk_tier")) == {("heuristic", None)}
     scores = supplier_models.current_supplier_risk(spark, medium_dir, output_dir).toPandas()
     rows = one_to_one(scores, run_sql(RISK_SCORES, medium_dir).to_pandas(), ["supplier_id"])
     np.testing.assert_allclose(rows["risk_score"], rows["score"].astype(float))
