@@ -30,15 +30,11 @@ def join_lookup(
         return rows.join(lookup, key, how)
 
     keys = [key] if isinstance(key, str) else key
-    counted = rows if among is None else among
+    counts = (rows if among is None else among).groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
     shares = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = counted.agg(F.count("*")).scalar()
+    needed = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * shares)
     # Fewer than ``shares`` keys can hold more than one share each, which bounds the broadcast.
-    hot = (
-        counted.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .agg(F.ceil(F.try_divide(F.count("*"), total) * shares).alias("_parts"))
-        .where(F.col("_parts") > 1)
-    )
+    hot = counts.select("_key_hash", needed.alias("_parts")).where(F.col("_parts") > 1)
     parts = F.coalesce("_parts", F.lit(1))
 
     def salted(df: DataFrame, salt: Column) -> DataFrame:

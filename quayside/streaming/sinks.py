@@ -19,7 +19,7 @@ from quayside.sources.outputs import write_table
 from quayside.sources.snapshots import BUCKETS, SnapshotTable
 from quayside.workspace import cached
 
-# The streams remember every id they have seen, which does not fit on the heap.
+# The streams remember every id they have seen, which does not fit on the heap. The session may say otherwise.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,8 +49,10 @@ def _start(
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/progress")
     # A query takes its own copy of the session's settings when it starts.
-    with _STARTING, session_settings(stream.sparkSession, STATE_ON_DISK):
-        return writer.foreachBatch(write).trigger(**trigger).start()
+    with _STARTING:
+        spark = stream.sparkSession
+        with session_settings(spark, {name: spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}):
+            return writer.foreachBatch(write).trigger(**trigger).start()
 
 
 def keep_current(

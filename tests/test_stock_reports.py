@@ -1,7 +1,5 @@
 """Stock reports on rows whose answers are worked out by hand."""
 
-import pytest
-
 from quayside.operators import bookings, stock_history, stock_status, views
 from tests.building import day, frame, movement, product, reading, series, table, values, warehouse
 

@@ -29,6 +29,7 @@ def test_shuffled_files_over_two_runs(spark, tmp_path, job, feed):
             write_tables(tmp_path / "data", **{feed: tables[feed][part::3]})
         result = getattr(streams, job)(spark, data_dir, str(tmp_path / "out"), files_per_batch=1)
         assert_same_table(result, run_sql(getattr(streams_sql, job.upper()), data_dir))
+    assert any((tmp_path / "out" / job / "progress").rglob("*.changelog")), "the state is not in RocksDB"
 
 
 def test_a_batch_that_was_written_but_not_committed_counts_once(spark, tmp_path, monkeypatch):

@@ -17,7 +17,7 @@ from quayside.ml.shipment_features import DELAY_FEATURES
 from quayside.ml.stock_features import STOCK_FEATURES, TARGET
 from quayside.ml.supplier_risk import RISK_TIERS
 from quayside.plans import delay_models, delay_models_sql, stock_models, stock_models_sql, streams, supplier_models
-from quayside.plans.shared_sql import CURRENT_STOCK, READINGS
+from quayside.plans.shared_sql import CURRENT_STOCK, KNOWN_SERIES, READINGS
 from quayside.plans.supplier_models_sql import RISK_SCORES
 from quayside.plans.training import train_all_models
 from quayside.sources.outputs import Output, read_table
@@ -202,7 +202,8 @@ def test_every_long_series_is_traced_with_its_recent_error(spark, medium_dir, ou
 
 def test_monthly_runs_use_the_saved_forecaster_and_mark_new_alerts(spark, medium_dir, output_dir, published):
     runs = stock_models.refresh_stock_forecast(spark, medium_dir, output_dir).toArrow()
-    latest = f"""SELECT *, last_day(snapshot_date) AS run_date FROM {READINGS} WHERE snapshot_date >= DATE '2024-06-01'
+    latest = f"""SELECT *, last_day(snapshot_date) AS run_date FROM {READINGS}
+        WHERE snapshot_date >= DATE '2024-06-01' AND {KNOWN_SERIES}
         QUALIFY row_number() OVER (PARTITION BY product_id, warehouse_id, run_date ORDER BY snapshot_date DESC) = 1"""
     rows = one_to_one(runs.to_pandas(), run_sql(latest, medium_dir).to_pandas(), ["run_date", *SERIES, "snapshot_date"])
     rows = rows.sort_values("run_date")
