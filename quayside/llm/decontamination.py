@@ -5,8 +5,8 @@ pairs of words, is looked up in a multi-index of the items' fingerprints, which
 candidate is then verified exactly: the item is compared with as many words of the document, by the cosine of
 their five-word shingles, each weighted by its count and its number of letters.
 
-Words are runs of letters and digits, without regard to case, so punctuation and layout hide nothing. Documents
-are never shuffled: the index travels to them.
+Words are runs of letters and digits, without regard to case, so punctuation and layout hide nothing. The index
+travels to the documents, so nothing is shuffled unless the benchmark needs several shards.
 """
 
 import math
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from quayside.llm.batches import map_slices
 from quayside.llm.characters import HASH_BASE, classify, folded, runs, span_hashes
-from quayside.llm.columns import or_empty
+from quayside.llm.columns import document_key, or_empty
 from quayside.llm.hamming_index import HammingIndex, window_fingerprints
 from quayside.llm.ragged import offsets_of, ranges, scrambled
+from quayside.operators.shaping import no_rows, stack
 from quayside.workspace import staged
 
 # The item text in one index. A larger benchmark is searched in as many shards as it takes.
@@ -172,6 +173,15 @@ def _shard_searches(benchmark: DataFrame, matching: Matching, max_index_bytes: i
         yield map_slices(or_empty("text"), partial(_ItemSearch, chosen, matching), _LEAKS_SQL, _SLICE_BYTES)
 
 
+def _further_leaks(docs: DataFrame, searches: Iterator[Column]) -> DataFrame:
+    """The ``further`` leaks that these shards find, by document ``key``. Each shard has a scan of its own."""
+    found = [no_rows(docs.sparkSession, f"key struct<doc_id:long,text_hash:long>, leaks {_LEAKS_SQL}")]
+    for leaks in searches:
+        found.append(staged(docs.select(document_key("doc_id", "text").alias("key"), leaks.alias("leaks")), "leaks"))
+    each = stack(found).select("key", F.explode("leaks").alias("leak"))
+    return each.groupBy("key").agg(F.collect_set("leak").alias("further"))
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), max_index_bytes: int = MAX_INDEX_BYTES
 ) -> DataFrame:
@@ -185,17 +195,16 @@ def find_contamination(
     An empty benchmark gives no leaks, and an empty table of documents no rows.
     """
     searches = _shard_searches(benchmark, matching, max_index_bytes)
-    found = docs.select("doc_id", "text", next(searches).alias("leaks"))
-    for leaks in searches:
-        found = staged(found, "leaks-so-far").withColumn("leaks", F.concat("leaks", leaks))
-    return found.select("doc_id", F.sort_array("leaks").alias("leaks"))
+    found = docs.select("doc_id", document_key("doc_id", "text").alias("key"), next(searches).alias("first"))
+    leaks = F.sort_array(F.concat("first", F.coalesce("further", F.array())))
+    return found.join(_further_leaks(docs, searches), "key", "left").select("doc_id", leaks.alias("leaks"))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), max_index_bytes: int = MAX_INDEX_BYTES
 ) -> DataFrame:
     """The rows in which ``find_contamination`` finds no leak."""
-    for shard, leaks in enumerate(_shard_searches(benchmark, matching, max_index_bytes)):
-        # Staging between shards keeps a task from holding more than one index.
-        docs = (staged(docs, "clean-so-far") if shard else docs).where(F.size(leaks) == 0)
-    return docs
+    searches = _shard_searches(benchmark, matching, max_index_bytes)
+    clean = docs.where(F.size(next(searches)) == 0)
+    keyed = clean.select(F.struct("*").alias("row"), document_key("doc_id", "text").alias("key"))
+    return keyed.join(_further_leaks(docs, searches), "key", "left_anti").select("row.*")

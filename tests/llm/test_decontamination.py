@@ -102,3 +102,11 @@ def test_empty_tables(spark):
     assert values(drop_contaminated(documents(spark, [(1, prose(1))]), benchmark(spark, [])), "doc_id") == [1]
     assert find_contamination(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     assert values(find_contamination(documents(spark, [(1, None)]), benchmark(spark, ITEMS)), "leaks") == [[]]
+
+
+def test_one_shard_needs_one_search_and_no_shuffle(spark, small_dir, capsys):
+    tables = [jobs.read_corpus_table(spark, small_dir, name) for name in ("documents", "benchmark")]
+    for result in (jobs.benchmark_decontamination(spark, small_dir), drop_contaminated(*tables)):
+        result.explain()
+        plan = capsys.readouterr().out
+        assert (plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 0)
