@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from quayside.llm.ragged import scrambled, starts_run
+from quayside.llm.characters import HASH_BASE
+from quayside.llm.ragged import starts_run
 
 _NONE = -1
 
@@ -19,8 +20,8 @@ def without_unique(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarr
     That takes one sort, where putting them in suffix order would take several.
     """
     ahead, place_bits = eight_bytes_at(data), len(data).bit_length()
-    keys = scrambled(ahead[starts] + scrambled(ahead[depth - 8 :][starts])) << place_bits
-    keys |= starts.view(np.uint64)
+    hashes = (ahead[starts] * HASH_BASE + ahead[depth - 8 :][starts]) * HASH_BASE
+    keys = hashes >> place_bits << place_bits | starts.view(np.uint64)
     keys.sort()
     opens_tie = starts_run(keys >> place_bits)
     return keys[_is_tied(opens_tie)].view(np.int64) & ((1 << place_bits) - 1)
@@ -52,7 +53,8 @@ def suffix_array(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray
         keys |= np.repeat(np.arange(len(heads), dtype=np.uint64) << 8 * step, sizes)
         keys <<= place_bits
         keys |= (np.arange(len(tied)) - head).view(np.uint64)
-        keys.sort()
+        # After the first round the keys are nearly in order, which the stable sort exploits.
+        keys.sort(stable=compared > 0)
         order[tied] = suffixes[head + (keys & ((1 << place_bits) - 1)).view(np.int64)]
 
         opens_tie = starts_run(keys >> place_bits)

@@ -37,7 +37,7 @@ _ANCHOR_LENGTHS = (12, 32)
 _CROWDING = 2
 _BATCH_BYTES = 6 << 20
 
-# A place is an offset in the low bits and a hash of the text above them, to tell apart texts that share an id.
+# A place is an offset in the low bits. The bits above tell apart texts that share an id.
 _OFFSET_BITS = 32
 
 # A round's outcome: spans to remove, which have no data, and pieces that wait for the next round.
@@ -110,33 +110,37 @@ def _search_bucket(pieces: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
     return _removals(doc_ids[rows], pieces["place"].to_numpy()[rows] + repeated - bounds[rows], min_length)
 
 
+def _receive(parcels: pa.Table, min_length: int) -> list[pa.RecordBatch]:
+    """The outcome of a bucket, of a part of a crowded one, or of the spans that a sender has settled itself."""
+    schema = _removals(*np.zeros((3, 0), np.int64)).schema
+    if not parcels["bucket"][0].is_valid:
+        return [pa.ipc.read_record_batch(spans.as_buffer(), schema) for spans in parcels["origins"]]
+    received = unpacked(parcels)
+    identical, unsettled = _settle_identical(received)
+    pieces = received.take(unsettled)
+    if parcels["crowded_parts"][0].is_valid:
+        return [identical, pieces.add_column(2, "n_bytes", pc.binary_length(pieces["data"])).cast(schema)]
+    return [identical, _search_bucket(pieces, min_length)]
+
+
 def _settle_round(pieces: DataFrame, routing: Routing, max_load: int | None) -> DataFrame:
     """Deal the pieces out and search each bucket. Those of buckets above ``max_load`` are passed on instead."""
     parcels = pieces.mapInArrow(partial(_send, routing), PARCEL_SCHEMA)
     if max_load is None:
-        parcels = parcels.withColumn("load", F.lit(None).cast("long"))
+        parcels = parcels.withColumn("crowded_parts", F.lit(None).cast("long"))
     else:
         loads = pieces.mapInArrow(partial(_count_loads, routing), "bucket long, load long")
-        totals = loads.groupBy("bucket").agg(F.sum("load").alias("load"))
-        crowded = staged(totals.where(F.col("load") > max_load), "crowded-buckets")
-        parcels = join_lookup(parcels, crowded, "bucket", spread_by="origins", how="left")
-
-    def settle(group: pa.Table) -> pa.Table:
-        nothing = _removals(*np.zeros((3, 0), np.int64))
-        if group["bucket"].null_count:
-            settled = [pa.ipc.read_record_batch(spans.as_buffer(), nothing.schema) for spans in group["origins"]]
-            return pa.Table.from_batches(settled)
-        received = unpacked(group)
-        identical, rows = _settle_identical(received)
-        received = received.take(rows)
-        if group["load"].null_count:
-            return pa.Table.from_batches([identical, _search_bucket(received, routing.depth)])
-        waiting = received.add_column(2, "n_bytes", pc.binary_length(received["data"])).cast(nothing.schema)
-        return pa.Table.from_batches([identical, waiting])
-
-    parts = F.ceil(F.col("load") / (max_load or 1))
-    salt = F.when(F.col("bucket").isNull(), F.xxhash64("origins")).otherwise(F.pmod(F.xxhash64("origins"), parts))
-    return parcels.withColumn("salt", salt).groupBy("bucket", "salt").applyInArrow(settle, _OUTCOME_SCHEMA)
+        parts = loads.groupBy("bucket").agg(F.ceil(F.sum("load") / max_load).alias("crowded_parts"))
+        crowded = staged(parts.where(F.col("crowded_parts") > 1), "crowded-buckets")
+        parcels = join_lookup(parcels, crowded, "bucket", spread_by="origins", how="left", among=loads)
+
+    def receive(group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_receive(group, routing.depth))
+
+    # Null for an ordinary bucket, so that all its parcels meet.
+    spread = F.xxhash64("origins")
+    salt = F.when(F.col("bucket").isNull(), spread).otherwise(F.pmod(spread, "crowded_parts"))
+    return parcels.withColumn("salt", salt).groupBy("bucket", "salt").applyInArrow(receive, _OUTCOME_SCHEMA)
 
 
 def _repeated_spans(pieces: DataFrame, min_length: int, bucket_suffixes: int) -> DataFrame:
@@ -178,7 +182,10 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _first_place(data: Column) -> Column:
+def _first_place(docs: DataFrame, data: Column) -> Column:
+    """0 where every id is used once. Otherwise it takes a hash of the text, which adds a tenth to the shuffle."""
+    if docs.groupBy("doc_id").count().where(F.col("count") > 1).count() == 0:
+        return F.lit(0).cast("long")
     return F.shiftleft(F.shiftright(F.xxhash64(data), _OFFSET_BITS), _OFFSET_BITS)
 
 
@@ -199,7 +206,7 @@ def remove_repeated_passages(
     if min_length < 8:
         raise ValueError("min_length must be at least 8")
     data = or_empty("text").cast("binary")
-    texts = docs.select(F.col("doc_id").cast("long"), _first_place(data).alias("place"), data.alias("data"))
+    texts = docs.select(F.col("doc_id").cast("long"), _first_place(docs, data).alias("place"), data.alias("data"))
 
     offset = F.pmod("place", F.lit(1 << _OFFSET_BITS))
     span = F.struct(offset.cast("int").alias("start"), (offset + F.col("n_bytes")).cast("int").alias("end"))

@@ -92,7 +92,7 @@ def packed(pieces: pa.RecordBatch, chosen: np.ndarray) -> Iterator[dict]:
     opens_parcel = starts_run(buckets)
     id_steps = np.where(opens_parcel, doc_ids, np.diff(doc_ids, prepend=0))
     origins = np.stack([id_steps, pieces["place"], np.diff(bounds)], axis=1)
-    compress = zstandard.ZstdCompressor(level=1).compress
+    compress = zstandard.ZstdCompressor(level=2).compress
     for first, end in pairwise([*np.flatnonzero(opens_parcel).tolist(), len(pieces)]):
         yield {
             "bucket": buckets[first],
