@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.arithmetic import or_zero
 from quayside.llm.columns import or_empty
 from quayside.operators.ordering import with_positions, with_running_totals
 from quayside.workspace import releasing_shuffles, staged
@@ -45,12 +46,19 @@ CHATML = ChatTemplate("<|im_start|>", "\n", "<|im_end|>\n", markers=("<|im_start
 PLAIN = ChatTemplate("", ": ", "\n\n")
 
 
-def _keyed(turns: DataFrame) -> DataFrame:
-    """Role and text without nulls, under a ``turn_key`` that only repeats of a row share."""
-    role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), or_empty("text")
-    digest = F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text)))
-    key = F.struct("conv_id", "turn", digest.alias("digest"))
-    return turns.select(key.alias("turn_key"), role.alias("role"), text.alias("text"))
+def _said(turns: DataFrame) -> DataFrame:
+    """The four columns that count, with no nulls in role and text."""
+    role = F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role")
+    return turns.select("conv_id", "turn", role, or_empty("text").alias("text"))
+
+
+def _digest(role: Column, text: Column) -> Column:
+    return F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text))).alias("digest")
+
+
+def _turn_key() -> Column:
+    """A join key that only the repeats of a row share, and that is never null."""
+    return F.struct("conv_id", "turn", _digest(F.col("role"), F.col("text"))).alias("turn_key")
 
 
 def prefix_hashes(turns: DataFrame) -> DataFrame:
@@ -58,7 +66,7 @@ def prefix_hashes(turns: DataFrame) -> DataFrame:
 
     Only the order of the turn numbers matters. A long conversation is summed in ranges, by many tasks.
     """
-    distinct = _keyed(turns).select("turn_key.*").distinct()
+    distinct = _said(turns).select(_turn_key()).select("turn_key.*").distinct()
     placed = with_positions(distinct, [F.asc_nulls_last("turn"), "digest"], by=["conv_id"])
     terms = {lane: F.shiftright(F.xxhash64(F.lit(lane), "position", "digest"), 32) for lane in _LANES}
     return with_running_totals(placed, ["position"], terms, by=["conv_id"]).select(
@@ -76,7 +84,8 @@ def maximal_conversations(prefixes: DataFrame) -> DataFrame:
     Of identical conversations the one with the smallest id stays.
     """
     # Both sides are reduced to one row per hash before they meet, however common a greeting or a whole chat is.
-    continued = prefixes.where(F.col("position") > 1).select(F.col("before").alias("through")).distinct()
+    # Joining on the length as well keeps the optimizer from moving the join below that reduction.
+    continued = prefixes.select(F.col("before").alias("through"), (F.col("position") - 1).alias("n_turns")).distinct()
     return (
         prefixes.where(F.col("position") == F.col("n_turns"))
         .groupBy("through")
@@ -85,11 +94,28 @@ def maximal_conversations(prefixes: DataFrame) -> DataFrame:
             F.max("n_turns").alias("n_turns"),
             F.count("*").alias("n_copies"),
         )
-        .join(continued, "through", "left_anti")
-        .drop("through")
+        .join(continued, ["through", "n_turns"], "left_anti")
+        .select("conv_id", "n_turns", "n_copies")
     )
 
 
+def _written(said: Column, template: ChatTemplate, trained_role: str) -> Column:
+    """A set of turns in the order of ``prefix_hashes``, each as its ``header`` and ``body`` and whether ``trained``."""
+
+    def write(turn: Column) -> Column:
+        role, text = turn["role"], turn["text"]
+        return F.struct(
+            turn["turn"].isNull().alias("is_unnumbered"),
+            turn["turn"].alias("turn"),
+            _digest(role, text),
+            F.concat(F.lit(template.before_role), template.defused(role), F.lit(template.after_role)).alias("header"),
+            F.concat(template.defused(text), F.lit(template.after_text)).alias("body"),
+            (role == trained_role).alias("trained"),
+        )
+
+    return F.sort_array(F.transform(said, write))
+
+
 def _trained_spans(written: Column) -> Column:
     """The character ranges of the bodies of the trained turns, within the text of all the ``written`` turns."""
 
@@ -117,34 +143,29 @@ def format_conversations(
     and rows without a number come last. A null text is empty, a null role is ``unknown``, and the rows without
     a ``conv_id`` form one conversation. Other columns are ignored, and an empty table gives no rows.
     """
-    with releasing_shuffles(turns.sparkSession):
-        prefixes = staged(prefix_hashes(turns), "turn-prefixes")
-
-    def part_key(conv_id: str, part: Column) -> Column:
-        return F.struct(F.col(conv_id).alias("conv_id"), part.cast("long").alias("part")).alias("part_key")
 
     def part_of(position: str) -> Column:
-        return F.floor((F.col(position) - 1) / turns_per_part)
+        return F.floor((F.col(position) - 1) / turns_per_part).alias("part")
+
+    with releasing_shuffles(turns.sparkSession):
+        prefixes = staged(prefix_hashes(turns), "turn-prefixes")
+    # Few turns lie beyond a first part. Knowing that size, Spark can mark them without shuffling the texts for it.
+    later_parts = staged(prefixes.select("turn_key", part_of("position")).where(F.col("part") > 0), "later-parts")
 
+    part_key = F.struct("conv_id", or_zero("part").alias("part")).alias("part_key")
     kept_parts = (
         maximal_conversations(prefixes)
         .withColumn("part", F.explode(F.sequence(F.lit(0), part_of("n_turns"))))
-        .select(part_key("conv_id", F.col("part")), "n_turns", "n_copies")
-    )
-    kept_turns = prefixes.select("turn_key", "position", part_key("turn_key.conv_id", part_of("position")))
-    header = F.concat(F.lit(template.before_role), template.defused(F.col("role")), F.lit(template.after_role))
-    written = F.struct(
-        "position",
-        header.alias("header"),
-        F.concat(template.defused(F.col("text")), F.lit(template.after_text)).alias("body"),
-        (F.col("role") == trained_role).alias("trained"),
+        .select(part_key, "n_turns", "n_copies")
     )
     return (
-        _keyed(turns)
-        .dropDuplicates(["turn_key"])
-        .join(kept_turns.join(kept_parts, "part_key"), "turn_key")
-        .groupBy("part_key", "n_turns", "n_copies")
-        .agg(F.sort_array(F.collect_list(written)).alias("written"))
+        _said(turns)
+        .select("*", _turn_key())
+        .join(later_parts, "turn_key", "left")
+        .groupBy(part_key)
+        .agg(F.collect_set(F.struct("turn", "role", "text")).alias("said"))
+        .join(kept_parts, "part_key")
+        .withColumn("written", _written(F.col("said"), template, trained_role))
         .select(
             "part_key.*",
             "n_turns",
