@@ -104,11 +104,13 @@ def _first(sentences: DataFrame, count: int, *order: Column) -> list[list[str]]:
 
 def _toxic_examples(sentences: DataFrame, cues: list[str], count: int) -> list[list[str]]:
     """Toxic sentences, taken from each cue in turn so that the rare ones are represented too."""
-    in_turn = Window.partitionBy("cue").orderBy(F.xxhash64("words"))
+    is_cue, in_turn = F.col("word").isin(cues), Window.partitionBy("cue").orderBy(F.xxhash64("words"))
     examples = (
         sentences.where(F.col("label") == 1)
-        .withColumn("cue", F.get(F.filter("words", lambda word: word.isin(cues)), 0))
-        .where(F.col("cue").isNotNull() | F.col("is_whole_text"))
+        .withColumn("word", F.explode("words"))
+        .where(is_cue | F.col("is_whole_text"))
+        .select("words", F.when(is_cue, F.col("word")).alias("cue"))
+        .distinct()
         .withColumn("turn", F.row_number().over(in_turn))
     )
     return _first(examples, count, F.col("turn"))
