@@ -14,7 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.arithmetic import or_zero
@@ -74,28 +74,43 @@ def _by_length(words: Column) -> Column:
     return F.struct(F.size(words), F.xxhash64(words))
 
 
+def _surest(counts: DataFrame, totals: Row, training: Training, limit: int) -> list[str]:
+    """The cues among words with their ``toxic`` and ``clean`` counts, given the ``totals`` of those over all words."""
+    (all_toxic, all_clean), toxic, clean = totals, F.col("toxic"), F.col("clean")
+    if not (all_toxic and all_clean):
+        return []
+    share = (toxic + clean) / (all_toxic + all_clean)
+    evidence = toxic * F.log(toxic / (share * all_toxic)) + or_zero(clean * F.log(clean / (share * all_clean)))
+    is_cue = (toxic / all_toxic >= training.min_cue_ratio * clean / all_clean) & (evidence >= training.min_cue_evidence)
+    return [row.word for row in counts.where(is_cue).orderBy(evidence.desc(), "word").take(limit)]
+
+
 def find_cues(sentences: DataFrame, training: Training) -> list[str]:
     """The words that mark toxic texts, the surest first.
 
-    A word counts once per text and once per word before it, whichever gives less, so that neither a passage which
-    many texts share nor one repetitive text makes a cue.
+    At first a word counts no more often than it has different words before it, so that the rare words of one much
+    copied text do not pass for cues. Toxic texts that this leaves without a cue may share a set phrase, so their
+    words are then counted plainly, once per text.
     """
     before = F.concat(F.lit([""]), F.slice("words", 1, F.size("words") - 1))
     in_context = F.inline(F.arrays_zip(F.col("words").alias("word"), before.alias("before")))
     uses = sentences.select("sketch", "label", in_context)
-    distinct_uses = F.least(F.count_distinct("sketch"), F.count_distinct("before"))
-    by_label = uses.groupBy("word", "label").agg(distinct_uses.alias("uses"))
-    toxic, clean = (F.sum(F.col("uses") * (F.col("label") == label).cast("int")) for label in (1, 0))
-    counts = staged(by_label.groupBy("word").agg(toxic.alias("toxic"), clean.alias("clean")), "word-counts")
-
-    all_toxic, all_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    if not (all_toxic and all_clean):
-        return []
-    toxic, clean = F.col("toxic"), F.col("clean")
-    share = (toxic + clean) / (all_toxic + all_clean)
-    evidence = toxic * F.log(toxic / (share * all_toxic)) + or_zero(clean * F.log(clean / (share * all_clean)))
-    is_cue = (toxic / all_toxic >= training.min_cue_ratio * clean / all_clean) & (evidence >= training.min_cue_evidence)
-    return [row.word for row in counts.where(is_cue).orderBy(evidence.desc(), "word").take(training.landmarks // 2)]
+    spread = F.count_distinct("sketch").alias("texts"), F.count_distinct("before").alias("contexts")
+    by_label = staged(uses.groupBy("word", "label").agg(*spread), "word-counts")
+
+    def per_label(count: Column) -> list[Column]:
+        return [F.sum(count * F.col("label")).alias("toxic"), F.sum(count * (1 - F.col("label"))).alias("clean")]
+
+    guarded, plain = per_label(F.least("texts", "contexts")), per_label(F.col("texts"))
+    limit = training.landmarks // 2
+    cues = _surest(by_label.groupBy("word").agg(*guarded), by_label.agg(*guarded).first(), training, limit)
+
+    toxic_uses = uses.where(F.col("label") == 1)
+    explained = toxic_uses.where(F.col("word").isin(cues)).select("sketch").distinct()
+    unexplained = toxic_uses.join(F.broadcast(explained), "sketch", "left_anti")
+    remaining = unexplained.groupBy("word", "label").agg(*spread).unionByName(by_label.where(F.col("label") == 0))
+    counts = remaining.groupBy("word").agg(*plain)
+    return cues + _surest(counts, by_label.agg(*plain).first(), training, limit - len(cues))
 
 
 def _first(sentences: DataFrame, count: int, *order: Column) -> list[list[str]]:

@@ -85,3 +85,9 @@ def test_order_repeats_and_useless_labels_do_not_change_the_model(spark, model):
 def test_without_both_labels_everything_is_clean(spark, labels):
     untaught = trained_on(spark, odd_documents(), labels)
     assert values(score_toxicity(documents(spark, [(1, "nitwit")]), untaught), "predicted") == [0]
+
+
+def test_an_insult_that_only_comes_in_a_set_phrase_is_learnt_too(spark):
+    rows = [(n, f"{prose(n, 40)}. You are a {'nitwit' if label else 'gem'}. Bye.") for n, label in LABELS[:80]]
+    unseen = documents(spark, [(1, "What a nit.wit!"), (2, "You are a marvel.")])
+    assert values(drop_toxic(unseen, trained_on(spark, rows, LABELS)), "doc_id") == [2]
