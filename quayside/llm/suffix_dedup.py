@@ -35,7 +35,8 @@ BUCKET_SUFFIXES = 1 << 20
 _ANCHOR_LENGTHS = (12, 32)
 # A bucket is crowded above this multiple of the planned load.
 _CROWDING = 2
-_BATCH_BYTES = 6 << 20
+# Cutting this many buckets' worth of text takes about as much memory as searching one bucket.
+_BUCKETS_PER_BATCH = 6
 
 # A place is an offset in the low bits. The bits above tell apart texts that share an id.
 _OFFSET_BITS = 32
@@ -70,18 +71,18 @@ def _settle_identical(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarra
     return _removals(doc_ids[is_copy], pieces["place"].to_numpy()[is_copy], lengths[is_copy]), np.flatnonzero(~is_copy)
 
 
-def _distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct_rows(batches: Iterator[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
     """Batches of bounded size, without the rows that are repeated within one."""
     for batch in batches:
         keys = np.stack([batch["doc_id"], batch["place"]], axis=1)
         firsts = np.sort(np.unique(keys, axis=0, return_index=True)[1])
-        for rows in slices(batch["data"], _BATCH_BYTES):
+        for rows in slices(batch["data"], batch_bytes):
             if len(chosen := firsts[(firsts >= rows.start) & (firsts < rows.stop)]):
                 yield batch.take(chosen)
 
 
 def _count_loads(routing: Routing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _distinct_rows(batches):
+    for batch in _distinct_rows(batches, routing.batch_bytes):
         cuts = [routing.cuts(batch["data"][rows]) for rows in slices(batch["data"])]
         buckets, bucket_of = np.unique(np.concatenate([cut.buckets for cut in cuts]), return_inverse=True)
         loads = np.bincount(bucket_of, np.concatenate([cut.suffixes for cut in cuts]))
@@ -90,7 +91,7 @@ def _count_loads(routing: Routing, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 def _send(routing: Routing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Parcels for the buckets. The spans that are already settled go along as a parcel without a bucket."""
-    for batch in _distinct_rows(batches):
+    for batch in _distinct_rows(batches, routing.batch_bytes):
         pieces = routing.pieces(batch)
         settled, unsettled = _settle_identical(pieces)
         parcels = list(packed(pieces, unsettled))
@@ -150,7 +151,7 @@ def _repeated_spans(pieces: DataFrame, min_length: int, bucket_suffixes: int) ->
         suffixes = pieces.agg(F.sum(F.length("data") - min_length + 1)).first()[0]
         if not suffixes:
             break
-        routing = Routing(min_length, anchor, buckets=-(-suffixes // bucket_suffixes))
+        routing = Routing(min_length, anchor, -(-suffixes // bucket_suffixes), _BUCKETS_PER_BATCH * bucket_suffixes)
         max_load = _CROWDING * bucket_suffixes if anchor < min_length else None
         outcomes.append(staged(_settle_round(pieces, routing, max_load), "repeated-spans"))
         pieces = outcomes[-1].where(F.col("data").isNotNull()).drop("n_bytes")
@@ -200,8 +201,10 @@ def remove_repeated_passages(
 
     Null counts as empty. Repeats within a document stay, and so do those among rows that share an id; repeated
     rows get the same answer. A row without an id is left whole and removes nothing. An empty table gives no rows.
+
     ``bucket_suffixes`` does not change the result. A task needs about 200 bytes of memory for each, or 100 for each
-    byte of the longest text if that is more.
+    byte of the longest text if that is more. On a large corpus, raise it as far as memory allows: doubling it makes
+    parcels four times as full, and fuller ones compress better.
     """
     if min_length < 8:
         raise ValueError("min_length must be at least 8")

@@ -34,11 +34,15 @@ class Cuts(NamedTuple):
 
 @dataclass(frozen=True)
 class Routing:
-    """How suffixes are dealt out: by anchors of ``anchor`` bytes among their first ``depth``, to ``buckets``."""
+    """How suffixes are dealt out: by anchors of ``anchor`` bytes among their first ``depth``, to ``buckets``.
+
+    A task cuts and packs ``batch_bytes`` of text at a time.
+    """
 
     depth: int
     anchor: int
     buckets: int
+    batch_bytes: int
 
     def _least_anchor_hashes(self, data: np.ndarray) -> np.ndarray:
         ahead = eight_bytes_at(data).astype(np.uint64)
