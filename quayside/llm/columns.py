@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DOCUMENT_KEY = "struct<doc_id:long,text_hash:long>"
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null as the empty string."""
@@ -21,7 +23,8 @@ def lower_ascii(text: Column | str) -> Column:
 
 def document_key(doc_id: Column | str, text: Column | str) -> Column:
     """A join key for one document that is never null, and tells apart different texts under one id."""
-    return F.named_struct(F.lit("doc_id"), doc_id, F.lit("text_hash"), F.xxhash64(text))
+    # With the type that a stored key has, a join needs no cast, and so can reuse a partitioning by the key.
+    return F.struct(doc_id, F.xxhash64(text)).cast(DOCUMENT_KEY)
 
 
 def row_hash(row: str) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.batches import map_slices
 from quayside.llm.characters import HASH_BASE, classify, folded, runs, span_hashes
-from quayside.llm.columns import document_key, or_empty
+from quayside.llm.columns import DOCUMENT_KEY, document_key, or_empty
 from quayside.llm.hamming_index import HammingIndex, window_fingerprints
 from quayside.llm.ragged import offsets_of, ranges, scrambled
 from quayside.operators.shaping import no_rows, stack
@@ -175,7 +175,7 @@ def _shard_searches(benchmark: DataFrame, matching: Matching, max_index_bytes: i
 
 def _further_leaks(docs: DataFrame, searches: Iterator[Column]) -> DataFrame:
     """The ``further`` leaks that these shards find, by document ``key``. Each shard has a scan of its own."""
-    found = [no_rows(docs.sparkSession, f"key struct<doc_id:long,text_hash:long>, leaks {_LEAKS_SQL}")]
+    found = [no_rows(docs.sparkSession, f"key {DOCUMENT_KEY}, leaks {_LEAKS_SQL}")]
     for leaks in searches:
         found.append(staged(docs.select(document_key("doc_id", "text").alias("key"), leaks.alias("leaks")), "leaks"))
     each = stack(found).select("key", F.explode("leaks").alias("leak"))
