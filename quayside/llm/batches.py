@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.ragged import offsets_of
@@ -14,6 +14,18 @@ from quayside.llm.ragged import offsets_of
 SLICE_SIZE = 1 << 18
 MAX_SLICE_ROWS = 1 << 13
 
+_BATCH_LIMIT_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 9 << 20
+
+
+def limit_arrow_batches(spark: SparkSession, size: int = BATCH_BYTES) -> None:
+    """Have the session send Python batches of about this many bytes, unless a limit has been set for it.
+
+    Each task holds several copies of a batch outside the heap, so with long texts Spark's own limit of 64 MB can
+    take a small executor past its memory.
+    """
+    spark.conf.set(_BATCH_LIMIT_SETTING, spark.conf.get(_BATCH_LIMIT_SETTING, str(size)))
+
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Cut strings into runs of at most ``size`` bytes, or lists into as many elements. A longer value stands alone."""
@@ -34,6 +46,7 @@ def map_slices(
 
     Only this column goes to Python, and a task's memory follows ``size`` or the longest value, if that is more.
     """
+    limit_arrow_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -41,5 +54,6 @@ def map_slices(
         for values in batches:
             for rows in slices(values, size):
                 yield function(values[rows])
+            pa.default_memory_pool().release_unused()
 
     return over_slices(column)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import map_slices, slices
+from quayside.llm.batches import limit_arrow_batches, map_slices, slices
 from quayside.llm.characters import classify, folded
 from quayside.llm.columns import or_empty
 from quayside.llm.ragged import members, offsets_of, starts_run
@@ -135,6 +135,7 @@ def _document_frequencies(texts: DataFrame) -> np.ndarray:
                 np.add.at(counts, _count_grams(batch["text"][rows]).features, 1)
         yield pa.record_batch({"feature": np.flatnonzero(counts), "texts": counts[counts > 0]})
 
+    limit_arrow_batches(texts.sparkSession)
     partial_counts = texts.select("text").mapInArrow(count, "feature long, texts long")
     totals = partial_counts.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
     return np.bincount(totals["feature"].to_numpy(), totals["texts"].to_numpy(), minlength=_FEATURES)

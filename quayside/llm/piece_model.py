@@ -48,6 +48,12 @@ def _last(fields: dict[int, list], number: int, default: int | bytes) -> int | b
     return fields[number][-1] if fields[number] else default
 
 
+def _piece(message: bytes) -> Piece:
+    fields = _fields(message)
+    (score,) = struct.unpack("<f", _last(fields, 2, bytes(4)))
+    return Piece(fields[1][-1].decode(), score, _last(fields, 3, NORMAL))
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """What a model file says about normalising, segmenting and decoding."""
@@ -66,20 +72,17 @@ class PieceModel:
         """Read a ``ModelProto``. Raises ``ValueError`` unless it is a unigram or BPE model that marks word starts."""
         try:
             model = _fields(serialized)
-            entries = [_fields(entry) for entry in model[1]]
+            pieces = tuple(map(_piece, model[1]))
             trainer, normalizer = (_fields(b"".join(model[number])) for number in (2, 3))
         except (IndexError, KeyError, TypeError, struct.error) as error:
             raise ValueError("not a SentencePiece model") from error
         algorithm = _last(trainer, 3, UNIGRAM)
         marks_word_ends, escapes_spaces = _last(trainer, 24, 0), _last(normalizer, 5, 1)
-        if not entries or algorithm not in (UNIGRAM, BPE) or marks_word_ends or not escapes_spaces:
+        if not pieces or algorithm not in (UNIGRAM, BPE) or marks_word_ends or not escapes_spaces:
             raise ValueError("only unigram and BPE models that mark the start of words are supported")
         return cls(
             serialized=serialized,
-            pieces=tuple(
-                Piece(entry[1][0].decode(), *struct.unpack("<f", _last(entry, 2, bytes(4))), _last(entry, 3, NORMAL))
-                for entry in entries
-            ),
+            pieces=pieces,
             algorithm=algorithm,
             byte_fallback=bool(_last(trainer, 35, 0)),
             unknown_surface=_last(trainer, 44, " ⁇ ".encode()).decode(),
@@ -134,7 +137,7 @@ class PieceModel:
         # The file has no merges: any two pieces that spell a third merge, best score first. Among equal scores the
         # leftmost pair goes first, which in a run of one character is the pair with the longest left part.
         normal = {piece.text: piece.score for piece in self.pieces if piece.kind == NORMAL}
-        splits = [(text[:cut], text[cut:]) for text in normal for cut in range(1, len(text))]
+        splits = ((text[:cut], text[cut:]) for text in normal for cut in range(1, len(text)))
         merges = [(left, right) for left, right in splits if left in normal and right in normal]
         merges.sort(key=lambda pair: (-normal["".join(pair)], -len(pair[0])))
         ids = {piece.text: number for number, piece in enumerate(self.pieces)}

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from quayside.llm.batches import map_slices, slices
+from quayside.llm.batches import BATCH_BYTES, map_slices, slices
 from quayside.llm.columns import or_empty
 from quayside.llm.piece_model import CONTROL, METASPACE, UNIGRAM, PieceModel
 from quayside.llm.ragged import binaries, bytes_of, offsets_of
@@ -29,7 +29,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # The model file travels with every stage that uses it.
 MAX_MODEL_BYTES = 64 << 20
 
-_SLICE_BYTES = 12 << 20
+# Room for a whole batch, since more text at once has fewer distinct words per byte.
+_SLICE_BYTES = BATCH_BYTES + (1 << 20)
 _WORDS_PER_LINE = 64
 _SPACE = ord(" ")
 _IDS = pa.list_(pa.int32())
@@ -95,14 +96,22 @@ class _Codec:
         word_bounds = self._word_bounds(self._opens_with_space[ids], self._is_blank[ids], by_line.offsets.to_numpy())
         return pa.ListArray.from_arrays(word_bounds, by_line.values)
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text."""
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of the normalised texts, and the offsets of each text's words among them."""
         data, bounds = bytes_of(self._normalized(texts))
         is_space = data == _SPACE
         word_bounds = self._word_bounds(is_space, is_space, bounds)
-        words = binaries(data, word_bounds).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(word_bounds, bounds)), ids.values)
+        return binaries(data, word_bounds).cast(pa.binary()), np.searchsorted(word_bounds, bounds)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text. Only the dictionary of words spans all texts; the rest is done slice by slice."""
+        words, text_bounds = zip(*(self._words(texts[rows]) for rows in slices(texts)), strict=True)
+        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        word_ids, encoded = self._encode_words(coded.dictionary), []
+        for first, bounds in zip(offsets_of([len(part) for part in words])[:-1], text_bounds, strict=True):
+            ids = word_ids.take(coded.indices[first : first + bounds[-1]])
+            encoded.append(pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values))
+        return pa.concat_arrays(encoded)
 
     def _spelled(self, id_lists: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for."""
