@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import slices
+from quayside.llm.batches import limit_arrow_batches, slices
 from quayside.llm.columns import or_empty
 from quayside.llm.ragged import binaries, bytes_of, offsets_of, ranges, starts_run
 from quayside.llm.suffix_array import longest_previous_factors, suffix_array, without_unique
@@ -76,9 +76,11 @@ def _distinct_rows(batches: Iterator[pa.RecordBatch], batch_bytes: int) -> Itera
     for batch in batches:
         keys = np.stack([batch["doc_id"], batch["place"]], axis=1)
         firsts = np.sort(np.unique(keys, axis=0, return_index=True)[1])
-        for rows in slices(batch["data"], batch_bytes):
+        # Spark ends a batch with the row that crosses its limit, which should not become a batch of its own.
+        for rows in slices(batch["data"], batch_bytes * 9 // 8):
             if len(chosen := firsts[(firsts >= rows.start) & (firsts < rows.stop)]):
                 yield batch.take(chosen)
+                pa.default_memory_pool().release_unused()
 
 
 def _count_loads(routing: Routing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,14 +91,16 @@ def _count_loads(routing: Routing, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch({"bucket": buckets, "load": loads.astype(np.int64)})
 
 
-def _send(routing: Routing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parcels(routing: Routing, batch: pa.RecordBatch) -> list[dict]:
     """Parcels for the buckets. The spans that are already settled go along as a parcel without a bucket."""
+    pieces = routing.pieces(batch)
+    settled, unsettled = _settle_identical(pieces)
+    return [*packed(pieces, unsettled), {"origins": settled.serialize().to_pybytes()}]
+
+
+def _send(routing: Routing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _distinct_rows(batches, routing.batch_bytes):
-        pieces = routing.pieces(batch)
-        settled, unsettled = _settle_identical(pieces)
-        parcels = list(packed(pieces, unsettled))
-        parcels.append({"origins": settled.serialize().to_pybytes()})
-        yield pa.RecordBatch.from_pylist(parcels)
+        yield pa.RecordBatch.from_pylist(_parcels(routing, batch))
 
 
 def _search_bucket(pieces: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
@@ -208,6 +212,7 @@ def remove_repeated_passages(
     """
     if min_length < 8:
         raise ValueError("min_length must be at least 8")
+    limit_arrow_batches(docs.sparkSession, _BUCKETS_PER_BATCH * max(bucket_suffixes, BUCKET_SUFFIXES))
     data = or_empty("text").cast("binary")
     texts = docs.select(F.col("doc_id").cast("long"), _first_place(docs, data).alias("place"), data.alias("data"))
 
