@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from quayside.llm.characters import classify, folded, runs, strings_of
-from quayside.llm.ragged import cut_long, offsets_of
+from quayside.llm.ragged import cut_long, offsets_of, ranges
 
 # Longer words and sentences continue in a new one, so nothing is left out.
 MAX_WORD_LETTERS = 24
@@ -12,12 +12,27 @@ MAX_SENTENCE_WORDS = 16
 
 _SPACE, _STOP, _LINE_END = 1, 2, 4
 
+# Characters that are written in place of the letter that they look like.
+_STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "$": "s", "@": "a"}
+
 
 def _separator_kinds(characters: np.ndarray) -> np.ndarray:
     kinds = _SPACE * np.strings.isspace(characters) + _STOP * np.isin(characters, list(".!?"))
     return (kinds + _LINE_END * (characters == "\n")).astype(np.uint8)
 
 
+def _respelled(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace each run of stand-ins that touches a letter, unless it opens an @mention."""
+    meant = np.array([ord(_STAND_INS.get(chr(code), "\0")) for code in range(128)], np.uint8).take(codes, mode="clip")
+    starts, ends = runs(meant != 0)
+    follows, precedes = (np.strings.isalpha(codes[beside].view("U1")) for beside in (starts - 1, ends))
+    in_word = follows | precedes & (codes[starts] != ord("@"))
+    places = ranges(starts[in_word], (ends - starts)[in_word])
+    respelled = codes.copy()
+    respelled[places] = meant[places]
+    return respelled, bounds
+
+
 def _unstretched(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Reduce each run of three or more equal characters, other than spaces, to one."""
     triples = np.flatnonzero((codes[:-2] == codes[1:-1]) & (codes[:-2] == codes[2:]) & (codes[:-2] != ord(" ")))
@@ -28,11 +43,12 @@ def _unstretched(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
 class Sentences:
     """The lower-case ``letters`` and digits of several texts, and the offsets that group them step by step.
 
-    Punctuation within a word is dropped, a streeetched word shrinks, and one s p e l l e d out is put together.
+    Punctuation within a word is dropped, l00k-alike signs become letters, a streeetched word shrinks, and one
+    s p e l l e d out is put together.
     """
 
     def __init__(self, texts: pa.Array) -> None:
-        codes, bounds = _unstretched(*folded(texts))
+        codes, bounds = _unstretched(*_respelled(*folded(texts)))
         is_letter = classify(codes, np.strings.isalnum)
         starts, ends = runs(is_letter)
         separators = classify(codes, _separator_kinds)

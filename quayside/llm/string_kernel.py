@@ -1,14 +1,13 @@
-"""The gap-weighted subsequence kernel (Lodhi et al., JMLR 2002), and an SVM on its Nyström approximation."""
+"""A gap-weighted subsequence kernel (after Lodhi et al., JMLR 2002), and an SVM on Nyström landmarks."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
 
 from quayside.llm.characters import HASH_BASE, code_points
-from quayside.llm.ragged import members, offsets_of, starts_run
+from quayside.llm.ragged import members, offsets_of, owners_of, starts_run
 
 _GAP_BITS = 4
 _WORDS_PER_BLOCK = 1024
@@ -17,46 +16,48 @@ _NEWTON_STEPS = 50
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """Words are alike if they share subsequences of ``length`` characters, counting a mark at either end.
+    """Words are alike if they share subsequences that keep their first letter and skip at most ``max_gaps`` others.
 
-    Each character that an occurrence skips costs a factor ``decay``, up to ``max_gaps`` of them. The kernel is the
-    cosine of the two words' weights, raised to ``degree`` so that a chance resemblance counts for little.
+    Each skipped letter costs a factor ``decay``, and the kernel is the cosine of the two words' weights. Only
+    such long subsequences count, because short ones cannot tell a padded word from one with the same syllable.
     """
 
-    length: int = 3
-    decay: float = 0.7
+    decay: float = 0.3
     max_gaps: int = 2
-    degree: int = 4
 
     def profiles(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For a matrix with a word in each row: the row, hash and weight of every distinct subsequence."""
-        marked = np.pad(words, ((0, 0), (1, 1)), constant_values=ord(" ")).astype(np.uint64)
-        width, length = marked.shape[1], min(self.length, marked.shape[1])
-        shapes = [(0, *rest) for rest in combinations(range(1, length + self.max_gaps), length - 1)]
-        picks = np.concatenate([np.arange(max(width - shape[-1], 0))[:, None] + shape for shape in shapes])
-        hashes = np.zeros((len(words), len(picks)), np.uint64)
-        for places in picks.T:
-            hashes = hashes * HASH_BASE + marked[:, places]
+        letters = words.T.astype(np.uint64)
+        # By their number of gaps: the subsequences of the letters so far. Each either takes the next one or skips it.
+        by_gaps = [letters[:1]] + [letters[:0]] * self.max_gaps
+        for letter in letters[1:]:
+            taking = [hashes * HASH_BASE + letter for hashes in by_gaps]
+            by_gaps = taking[:1] + [np.concatenate(ways) for ways in zip(taking[1:], by_gaps[:-1], strict=True)]
+        hashes = np.concatenate(by_gaps).T
+        gaps = owners_of(np.array([len(alike) for alike in by_gaps])).astype(np.uint64)
         # With the gaps in its low bits, one sort brings together the occurrences of a subsequence and their weights.
-        gaps = (picks[:, -1] - picks[:, 0] + 1 - length).astype(np.uint64)
         keys = np.sort(hashes << _GAP_BITS | gaps, axis=1).ravel()
         is_first = starts_run(keys >> _GAP_BITS)
-        is_first[:: len(picks)] = True
+        is_first[:: len(gaps)] = True
         firsts = np.flatnonzero(is_first)
         decays = self.decay ** np.arange(1 << _GAP_BITS)
         weights = np.bincount(np.cumsum(is_first) - 1, decays[keys.view(np.int64) & (len(decays) - 1)])
-        rows = firsts // len(picks)
+        rows = firsts // len(gaps)
         return rows, keys[firsts] >> _GAP_BITS, weights / np.sqrt(np.bincount(rows, weights * weights))[rows]
 
 
 class Landmarks:
-    """Some words, indexed by their subsequences, against which the kernel is computed."""
+    """Some words, indexed by their subsequences, to which other words are compared.
+
+    A word's *similarity* to a landmark is their kernel, divided by ``decay`` for each letter that the word is longer
+    and multiplied for each that it is shorter. Padding a landmark thus costs little, and lacking part of it much.
+    """
 
     def __init__(self, words: list[str], kernel: SubsequenceKernel) -> None:
         self._kernel, self._count = kernel, len(words)
         codes, bounds = code_points(words)
-        entries = []
-        for chosen, block in _blocks_by_length(codes, bounds[:-1], np.diff(bounds)):
+        self._lengths, entries = np.diff(bounds), []
+        for chosen, block in _blocks_by_length(codes, bounds[:-1], self._lengths):
             rows, hashes, weights = kernel.profiles(block)
             entries.append((chosen[rows], hashes, weights))
         landmarks, hashes, weights = map(np.concatenate, zip(*entries, strict=True))
@@ -65,33 +66,33 @@ class Landmarks:
         self._subsequences, self._offsets = pd.Index(distinct), offsets_of(counts)
         self._landmarks, self._weights = landmarks[by_hash], weights[by_hash]
 
-    def _kernel_values(self, block: np.ndarray) -> np.ndarray:
+    def _block_similarities(self, block: np.ndarray) -> np.ndarray:
         rows, hashes, weights = self._kernel.profiles(block)
         found = self._subsequences.get_indexer(hashes)
         known = np.flatnonzero(found >= 0)
         places, entries = members(self._offsets, found[known])
         cells = (rows[known] * self._count)[places] + self._landmarks[entries]
         cosines = np.bincount(cells, weights[known][places] * self._weights[entries], len(block) * self._count)
-        values = cosines = cosines.astype(np.float32).reshape(len(block), self._count)
-        for _ in range(self._kernel.degree - 1):
-            values = values * cosines
-        return values
+        # Words that differ more in length than this share nothing.
+        shortfall = np.maximum(self._lengths - block.shape[1], -self._kernel.max_gaps)
+        length_factors = (self._kernel.decay**shortfall).astype(np.float32)
+        return cosines.astype(np.float32).reshape(len(block), self._count) * length_factors
 
     def similarities(self, words: list[str]) -> np.ndarray:
-        """The kernel between each word and each landmark."""
+        """The similarity of each word to each landmark."""
         codes, bounds = code_points(words)
         values = np.zeros((len(words), self._count), np.float32)
         for chosen, block in _blocks_by_length(codes, bounds[:-1], np.diff(bounds)):
-            values[chosen] = self._kernel_values(block)
+            values[chosen] = self._block_similarities(block)
         return values
 
     def expansions(
         self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, coefficients: np.ndarray
     ) -> np.ndarray:
-        """For words given as spans of code points: their kernel with the landmarks, summed with these coefficients."""
+        """For words given as spans of code points: their similarities, summed with these coefficients."""
         sums = np.zeros(len(starts))
         for chosen, block in _blocks_by_length(codes, starts, lengths):
-            sums[chosen] = (self._kernel_values(block) * coefficients).sum(axis=1)
+            sums[chosen] = (self._block_similarities(block) * coefficients).sum(axis=1)
         return sums
 
 
@@ -107,16 +108,18 @@ def _blocks_by_length(
 
 
 def fit_nystroem_svm(
-    similarities: np.ndarray, landmark_gram: np.ndarray, signs: np.ndarray, bias: float, cost: float
+    similarities: np.ndarray, landmark_gram: np.ndarray, targets: np.ndarray, bias: float, cost: float
 ) -> np.ndarray:
-    """The coefficient of each landmark in an SVM with a given bias and squared hinge loss, on labels of +1 and -1.
+    """The coefficient of each landmark in an SVM with a given bias and squared hinge loss.
 
-    ``similarities`` has the kernel between each example and each landmark. Whitened by the landmarks' own Gram
-    matrix they are Nyström features (Williams and Seeger, 2001), on which the primal is solved by Newton's method.
+    A target's sign is its example's label, and its size the margin that is asked for. ``similarities`` compares
+    each example with each landmark. Whitened by the landmarks' own Gram matrix they are Nyström features (Williams
+    and Seeger, 2001), on which the primal is solved by Newton's method.
     """
+    signs = np.sign(targets)
     eigenvalues, eigenvectors = np.linalg.eigh(landmark_gram.astype(np.float64))
     whitening = eigenvectors[:, eigenvalues > 1e-6] / np.sqrt(eigenvalues[eigenvalues > 1e-6])
-    signed, needed = (similarities @ whitening) * signs[:, None], 1 - signs * bias
+    signed, needed = (similarities @ whitening) * signs[:, None], signs * (targets - bias)
 
     def objective(weights: np.ndarray) -> float:
         return weights @ weights + 2 * cost * np.square(np.maximum(needed - signed @ weights, 0)).sum()

@@ -1,7 +1,7 @@
 """Scoring texts for toxicity with a string-kernel SVM over their sentences.
 
 The kernel of two sentences is the sum of the subsequence kernel over their pairs of words, so an insult still
-counts with a letter added or doubled. The Nyström landmarks are single words. A sentence's margin is therefore
+counts with one or two letters added. The Nyström landmarks are single words. A sentence's margin is therefore
 the bias plus one term per word, and a task computes that term once for each distinct word. A text's score is
 calibrated from the margins of its worst sentences. ``toxicity_training`` fits the model.
 """

@@ -2,7 +2,7 @@
 
 Labels come per text, and most sentences of a toxic text are harmless. Every sentence of a clean text is therefore
 a clean example, while a toxic text gives only the sentences with a *cue*, a word that toxic texts use far more
-often than chance allows, or its only sentence. Each also comes in a disguise, with a letter slipped into its cue.
+often than chance allows, or its only sentence. Cues also come in disguise, with letters slipped into them.
 The SVM is fitted on a working set of bounded size. After each fit, Spark scores all clean sentences of the sample,
 and the worst mistakes join that set. Last, the margins are calibrated against the labels of the whole texts.
 """
@@ -10,7 +10,7 @@ and the worst mistakes join that set. Last, the margins are calibrated against t
 import random
 import string
 from dataclasses import dataclass, replace
-from itertools import chain
+from itertools import chain, product
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,7 @@ from quayside.workspace import staged
 
 _CALIBRATION_STEPS = 500
 _NEGLIGIBLE_COEFFICIENT = 0.02
+_DISGUISES_PER_KIND = 8
 
 
 @dataclass(frozen=True)
@@ -36,8 +37,9 @@ class Training:
     """The bounds and settings of a fit.
 
     At most ``texts_per_label`` whole texts of each label are used, chosen by a hash of the id. The working set
-    starts with ``sentences_per_label`` of each kind and gains half as many clean ones in each later round. Up to
-    half of the ``landmarks`` are cues; the others are the clean words that resemble them most.
+    starts with ``sentences_per_label`` clean sentences and half as many toxic ones, and gains half as many clean
+    ones in each later round. Up to half of the ``landmarks`` are cues; the others are the clean words that resemble
+    them most.
     """
 
     texts_per_label: int = 5000
@@ -131,33 +133,43 @@ def _toxic_examples(sentences: DataFrame, cues: list[str], count: int) -> list[l
     return _first(examples, count, F.col("turn"))
 
 
-def _disguised(sentences: list[list[str]], cues: set[str]) -> list[list[str]]:
+def _disguises(cues: list[str], clean_resemblance: np.ndarray, kernel: SubsequenceKernel) -> list[str]:
+    """The cues with letters slipped in, as far as they still resemble their cue more than any clean word does."""
     chance = random.Random(0)
 
-    def with_insertion(word: str) -> str:
-        place = chance.randrange(1, max(len(word), 2))
-        return word[:place] + chance.choice(string.ascii_lowercase + string.digits) + word[place:]
+    def padded(word: str, insertions: int) -> str:
+        for _ in range(insertions):
+            place = chance.randrange(1, max(len(word), 2))
+            word = word[:place] + chance.choice(string.ascii_lowercase) + word[place:]
+        return word
 
-    return [[with_insertion(word) if word in cues else word for word in words] for words in sentences]
+    kinds = list(product(range(len(cues)), range(1, kernel.max_gaps + 1))) * _DISGUISES_PER_KIND
+    words = [padded(cues[cue], insertions) for cue, insertions in kinds]
+    stands_out = Landmarks(cues, kernel).similarities(words) > clean_resemblance
+    return [words[row] for row, (cue, _) in enumerate(kinds) if stands_out[row, cue]]
 
 
 def _fit(toxic: list[list[str]], clean: list[list[str]], cues: list[str], training: Training) -> ToxicityModel:
     """Choose the landmarks and fit the SVM on one working set."""
-    clean_words = sorted(set(chain(*clean)) - set(cues))
-    resemblance = Landmarks(cues, training.kernel).similarities(clean_words).sum(axis=1)
-    look_alikes = np.argsort(-resemblance, kind="stable")[: training.landmarks - len(cues)]
-    landmark_words = cues + [clean_words[place] for place in look_alikes]
+    clean_words = sorted(set(chain(*clean)))
+    resemblance = Landmarks(cues, training.kernel).similarities(clean_words)
+    look_alikes = [clean_words[place] for place in np.argsort(-resemblance.max(axis=1), kind="stable")]
+    landmark_words = list(dict.fromkeys(cues + look_alikes))[: training.landmarks]
     landmarks = Landmarks(landmark_words, training.kernel)
 
-    examples = toxic + clean
+    disguised = [[word] for word in _disguises(cues, resemblance.max(axis=0), training.kernel)]
+    examples = toxic + disguised + clean
     word_of, vocabulary = pd.factorize(pd.Series(chain(*examples)))
     by_word = landmarks.similarities(list(vocabulary))
     bounds = offsets_of([len(words) for words in examples])
     by_sentence = np.array([by_word[words].sum(axis=0) for words in np.split(word_of, bounds[1:-1])])
-    signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
-    gram, kept = landmarks.similarities(landmark_words), np.arange(len(landmark_words))
+    # Nobody disguises a word by accident, so one disguise is to count as much as any sentence can.
+    targets = np.repeat([1.0, MARGIN_RANGE[1], -1.0], [len(toxic), len(disguised), len(clean)])
+    mutual = landmarks.similarities(landmark_words)
+    # The length factors of the two directions cancel, which leaves the kernel.
+    gram, kept = np.sqrt(mutual * mutual.T), np.arange(len(landmark_words))
     while True:
-        coefficients = fit_nystroem_svm(by_sentence[:, kept], gram[np.ix_(kept, kept)], signs, BIAS, training.cost)
+        coefficients = fit_nystroem_svm(by_sentence[:, kept], gram[np.ix_(kept, kept)], targets, BIAS, training.cost)
         # A clean word that counts against a sentence has merely stood beside some insult, so it is given up.
         is_bystander = (kept >= len(cues)) & (coefficients > _NEGLIGIBLE_COEFFICIENT)
         if not is_bystander.any():
@@ -195,7 +207,6 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
 
     clean_sentences = sentences.where(F.col("label") == 0).select("words").distinct()
     toxic = _toxic_examples(sentences, cues, training.sentences_per_label // 2)
-    toxic += _disguised(toxic, set(cues))
     clean = _first(clean_sentences, training.sentences_per_label)
     model = _fit(toxic, clean, cues, training)
     for _ in range(training.rounds - 1):

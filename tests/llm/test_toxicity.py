@@ -33,16 +33,17 @@ def test_the_kernel_equals_its_definition():
     kernel = SubsequenceKernel()
 
     def weights(word):
-        marked, found = f" {word} ", Counter()
-        for places in combinations(range(len(marked)), kernel.length):
-            if (gaps := places[-1] - places[0] + 1 - kernel.length) <= kernel.max_gaps:
-                found["".join(marked[place] for place in places)] += kernel.decay**gaps
+        found = Counter()
+        for gaps in range(kernel.max_gaps + 1):
+            for skipped in combinations(range(1, len(word)), gaps):
+                found["".join(letter for at, letter in enumerate(word) if at not in skipped)] += kernel.decay**gaps
         return {subsequence: weight / math.hypot(*found.values()) for subsequence, weight in found.items()}
 
-    def between(one, other):
-        return sum(weight * weights(other).get(part, 0) for part, weight in weights(one).items()) ** kernel.degree
+    def between(word, landmark):
+        cosine = sum(weight * weights(landmark).get(part, 0) for part, weight in weights(word).items())
+        return cosine * kernel.decay ** (len(landmark) - len(word))
 
-    words = ["nitwit", "nitxwit", "wit", "a", "aaaa", "banana", "größe"]
+    words = ["nitwit", "nitxwit", "wit", "a", "aaaa", "banana", "größe", "nitwt", "nixwit", "nniitwit", "aa", "n" * 90]
     expected = [[between(word, landmark) for landmark in words[:5]] for word in words]
     np.testing.assert_allclose(Landmarks(words[:5], kernel).similarities(words), expected, atol=1e-6)
 
@@ -66,6 +67,21 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     ]
 
 
+def test_two_added_letters_or_look_alike_signs_hide_nothing(spark, model):
+    padded = [
+        f"{word[:one]}x{word[one:other]}q{word[other:]}"
+        for word in INSULTS
+        for one, other in combinations(range(1, len(word) + 1), 2)
+    ]
+    rows = [(n, f"{prose(n)} {word}") for n, word in enumerate([*padded, "n17w17", "bl0ckh3@d", "@nitwit"])]
+    assert drop_toxic(documents(spark, rows), model).collect() == []
+
+
+def test_words_that_lack_part_of_an_insult_are_clean(spark, model):
+    rows = list(enumerate(["nitwat", "clockhead", "blockhed", "thunderhead", "dunder", "17 4 $5 @"]))
+    assert values(score_toxicity(documents(spark, rows), model), "predicted") == [0] * len(rows)
+
+
 def test_odd_rows_are_scored_and_kept(spark, model):
     docs = documents(spark, [*odd_documents(), (None, "you nitwit")])
     assert all(0 < score < 1 for score in values(score_toxicity(docs, model), "score"))
