@@ -19,16 +19,20 @@ CALENDAR = "calendar"
 # would sort them in one task, so it ranks the distinct rates instead, of which there are at most 10,001.
 # Suppliers that share a rate are numbered in blocks of neighbouring ids, which splits a large tie. The
 # bounds of the blocks are ids drawn by hash, so blocks are alike in size however ids are spelled.
+# A supplier's block is found before the join, which would otherwise ship all the bounds with every supplier.
 SUPPLIER_RANKING = """
 WITH drawn AS (SELECT supplier_id FROM suppliers ORDER BY xxhash64(supplier_id), supplier_id LIMIT 255),
 rates AS (
-    SELECT supplier_id, supplier_name, tier, delay_rate, size(filter(bounds, bound -> bound < supplier_id)) AS block
+    SELECT supplier_id, supplier_name, tier, delay_rate, block
     FROM (
         SELECT supplier_id, round(100e0 * count_if(is_delayed) / count(*), 2) AS delay_rate
         FROM shipments
         GROUP BY supplier_id
     )
-    JOIN (SELECT *, (SELECT collect_list(supplier_id) FROM drawn) AS bounds FROM suppliers) USING (supplier_id)
+    JOIN (
+        SELECT supplier_id, supplier_name, tier, size(filter(bounds, bound -> bound < supplier_id)) AS block
+        FROM (SELECT *, (SELECT collect_list(supplier_id) FROM drawn) AS bounds FROM suppliers)
+    ) USING (supplier_id)
 ),
 blocks AS (
     SELECT delay_rate, block, count(*) AS members,

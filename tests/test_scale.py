@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from quayside.ml.stock_features import with_stock_features
 from quayside.operators import stock_history, views
 from quayside.operators.joining import join_lookup
-from quayside.plans import delivery, impact, inventory, suppliers
+from quayside.plans import catalog, delivery, impact, inventory, suppliers
 from quayside.session import session_settings
 from quayside.sources.tables import Tables
-from tests.building import day, shipment, table, values
+from tests.building import day, shipment, supplier, table, values, write_tables
 from tests.comparing import assert_same_table
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -39,6 +39,16 @@ def test_no_table_that_grows_is_broadcast_unchecked(spark, small_dir, plan_of, j
     assert {re.sub(r"#\w+", "", columns) for columns in broadcast} == {"_key_hash, _parts"}
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_the_supplier_ranking_ships_no_block_bounds_with_its_rows(spark, tmp_path, plan_of, broadcast_limit):
+    data_dir = write_tables(tmp_path, shipments=[shipment(supplier_id="S1")], suppliers=[supplier("S1")])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        plan = plan_of(catalog.adhoc_sql_query(spark, data_dir))
+    shipped = re.findall(r"\) (?:Broadcast)?Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert shipped
+    assert not [columns for columns in shipped if "bounds" in columns]
+
+
 def test_the_worst_delays_are_one_lazy_plan(spark, small_dir, plan_of):
     plan = plan_of(delivery.worst_delays(spark, small_dir))
     assert "TakeOrderedAndProject" in plan
