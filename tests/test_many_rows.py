@@ -31,3 +31,9 @@ def test_the_response_plan_predicts_days_for_the_flagged_shipments(spark, small_
     assert plan["delay_probability"].between(0, 1).all()
     assert plan["risk_flag"].any()
     assert (plan["predicted_delay_days"].notna() == plan["risk_flag"]).all()
+
+
+def test_every_candidate_is_cross_validated(spark, medium_dir):
+    compared = delay_models.delay_model_selection(spark, medium_dir).toPandas()
+    assert len(compared) == 3
+    assert (compared[["cv_auc", "test_auc"]] > 0.6).all(axis=None)
