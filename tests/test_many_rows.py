@@ -37,3 +37,9 @@ def test_every_candidate_is_cross_validated(spark, medium_dir):
     compared = delay_models.delay_model_selection(spark, medium_dir).toPandas()
     assert len(compared) == 3
     assert (compared[["cv_auc", "test_auc"]] > 0.6).all(axis=None)
+
+
+def test_every_monthly_run_gets_forecasts(spark, small_dir):
+    runs = stock_models.refresh_stock_forecast(spark, small_dir).toPandas()
+    assert runs["run_date"].nunique() == 7
+    assert (runs["forecast_stock_30d"] >= 0).all()
