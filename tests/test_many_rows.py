@@ -43,3 +43,9 @@ def test_every_monthly_run_gets_forecasts(spark, small_dir):
     runs = stock_models.refresh_stock_forecast(spark, small_dir).toPandas()
     assert runs["run_date"].nunique() == 7
     assert (runs["forecast_stock_30d"] >= 0).all()
+
+
+def test_the_backtest_beats_unchanged_stock(spark, medium_dir):
+    errors = [F.avg(F.abs(F.col("actual_stock") - F.col(name))) for name in ("forecast_stock", "stock_level")]
+    forecast, unchanged = stock_models.stock_forecast_backtest(spark, medium_dir).select(errors).first()
+    assert forecast <= 0.8 * unchanged
