@@ -49,3 +49,9 @@ def test_the_backtest_beats_unchanged_stock(spark, medium_dir):
     errors = [F.avg(F.abs(F.col("actual_stock") - F.col(name))) for name in ("forecast_stock", "stock_level")]
     forecast, unchanged = stock_models.stock_forecast_backtest(spark, medium_dir).select(errors).first()
     assert forecast <= 0.8 * unchanged
+
+
+def test_series_are_traced_from_the_features_that_were_built_for_training(spark, small_dir):
+    traced = stock_models.series_backtest(spark, small_dir)
+    assert any("stock-features" in path for path in traced.inputFiles())
+    assert traced.where("forecast_stock >= 0").count() == traced.count() > 0
