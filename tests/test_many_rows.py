@@ -55,3 +55,7 @@ def test_series_are_traced_from_the_features_that_were_built_for_training(spark,
     traced = stock_models.series_backtest(spark, small_dir)
     assert any("stock-features" in path for path in traced.inputFiles())
     assert traced.where("forecast_stock >= 0").count() == traced.count() > 0
+
+
+def test_all_four_models_are_trained(spark, small_dir):
+    assert training.train_all_models(spark, small_dir).toPandas()["status"].tolist() == ["SUCCESS"] * 4
