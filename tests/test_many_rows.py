@@ -59,3 +59,11 @@ def test_series_are_traced_from_the_features_that_were_built_for_training(spark,
 
 def test_all_four_models_are_trained(spark, small_dir):
     assert training.train_all_models(spark, small_dir).toPandas()["status"].tolist() == ["SUCCESS"] * 4
+
+
+def test_the_reloaded_forecaster_repeats_the_published_forecast(spark, small_dir, tmp_path):
+    forecast = stock_models.inventory_forecast(spark, small_dir, str(tmp_path)).toPandas()
+    model = models.TrainedModel.load(spark, f"{tmp_path}/inventory_forecast/model")
+    again = model.predict(stock_models.stock_forecast_inputs(spark, small_dir), "again").toPandas()
+    rows = forecast.merge(again, "outer", SERIES)
+    assert rows["forecast_stock_30d"].tolist() == rows["again"].clip(lower=0).round().tolist() != []
