@@ -67,3 +67,8 @@ def test_the_reloaded_forecaster_repeats_the_published_forecast(spark, small_dir
     again = model.predict(stock_models.stock_forecast_inputs(spark, small_dir), "again").toPandas()
     rows = forecast.merge(again, "outer", SERIES)
     assert rows["forecast_stock_30d"].tolist() == rows["again"].clip(lower=0).round().tolist() != []
+
+
+def test_every_shipment_is_scored(spark, small_dir):
+    scored = delay_models.delay_risk_scoring(spark, small_dir).where("delay_probability BETWEEN 0 AND 1")
+    assert scored.count() == delay_models.delay_features(spark, small_dir).count()
