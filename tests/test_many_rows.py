@@ -72,3 +72,11 @@ def test_the_reloaded_forecaster_repeats_the_published_forecast(spark, small_dir
 def test_every_shipment_is_scored(spark, small_dir):
     scored = delay_models.delay_risk_scoring(spark, small_dir).where("delay_probability BETWEEN 0 AND 1")
     assert scored.count() == delay_models.delay_features(spark, small_dir).count()
+
+
+def test_boosted_trees_rank_the_features(spark, medium_dir, monkeypatch):
+    boosting = delay_risk.candidates(1)["Gradient Boosting"]
+    monkeypatch.setattr(delay_risk, "candidates", lambda _: {"Gradient Boosting": boosting})
+    ranked = delay_models.delay_feature_importance(spark, medium_dir, top=24).toPandas()
+    assert ranked["importance"].sum() == pytest.approx(1)
+    assert "supplier_reliability" in ranked["feature"].head(3).tolist()
