@@ -80,3 +80,12 @@ def test_boosted_trees_rank_the_features(spark, medium_dir, monkeypatch):
     ranked = delay_models.delay_feature_importance(spark, medium_dir, top=24).toPandas()
     assert ranked["importance"].sum() == pytest.approx(1)
     assert "supplier_reliability" in ranked["feature"].head(3).tolist()
+
+
+def test_a_forest_scores_the_stream(spark, small_dir, monkeypatch):
+    forest = delay_risk.candidates(1)["Random Forest"]
+    monkeypatch.setattr(delay_risk, "candidates", lambda _: {"Random Forest": forest})
+    scores = streams.stream_delay_scoring(spark, small_dir).toPandas()
+    assert scores["update_id"].is_unique
+    assert scores["delay_probability"].between(0, 1).all()
+    assert scores["delay_probability"].nunique() > 1
