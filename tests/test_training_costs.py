@@ -18,6 +18,20 @@ from quayside.session import session_settings
 from tests.building import frame, product, series, table, values, warehouse, write_tables
 
 
+def test_boosting_stores_its_blocks_once_and_then_only_their_scores(spark):
+    def more(block):
+        return block.get("score", 0.0) + block["key"]
+
+    source = spark.sparkContext.parallelize(range(1, 8), 3).map(lambda n: {"key": np.full(n, n)})
+    with tree_training._scoring(spark, source, interval=2) as (blocks, rescore):
+        for trees in range(1, 7):
+            scores = [block["score"].tolist() for block in rescore(more).collect()]
+            assert scores == [[trees * n] * n for n in range(1, 8)]
+            if trees == 3:
+                blocks.unpersist(blocking=True)
+        assert [list(block) for block in blocks.collect()] == [["key"]] * 7
+
+
 def test_fits_that_run_side_by_side_divide_the_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     assert tree_training._task_count(spark, cores * 1_000_000, True, 1) == cores
