@@ -32,6 +32,12 @@ def test_boosting_stores_its_blocks_once_and_then_only_their_scores(spark):
         assert [list(block) for block in blocks.collect()] == [["key"]] * 7
 
 
+def test_the_length_of_a_series_is_read_off_its_latest_reading(spark):
+    featured = stock_features.with_stock_features(table(spark, "inventory", series(*range(45))))
+    latest = featured.where("next_date IS NULL")
+    assert values(stock_features.series_lengths(latest.union(latest)), "series_readings") == [45]
+
+
 def test_fits_that_run_side_by_side_divide_the_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     assert tree_training._task_count(spark, cores * 1_000_000, True, 1) == cores
