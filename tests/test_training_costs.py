@@ -32,6 +32,18 @@ def test_boosting_stores_its_blocks_once_and_then_only_their_scores(spark):
         assert [list(block) for block in blocks.collect()] == [["key"]] * 7
 
 
+@pytest.mark.parametrize("sketched_rows", [1, 20, 2000])
+def test_a_quantile_is_exact_even_where_the_sketch_misses_it(spark, monkeypatch, sketched_rows):
+    monkeypatch.setattr(distributions, "_SKETCHED_ROWS", sketched_rows)
+    numbers = np.random.default_rng(1).lognormal(size=3000)
+    rows = frame(spark, "x double, n int", [(x, int(x)) for x in numbers.tolist()] + [(None, None)] * 500)
+    fractions = {f"{name}{place}": share for name in "xn" for place, share in enumerate((0, 0.3, 0.5, 0.99, 1))}
+    found = distributions.exact_quantiles(rows.select([F.col(name[0]).alias(name) for name in fractions]), fractions)
+    columns = {"x": numbers, "n": numbers.astype(int)}
+    expected = {name: np.quantile(columns[name[0]], share) for name, share in fractions.items()}
+    assert found == pytest.approx(expected, rel=1e-12)
+
+
 def test_the_length_of_a_series_is_read_off_its_latest_reading(spark):
     featured = stock_features.with_stock_features(table(spark, "inventory", series(*range(45))))
     latest = featured.where("next_date IS NULL")
