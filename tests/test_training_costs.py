@@ -44,6 +44,22 @@ def test_a_quantile_is_exact_even_where_the_sketch_misses_it(spark, monkeypatch,
     assert found == pytest.approx(expected, rel=1e-12)
 
 
+def test_counting_stored_examples_reads_none_of_their_features(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path, inventory=series(*range(70)), products=[product()], warehouses=[warehouse()])
+    examples = stock_features.complete_rows(stock_models._staged_readings(Inputs(spark, data_dir)))
+    examples.groupBy().count().explain("formatted")
+    assert re.findall(r"ReadSchema: (.*)", capsys.readouterr().out) == ["struct<is_complete:boolean>"]
+    assert examples.count() == 10
+
+
+def test_quick_rounding_gives_exactly_what_round_does(spark):
+    odd = [None, math.nan, math.inf, 1e300, -1e-9, 5e-7, -5e-7, 1.0000005, 2.4999994999, 1234567.1234565]
+    drawn = np.random.default_rng(2).normal(size=3000) * 10.0 ** (np.arange(3000) % 15 - 5)
+    rows = frame(spark, "x double", [(x,) for x in odd + drawn.tolist() + drawn.round(7).tolist()])
+    ours, theirs = arithmetic.round_double(F.col("x"), 6), F.round("x", 6)
+    assert rows.where(~ours.cast("string").eqNullSafe(theirs.cast("string"))).isEmpty()
+
+
 def test_the_length_of_a_series_is_read_off_its_latest_reading(spark):
     featured = stock_features.with_stock_features(table(spark, "inventory", series(*range(45))))
     latest = featured.where("next_date IS NULL")
