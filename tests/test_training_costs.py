@@ -100,3 +100,18 @@ def test_a_forest_only_counts_where_weights_go_by_class(monkeypatch, level, weig
         tally = tree_blocks.forest_histograms
         found = dict(tally([block | {"weight": weight}], {0: (tree, tried)}, level, 6, True, np.ones(1, "u4"), 1, 0.25))
     np.testing.assert_array_equal(found[0], expected)
+
+
+def test_the_auc_is_exact_across_tasks_and_batches_without_a_checkpoint(spark, monkeypatch):
+    chance = np.random.default_rng(4)
+    late = chance.random(1500) < 0.3
+    scores = (late + chance.normal(size=1500)).round(1)
+    rows = frame(spark, "is_delayed boolean, score double", list(zip(late.tolist(), scores.tolist(), strict=True)))
+    monkeypatch.setattr(type(rows), "checkpoint", lambda *_: pytest.fail("the scores were stored"))
+    scattered = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with session_settings(spark, scattered):
+        auc = evaluation.roc_auc(rows, "score")
+    assert auc == pytest.approx((np.sign(scores[late, None] - scores[~late]).mean() + 1) / 2, rel=1e-12)
