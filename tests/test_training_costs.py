@@ -115,3 +115,14 @@ def test_the_auc_is_exact_across_tasks_and_batches_without_a_checkpoint(spark, m
     with session_settings(spark, scattered):
         auc = evaluation.roc_auc(rows, "score")
     assert auc == pytest.approx((np.sign(scores[late, None] - scores[~late]).mean() + 1) / 2, rel=1e-12)
+
+
+def test_many_features_are_standardised_a_few_at_a_time(spark, monkeypatch):
+    numbers, names = np.random.default_rng(5).normal(size=(50, 20)), [f"x{n}" for n in range(20)]
+    rows = frame(spark, ", ".join(f"{name} double" for name in names), numbers.tolist())
+    widths, agg = [], type(rows).agg
+    monkeypatch.setattr(type(rows), "agg", lambda df, *columns: widths.append(len(columns)) or agg(df, *columns))
+    scales = encoding.FeatureEncoder(names, [], rows.limit(0)).standardising_on(rows).scales
+    assert list(scales) == names
+    np.testing.assert_allclose(list(scales.values()), np.column_stack([numbers.mean(axis=0), numbers.std(axis=0)]))
+    assert max(widths) < 10
