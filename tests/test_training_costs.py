@@ -126,3 +126,12 @@ def test_many_features_are_standardised_a_few_at_a_time(spark, monkeypatch):
     assert list(scales) == names
     np.testing.assert_allclose(list(scales.values()), np.column_stack([numbers.mean(axis=0), numbers.std(axis=0)]))
     assert max(widths) < 10
+
+
+def test_trees_score_rows_without_making_vectors(spark, capsys):
+    rows = spark.range(20).select("id", F.col("id").cast("double").alias("x"), F.floor(F.col("id") / 10).alias("label"))
+    boosted = tree_training.fit_trees(GBTRegressor(maxIter=1, maxDepth=1), rows, ["x"], ["id"])
+    scored = models.TrainedModel("trees", encoding.FeatureEncoder(["x"], [], rows.limit(0)), boosted).predict(rows, "y")
+    scored.explain("formatted")
+    assert "UDF(" not in capsys.readouterr().out
+    assert scored.where("y = label").count() == 20
